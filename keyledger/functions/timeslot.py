@@ -68,17 +68,29 @@ def iso_local_text(t: Column) -> Column:
     return F.concat(minute_text(t), sec_part, frac_part)
 
 
+def _micros_of_day(t: Column) -> Column:
+    seconds = (F.extract(F.lit("SECOND"), t) * 1000000).cast("long")  # seconds of the minute, in µs
+    return (F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60) * 1000000 + seconds
+
+
+def epoch_micros(t: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of an NTZ time, read as UTC; built
+    from the date and the time of day, so the session zone plays no part."""
+    return F.unix_date(F.to_date(t)).cast("long") * 86400000000 + _micros_of_day(t)
+
+
 def epoch_millis(t: Column) -> Column:
     """Milliseconds since 1970-01-01 00:00, reading the NTZ time as UTC
     (fraction of a millisecond dropped)."""
-    return F.timestamp_diff("MILLISECOND", F.expr(EPOCH_NTZ), t)
+    return F.floor(epoch_micros(t) / 1000).cast("long")
 
 
 def from_epoch_millis(ms: Column) -> Column:
     """Epoch milliseconds to the UTC wall-clock time as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MILLISECOND", ms, F.expr(EPOCH_NTZ))
-
-
-def epoch_micros(t: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of an NTZ time (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), t)
+    day = F.floor(ms / 86400000)
+    in_day = ms - day * 86400000
+    date = F.date_from_unix_date(day.cast("int"))
+    secs = ((in_day % 60000) / F.lit(1000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                F.floor(in_day / 3600000).cast("int"),
+                                F.floor((in_day % 3600000) / 60000).cast("int"), secs)

@@ -49,7 +49,7 @@ def suppress_unchanged(changes: DataFrame, spec: BucketSpec, key: str = "id", or
     with_bucket = changes.withColumn(BUCKET, spec.column(F.col(order))).withColumn("_cmp", F.struct(*compare))
     prev = previous_in_key(with_bucket, key, [order], "_cmp", "_prev_cmp")
     keep = F.col("_prev_cmp").isNull() | ~same_values(F.col("_cmp"), F.col("_prev_cmp"), compare)
-    return prev.where(keep).drop(BUCKET, "_cmp", "_prev_cmp")
+    return prev.where(keep).select(*changes.columns)
 
 
 def records_per_key(keyed_records: DataFrame, key: str = "id") -> DataFrame:
