@@ -31,9 +31,11 @@ BUCKET = "_bucket"
 
 @dataclass(frozen=True)
 class BucketSpec:
-    """``bucket = floor((order_value - low) / width)``; monotone in the order value."""
+    """``bucket = floor((order_value - low) / width)``; monotone in the order value.
+    ``single`` marks an input small enough to fit one bucket."""
     low: int
     width: int
+    single: bool = False
 
     def column(self, order_value: Column) -> Column:
         return F.floor((order_value - F.lit(self.low)) / F.lit(self.width)).cast("long")
@@ -46,10 +48,10 @@ def plan_buckets(order_values: DataFrame, column: str, rows_per_bucket: int = RO
     row = order_values.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
-        return BucketSpec(0, 1)
+        return BucketSpec(0, 1, single=True)
     buckets = max(1, min(max_buckets, -(-n // max(1, rows_per_bucket))))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return BucketSpec(int(lo), int(width))
+    return BucketSpec(int(lo), int(width), single=buckets == 1)
 
 
 def same_values(a: Column, b: Column, fields: list[str]) -> Column:
@@ -77,10 +79,14 @@ def number_in_order(rows: DataFrame, order: list[str], start: Column | int, name
             .drop("_within", "_offset"))
 
 
-def previous_in_key(rows: DataFrame, key: str, order: list[str], value: str, prev: str = "prev") -> DataFrame:
+def previous_in_key(rows: DataFrame, key: str, order: list[str], value: str, prev: str = "prev",
+                    single_bucket: bool = False) -> DataFrame:
     """Adds ``prev``: the ``value`` of the previous row of the same key in
     ``order`` (null for the key's first row), computed per (key, bucket) with
-    the last value of the key's previous bucket carried over."""
+    the last value of the key's previous bucket carried over.  With
+    ``single_bucket`` it is one window per key."""
+    if single_bucket:
+        return rows.withColumn(prev, F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
     w = Window.partitionBy(key, BUCKET).orderBy(*order)
     order_key = F.struct(*order)
     local = rows.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_first_in", F.row_number().over(w) == 1)

@@ -47,7 +47,7 @@ def suppress_unchanged(changes: DataFrame, spec: BucketSpec, key: str = "id", or
     differ (null equal only to null) from the key's previous change.
     A, A, B, A keeps A, B, A.  Skew-safe: runs per (key, order bucket)."""
     with_bucket = changes.withColumn(BUCKET, spec.column(F.col(order))).withColumn("_cmp", F.struct(*compare))
-    prev = previous_in_key(with_bucket, key, [order], "_cmp", "_prev_cmp")
+    prev = previous_in_key(with_bucket, key, [order], "_cmp", "_prev_cmp", spec.single)
     keep = F.col("_prev_cmp").isNull() | ~same_values(F.col("_cmp"), F.col("_prev_cmp"), compare)
     return prev.where(keep).select(*changes.columns)
 

@@ -47,7 +47,7 @@ def first_rev_after(revision_log: DataFrame) -> Column:
 
 
 def classify_changes(stored: DataFrame, changes: DataFrame, order: list[str], clock: str,
-                     user: str = DEFAULT_USER) -> DataFrame:
+                     user: str = DEFAULT_USER, single_bucket: bool = False) -> DataFrame:
     """Classify each change as insert, update or none and give it the row it
     leaves behind.
 
@@ -56,7 +56,14 @@ def classify_changes(stored: DataFrame, changes: DataFrame, order: list[str], cl
     (monotone in ``order``).  The result has one row per change with
     ``change``, ``version`` (after the change), ``stored_version`` and, for
     effective changes, the full after-image in the table columns.
+
+    With ``single_bucket`` (all changes in one bucket, so the input is small)
+    the stored rows are joined to the changes and one window per id does the
+    rest: a single shuffle.  Otherwise windows run per (id, bucket) and a
+    per-bucket summary carries each id's state across its buckets.
     """
+    if single_bucket:
+        return _classify_single_pass(stored, changes, order, clock, user)
     okey = F.struct(*order)
     w = Window.partitionBy("id", BUCKET).orderBy(*order)
     local = (changes.withColumn("_m", F.struct(*MUTABLE_FIELDS))
@@ -101,9 +108,14 @@ def classify_changes(stored: DataFrame, changes: DataFrame, order: list[str], cl
     version = (F.coalesce(F.col("stored_version"), F.lit(0)) + F.col("_before")
                + (F.col("_first_kind") == UPDATE).cast("long") + F.col("_run_in"))
     ev = ev.withColumn("change", change).withColumn("version", version.cast("long"))
+    return ev.select("id", *order, F.col(clock).alias("clock"), BUCKET, "change", "stored_version",
+                     *_after_image(clock, user), "version")
+
+
+def _after_image(clock: str, user: str) -> list[Column]:
     eff = F.col("change") != NONE
     fx = F.col("_fixed")
-    image = [
+    return [
         F.when(eff, fx["airline"]).alias("airline"),
         F.when(eff, fx["source_airport"]).alias("source_airport"),
         F.when(eff, fx["destination_airport"]).alias("destination_airport"),
@@ -116,8 +128,36 @@ def classify_changes(stored: DataFrame, changes: DataFrame, order: list[str], cl
         F.when(eff, fx["created_by"]).alias("created_by"),
         F.when(eff, F.lit(user)).alias("updated_by"),
     ]
-    return ev.select("id", *order, F.col(clock).alias("clock"), BUCKET, "change", "stored_version",
-                     *image, "version")
+
+
+def _classify_single_pass(stored: DataFrame, changes: DataFrame, order: list[str], clock: str,
+                          user: str) -> DataFrame:
+    """:func:`classify_changes` for inputs that fit one bucket: join, then one
+    window per id; the join and the window share one partitioning by id."""
+    w = Window.partitionBy("id").orderBy(*order)
+    rows = (changes.join(stored_state(stored), "id", "left")
+            .withColumn("_m", F.struct(*MUTABLE_FIELDS))
+            .withColumn("_prev", F.lag("_m").over(w))
+            .withColumn("_origin", F.first(F.struct(*IDENTITY_FIELDS, F.col(clock).alias("clock"))).over(
+                w.rowsBetween(_UNBOUNDED, 0))))
+    st = F.col("_stored")
+    stored_m = F.struct(*[st[f].alias(f) for f in MUTABLE_FIELDS])
+    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).when(st.isNotNull(), stored_m)
+    change = (F.when(prev.isNull(), F.lit(INSERT))
+              .when(~same_values(F.col("_m"), prev, MUTABLE_FIELDS), F.lit(UPDATE))
+              .otherwise(F.lit(NONE)))
+    rows = rows.withColumn("change", change)
+    updates = F.sum((F.col("change") == UPDATE).cast("long")).over(w.rowsBetween(_UNBOUNDED, 0))
+    origin_c = F.col("_origin")
+    fixed = F.struct(
+        *[F.when(st.isNotNull(), st[f]).otherwise(origin_c[f]).alias(f) for f in IDENTITY_FIELDS],
+        F.when(st.isNotNull(), st["created_at"]).otherwise(origin_c["clock"]).alias("created_at"),
+        F.when(st.isNotNull(), st["created_by"]).otherwise(F.lit(user)).alias("created_by"))
+    rows = (rows.withColumn("stored_version", st["version"])
+            .withColumn("version", (F.coalesce(F.col("stored_version"), F.lit(0)) + updates).cast("long"))
+            .withColumn("_fixed", fixed))
+    return rows.select("id", *order, F.col(clock).alias("clock"), BUCKET, "change", "stored_version",
+                       *_after_image(clock, user), "version")
 
 
 def effective(events: DataFrame) -> DataFrame:

@@ -168,40 +168,42 @@ def late_route_updates(spark: SparkSession, root: str) -> DataFrame:
 def _events(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     valid = _keyed(spark, root)
     spec = plan_buckets(feed_source.read_feed_raw(spark, root), "seq", rows_per_bucket)
-    return classify_changes(tables.route_current(spark, root), changes_from(valid, spec), ["seq"], "ingest_ts")
+    return classify_changes(tables.route_current(spark, root), changes_from(valid, spec), ["seq"], "ingest_ts",
+                            single_bucket=spec.single)
 
 
-def detect_effective_changes(spark: SparkSession, root: str) -> DataFrame:
+def detect_effective_changes(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Each valid record as insert, update or none against the state before it."""
-    return _events(spark, root).select("seq", "id", "change")
+    return _events(spark, root, rows_per_bucket).select("seq", "id", "change")
 
 
 def route_versions(spark: SparkSession, root: str) -> DataFrame:
     return version_report(_events(spark, root))
 
 
-def _load(spark: SparkSession, root: str):
+def _load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
     out = new_work_dir(spark, "route_load")
     return run_route_load(spark, feed_source.read_feed_raw(spark, root), tables.route_current(spark, root),
-                          tables.revision_info(spark, root), out)
+                          tables.revision_info(spark, root), out, rows_per_bucket=rows_per_bucket)
 
 
-def route_batch_load(spark: SparkSession, root: str) -> DataFrame:
+def route_batch_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """The whole feed applied to the stored table; returns the written table."""
-    return spark.read.parquet(_load(spark, root).routes)
+    return spark.read.parquet(_load(spark, root, rows_per_bucket).routes)
 
 
-def route_history_append(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_load(spark, root).history).select(*HISTORY_COLUMNS)
+def route_history_append(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    return spark.read.parquet(_load(spark, root, rows_per_bucket).history).select(*HISTORY_COLUMNS)
 
 
-def route_revisions_append(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_load(spark, root).revisions)
+def route_revisions_append(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    return spark.read.parquet(_load(spark, root, rows_per_bucket).revisions)
 
 
 def audit_stamps(spark: SparkSession, root: str) -> DataFrame:
     """Creation and modification stamps of every id the feed touched."""
-    events = _events(spark, root)
+    # Used twice below: checkpointed so the feed is parsed once.
+    events = _events(spark, root).checkpoint()
     table = final_table(tables.route_current(spark, root), events, ["seq"])
     touched = events.select("id").distinct()
     return table.join(touched, "id", "left_semi").select("id", "created_at", "created_by", "updated_at", "updated_by")
@@ -213,7 +215,7 @@ def upsert_routes(spark: SparkSession, root: str) -> DataFrame:
     # One change per id: no id is hot, so every change sits in bucket 0.
     changes = changes_from(latest, BucketSpec(0, 1)).withColumn(BUCKET, F.lit(0).cast("long"))
     stored = tables.route_current(spark, root)
-    events = classify_changes(stored, changes, ["seq"], "ingest_ts")
+    events = classify_changes(stored, changes, ["seq"], "ingest_ts", single_bucket=True)
     return final_table(stored, events, ["seq"])
 
 
@@ -221,7 +223,7 @@ def table_sink_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The per-record transactions a relational sink runs: for each valid
     record its statement (insert, update or none), the version it expects to
     find (optimistic lock) and the version it leaves, and its revision."""
-    events = _events(spark, root)
+    events = _events(spark, root).checkpoint()
     numbered = number_transactions(events, ["seq"], first_rev_after(tables.revision_info(spark, root)), True)
     revs = numbered.select("seq", "rev")
     expected = F.when(F.col("change") == "insert", F.lit(None).cast("long")).when(
@@ -233,18 +235,18 @@ def table_sink_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- list loads
 
-def _bulk(spark: SparkSession, root: str):
+def _bulk(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
     changes = list_changes(tables.route_batches(spark, root)).withColumn("_order_value", epoch_micros_ntz("submitted_at"))
-    spec = plan_buckets(changes, "_order_value")
+    spec = plan_buckets(changes, "_order_value", rows_per_bucket)
     changes = changes.withColumn(BUCKET, spec.column(F.col("_order_value")))
     stored = tables.route_current(spark, root)
-    events = classify_changes(stored, changes, LIST_ORDER, "submitted_at")
+    events = classify_changes(stored, changes, LIST_ORDER, "submitted_at", single_bucket=spec.single)
     return stored, events
 
 
-def bulk_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+def bulk_upsert_job(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Submitted lists applied one transaction each; writes history and revisions."""
-    stored, events = _bulk(spark, root)
+    stored, events = _bulk(spark, root, rows_per_bucket)
     out = new_work_dir(spark, "bulk_upsert")
     events.write.mode("overwrite").parquet(f"{out}/events")
     events = spark.read.parquet(f"{out}/events")
@@ -256,26 +258,27 @@ def bulk_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/routes")
 
 
-def bulk_upsert_history(spark: SparkSession, root: str) -> DataFrame:
-    _, events = _bulk(spark, root)
+def bulk_upsert_history(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    _, events = _bulk(spark, root, rows_per_bucket)
     first = first_rev_after(tables.revision_info(spark, root))
     hist = history_rows(number_transactions(events, LIST_ORDER, first, False))
     return hist.select(*HISTORY_COLUMNS, epoch_millis(F.col("updated_at")).alias("revtstmp"),
                        F.lit("system").alias("username"))
 
 
-def _daily(spark: SparkSession, root: str):
+def _daily(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
     rows = enrich.table_rows(_keyed(spark, root))
-    changes = daily_changes(rows).withColumn("_order_value", F.unix_date("day").cast("long"))
-    spec = plan_buckets(changes, "_order_value")
+    # Per (day, id) changes, written once: bucket planning and the load both read them.
+    changes = daily_changes(rows).withColumn("_order_value", F.unix_date("day").cast("long")).checkpoint()
+    spec = plan_buckets(changes, "_order_value", rows_per_bucket)
     changes = changes.withColumn(BUCKET, spec.column(F.col("_order_value")))
     stored = tables.route_current(spark, root)
-    return stored, classify_changes(stored, changes, ["day"], "ingest_ts")
+    return stored, classify_changes(stored, changes, ["day"], "ingest_ts", single_bucket=spec.single)
 
 
-def daily_batch_load(spark: SparkSession, root: str) -> DataFrame:
+def daily_batch_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """The feed loaded one arrival day at a time; writes history and revisions."""
-    stored, events = _daily(spark, root)
+    stored, events = _daily(spark, root, rows_per_bucket)
     out = new_work_dir(spark, "daily_load")
     events.write.mode("overwrite").parquet(f"{out}/events")
     events = spark.read.parquet(f"{out}/events")
@@ -286,8 +289,8 @@ def daily_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/routes")
 
 
-def daily_batch_history(spark: SparkSession, root: str) -> DataFrame:
-    _, events = _daily(spark, root)
+def daily_batch_history(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    _, events = _daily(spark, root, rows_per_bucket)
     first = first_rev_after(tables.revision_info(spark, root))
     return history_rows(number_transactions(events, ["day"], first, False))
 

@@ -23,10 +23,12 @@ def read_feed_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per ``seq``: replayed copies are identical, so any copy will do.
-    A hash aggregate on ``seq`` with a map-side partial step, so repeated copies
-    are dropped before the shuffle."""
-    return raw.dropDuplicates(["seq"])
+    """One row per ``seq``.  Records that share a ``seq`` are whole copies of
+    one delivery, so a plain ``distinct`` keeps exactly one; unlike
+    ``dropDuplicates(["seq"])`` (a sort-based ``first`` over the payload) it
+    runs as a hash aggregate whose map-side step drops local copies before
+    the shuffle."""
+    return raw.distinct()
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,9 @@ from keyledger.sources import tables
 from keyledger.sources.feed import read_feed_raw
 
 SCALES = ["sf0.001", "odd"]
+# The default bucket size keeps these inputs in one bucket (single-pass plan);
+# 64 rows per bucket forces the bucketed plan, with hot ids split over buckets.
+BUCKET_SIZES = [4_000_000, 64]
 
 
 def rows(df):
@@ -59,21 +62,22 @@ def test_latest_per_id_matches_model(spark, setup):
     assert got == latest
 
 
-def test_batch_load_matches_model(spark, setup):
+@pytest.mark.parametrize("rpb", BUCKET_SIZES)
+def test_batch_load_matches_model(spark, setup, rpb):
     root, _, stored, revs, valid = setup
     table, events = model.apply_changes(stored, model.feed_changes(valid))
-    got = {r["id"]: r for r in rows(J.route_batch_load(spark, root))}
+    got = {r["id"]: r for r in rows(J.route_batch_load(spark, root, rpb))}
     assert got == table
     kinds = {c["seq"]: k for k, c, _ in events}
-    assert {r["seq"]: r["change"] for r in rows(J.detect_effective_changes(spark, root))} == kinds
+    assert {r["seq"]: r["change"] for r in rows(J.detect_effective_changes(spark, root, rpb))} == kinds
     first = max(r["rev"] for r in revs) + 1
     expected_hist = []
     for k, c, row in events:
         if k != "none":
             expected_hist.append(dict(row, rev=first + len(expected_hist), revtype=0 if k == "insert" else 1))
-    got_hist = sorted(rows(J.route_history_append(spark, root)), key=lambda r: r["rev"])
+    got_hist = sorted(rows(J.route_history_append(spark, root, rpb)), key=lambda r: r["rev"])
     assert got_hist == expected_hist
-    got_revs = sorted(rows(J.route_revisions_append(spark, root)), key=lambda r: r["rev"])
+    got_revs = sorted(rows(J.route_revisions_append(spark, root, rpb)), key=lambda r: r["rev"])
     assert got_revs == [dict(rev=h["rev"], revtstmp=model.epoch_ms(h["updated_at"]), username="system")
                         for h in expected_hist]
 
@@ -91,7 +95,8 @@ def test_suppress_duplicates_matches_model(spark, setup):
     assert {r["seq"] for r in rows(J.suppress_duplicate_changes(spark, root))} == keep
 
 
-def test_daily_load_matches_model(spark, setup):
+@pytest.mark.parametrize("rpb", BUCKET_SIZES)
+def test_daily_load_matches_model(spark, setup, rpb):
     root, _, stored, revs, valid = setup
     by_day = {}
     for v in model.feed_changes(valid):
@@ -102,17 +107,18 @@ def test_daily_load_matches_model(spark, setup):
             changes.append(c)
             day_of.append(d)
     table, events = model.apply_changes(stored, changes)
-    assert {r["id"]: r for r in rows(J.daily_batch_load(spark, root))} == table
+    assert {r["id"]: r for r in rows(J.daily_batch_load(spark, root, rpb))} == table
     first = max(r["rev"] for r in revs) + 1
     days = sorted({d for (k, _, _), d in zip(events, day_of) if k != "none"})
     rev_of = {d: first + i for i, d in enumerate(days)}
     expected = {(row["id"], rev_of[d]): dict(row, rev=rev_of[d], revtype=0 if k == "insert" else 1)
                 for (k, c, row), d in zip(events, day_of) if k != "none"}
-    got = {(r["id"], r["rev"]): r for r in rows(J.daily_batch_history(spark, root))}
+    got = {(r["id"], r["rev"]): r for r in rows(J.daily_batch_history(spark, root, rpb))}
     assert got == expected
 
 
-def test_bulk_upsert_matches_model(spark, setup):
+@pytest.mark.parametrize("rpb", BUCKET_SIZES)
+def test_bulk_upsert_matches_model(spark, setup, rpb):
     root, _, stored, revs, _ = setup
     batches = rows(tables.route_batches(spark, root))
     lists = {}
@@ -132,14 +138,14 @@ def test_bulk_upsert_matches_model(spark, setup):
             changes.append(c)
             txn.append(key)
     table, events = model.apply_changes(stored, changes)
-    assert {r["id"]: r for r in rows(J.bulk_upsert_job(spark, root))} == table
+    assert {r["id"]: r for r in rows(J.bulk_upsert_job(spark, root, rpb))} == table
     first = max(r["rev"] for r in revs) + 1
     keys = sorted({t for (k, _, _), t in zip(events, txn) if k != "none"})
     rev_of = {t: first + i for i, t in enumerate(keys)}
     expected = {(row["id"], rev_of[t]): dict(row, rev=rev_of[t], revtype=0 if k == "insert" else 1,
                                               revtstmp=model.epoch_ms(t[0]), username="system")
                 for (k, c, row), t in zip(events, txn) if k != "none"}
-    assert {(r["id"], r["rev"]): r for r in rows(J.bulk_upsert_history(spark, root))} == expected
+    assert {(r["id"], r["rev"]): r for r in rows(J.bulk_upsert_history(spark, root, rpb))} == expected
 
 
 def test_removal_matches_model(spark, setup):
