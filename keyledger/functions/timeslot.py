@@ -19,10 +19,10 @@ WIRE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
 def parse_wire_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` to TIMESTAMP_NTZ; null unless the text is exactly that
     form with a real calendar date, hour 00-23 and minute 00-59."""
-    part = lambda i: F.regexp_extract(text, WIRE_TIME_PATTERN, i).cast("int")
+    part = lambda pos, n: F.substring(text, pos, n).cast("int")
     return F.when(
         text.rlike(WIRE_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0)),
     )
 
 

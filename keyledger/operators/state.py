@@ -61,8 +61,10 @@ def records_per_key(keyed_records: DataFrame, key: str = "id") -> DataFrame:
     per_key = per_sender.groupBy(key).agg(
         F.sum("_n").alias("records"), F.min("_first").alias("first_seq"), F.max("_last").alias("last_seq"),
         F.count("key_sender").alias("senders"))
-    # The total is a scalar subquery: computed once, used as a constant.
-    total = keyed_records.agg(F.count(F.lit(1))).scalar()
+    # The per-key counts are checkpointed, so the total (a scalar subquery over
+    # them) and the output read one small table instead of the feed twice.
+    per_key = per_key.checkpoint()
+    total = per_key.agg(F.sum("records")).scalar()
     return per_key.select(key, F.col("records").cast("long").alias("records"), "first_seq", "last_seq",
                           F.col("senders").cast("long").alias("senders"),
                           (F.col("records") / total).alias("share"))

@@ -48,18 +48,16 @@ class LoadPaths:
 
 
 def stage_records(records: DataFrame, day: Column | None = None) -> DataFrame:
-    """Parse and key every distinct record in one pass.  Valid rows carry the
-    keyed route (airports as sent) and no payload; rejected rows carry the raw
-    record and the reason."""
-    parsed = parse_payloads(records)
-    slotted = keyed(parsed.where(F.col("reject_reason").isNull()).drop("reject_reason"), day)
-    valid = slotted.select(*STAGED_VALID, F.lit(None).cast("string").alias("reject_reason"),
-                           F.lit(None).cast("int").alias("topic_partition"),
-                           F.lit(None).cast("long").alias("source_offset"),
-                           F.lit(None).cast("string").alias("value"))
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        *FEED_COLUMNS, "reject_reason")
-    return valid.unionByName(rejected, allowMissingColumns=True)
+    """Parse and key every distinct record in one pass (one projection, so the
+    payload is parsed once).  Valid rows carry the keyed route (airports as
+    sent) and no payload; rejected rows carry the raw record and the reason."""
+    slotted = keyed(parse_payloads(records), day)
+    ok = F.col("reject_reason").isNull()
+    valid_only = [c for c in STAGED_VALID if c not in ("seq", "ingest_ts", "key")]
+    rejected_only = ["topic_partition", "source_offset", "value"]
+    return slotted.select("seq", "ingest_ts", "key", "reject_reason",
+                          *[F.when(ok, F.col(c)).alias(c) for c in valid_only],
+                          *[F.when(~ok, F.col(c)).alias(c) for c in rejected_only])
 
 
 def staged_valid(staged: DataFrame) -> DataFrame:

@@ -438,9 +438,8 @@ def approx_distinct_routes_per_day(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_routes(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Ids carrying at least ``share`` of valid records.  Counts combine
     map-side, so only per-task partial counts are shuffled."""
-    k = _keyed(spark, root)
-    total = k.agg(F.count(F.lit(1))).scalar()
-    counts = k.groupBy("id").agg(F.count(F.lit(1)).alias("records"))
+    counts = _keyed(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    total = counts.agg(F.sum("records")).scalar()
     return counts.where(F.col("records") >= total * F.lit(share)).select(
         "id", F.col("records").cast("long").alias("records"))
 
