@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.timeslot import hour_start
 from keyledger.operators.ordering import BUCKET, BucketSpec, previous_in_key, same_values
+from keyledger.session import cut_lineage
 from keyledger.schemas import MUTABLE_FIELDS
 
 ROUTE_VALUE_COLUMNS = ["airline", "source_airport", "destination_airport", "code_share",
@@ -63,7 +64,7 @@ def records_per_key(keyed_records: DataFrame, key: str = "id") -> DataFrame:
         F.count("key_sender").alias("senders"))
     # The per-key counts are checkpointed, so the total (a scalar subquery over
     # them) and the output read one small table instead of the feed twice.
-    per_key = per_key.checkpoint()
+    per_key = cut_lineage(per_key)
     total = per_key.agg(F.sum("records")).scalar()
     return per_key.select(key, F.col("records").cast("long").alias("records"), "first_seq", "last_seq",
                           F.col("senders").cast("long").alias("senders"),

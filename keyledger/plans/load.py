@@ -85,6 +85,13 @@ def topic_records(valid: DataFrame) -> DataFrame:
     return valid.select("seq", F.col("id").alias("key"), value.alias("value"))
 
 
+def publish_order(records: DataFrame) -> DataFrame:
+    """Records laid out for publishing: range-partitioned on (key, seq) and
+    sorted, so a key's records are in seq order across the files in partition
+    order, and a hot key is split over several partitions instead of one."""
+    return records.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+
+
 def revisions_of(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
     """Revision rows for written history: time = latest change time of the revision."""
     return (history.groupBy("rev").agg(F.max("updated_at").alias("_t"))
@@ -112,6 +119,5 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
     revisions_of(spark.read.parquet(paths.history), user).write.mode("overwrite").parquet(paths.revisions)
     final_table(stored, events, ["seq"]).write.mode("overwrite").parquet(paths.routes)
     # Published after the table is written; one key's records stay in seq order.
-    (topic_records(valid).repartition("key").sortWithinPartitions("key", "seq")
-     .write.mode("overwrite").parquet(paths.topic))
+    publish_order(topic_records(valid)).write.mode("overwrite").parquet(paths.topic)
     return paths

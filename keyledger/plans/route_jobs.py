@@ -24,9 +24,9 @@ from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, pl
 from keyledger.operators.removal import remove_routes
 from keyledger.operators.upsert import (classify_changes, final_table, first_rev_after, history_rows,
                                         number_transactions, version_report)
-from keyledger.plans.load import changes_from, revisions_of, run_route_load
+from keyledger.plans.load import changes_from, publish_order, revisions_of, run_route_load
 from keyledger.schemas import HISTORY_COLUMNS, TABLE_COLUMNS
-from keyledger.session import new_work_dir
+from keyledger.session import cut_lineage, new_work_dir
 from keyledger.sources import feed as feed_source
 from keyledger.sources import tables
 
@@ -136,7 +136,7 @@ def route_output_topic(spark: SparkSession, root: str) -> DataFrame:
     """The keyed JSON records published downstream, written in seq order per key."""
     path = new_work_dir(spark, "topic")
     out = enrich.output_records(_keyed(spark, root))
-    out.repartition("key").sortWithinPartitions("key", "seq").write.mode("overwrite").parquet(path)
+    publish_order(out).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -203,7 +203,7 @@ def route_revisions_append(spark: SparkSession, root: str, rows_per_bucket: int
 def audit_stamps(spark: SparkSession, root: str) -> DataFrame:
     """Creation and modification stamps of every id the feed touched."""
     # Used twice below: checkpointed so the feed is parsed once.
-    events = _events(spark, root).checkpoint()
+    events = cut_lineage(_events(spark, root))
     table = final_table(tables.route_current(spark, root), events, ["seq"])
     touched = events.select("id").distinct()
     return table.join(touched, "id", "left_semi").select("id", "created_at", "created_by", "updated_at", "updated_by")
@@ -223,7 +223,7 @@ def table_sink_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The per-record transactions a relational sink runs: for each valid
     record its statement (insert, update or none), the version it expects to
     find (optimistic lock) and the version it leaves, and its revision."""
-    events = _events(spark, root).checkpoint()
+    events = cut_lineage(_events(spark, root))
     numbered = number_transactions(events, ["seq"], first_rev_after(tables.revision_info(spark, root)), True)
     revs = numbered.select("seq", "rev")
     expected = F.when(F.col("change") == "insert", F.lit(None).cast("long")).when(
@@ -269,7 +269,7 @@ def bulk_upsert_history(spark: SparkSession, root: str, rows_per_bucket: int = R
 def _daily(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
     rows = enrich.table_rows(_keyed(spark, root))
     # Per (day, id) changes, written once: bucket planning and the load both read them.
-    changes = daily_changes(rows).withColumn("_order_value", F.unix_date("day").cast("long")).checkpoint()
+    changes = cut_lineage(daily_changes(rows).withColumn("_order_value", F.unix_date("day").cast("long")))
     spec = plan_buckets(changes, "_order_value", rows_per_bucket)
     changes = changes.withColumn(BUCKET, spec.column(F.col("_order_value")))
     stored = tables.route_current(spark, root)
@@ -438,7 +438,7 @@ def approx_distinct_routes_per_day(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_routes(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Ids carrying at least ``share`` of valid records.  Counts combine
     map-side, so only per-task partial counts are shuffled."""
-    counts = _keyed(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    counts = cut_lineage(_keyed(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("records")))
     total = counts.agg(F.sum("records")).scalar()
     return counts.where(F.col("records") >= total * F.lit(share)).select(
         "id", F.col("records").cast("long").alias("records"))

@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below it, so a lost
-    executor never takes needed files with it.
+    executor never takes needed files with it.  Only a local-mode session
+    without the setting gets a fresh temporary folder; on a cluster the
+    setting is required.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="keyledger-")
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written below the checkpoint folder and read back (reliable
+    checkpoint), so later stages and retries start from the written files."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/keyledger/{name}-{uuid.uuid4().hex[:12]}"
