@@ -65,6 +65,22 @@ def missing_required(valid: DataFrame) -> DataFrame:
     return valid.select("seq", missing.alias("missing")).where(F.col("missing") != "")
 
 
+MISSING_FIELDS = "missing_field"
+
+
+def enforce_required(parsed: DataFrame) -> DataFrame:
+    """Opt-in rule: valid records lacking an airline, source or destination
+    airport (null or white space only) become rejects with reason
+    ``missing_field``; their route columns are cleared."""
+    lacking = F.lit(False)
+    for c, _ in REQUIRED_FIELDS:
+        lacking = lacking | is_blank(F.col(c))
+    reject = F.col("reject_reason").isNull() & lacking
+    reason = F.when(reject, F.lit(MISSING_FIELDS)).otherwise(F.col("reject_reason"))
+    return parsed.select(*FEED_COLUMNS, reason.alias("reject_reason"),
+                         *[F.when(~reject, F.col(c)).alias(c) for c in ROUTE_FIELDS])
+
+
 def oversize_fields(rows: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
     """One row per (seq, field) whose table value is longer than ``limit``
     characters; ``rows`` are table rows (airports already upper-cased)."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from keyledger.functions.jsoncodec import encode_route
 from keyledger.functions.timeslot import epoch_millis
 from keyledger.operators.enrich import keyed
-from keyledger.operators.ingest import parse_payloads
+from keyledger.operators.ingest import enforce_required, parse_payloads
 from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, plan_buckets
 from keyledger.operators.upsert import (DEFAULT_USER, classify_changes, final_table, first_rev_after,
                                         history_rows, number_transactions)
@@ -47,11 +47,15 @@ class LoadPaths:
         return f"{self.root}/{name}"
 
 
-def stage_records(records: DataFrame, day: Column | None = None) -> DataFrame:
+def stage_records(records: DataFrame, day: Column | None = None, require_fields: bool = False) -> DataFrame:
     """Parse and key every distinct record in one pass (one projection, so the
     payload is parsed once).  Valid rows carry the keyed route (airports as
-    sent) and no payload; rejected rows carry the raw record and the reason."""
-    slotted = keyed(parse_payloads(records), day)
+    sent) and no payload; rejected rows carry the raw record and the reason.
+    With ``require_fields``, records lacking an airline or airport are rejected."""
+    parsed = parse_payloads(records)
+    if require_fields:
+        parsed = enforce_required(parsed)
+    slotted = keyed(parsed, day)
     ok = F.col("reject_reason").isNull()
     valid_only = [c for c in STAGED_VALID if c not in ("seq", "ingest_ts", "key")]
     rejected_only = ["topic_partition", "source_offset", "value"]
@@ -100,10 +104,11 @@ def revisions_of(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
 
 def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame, revision_log: DataFrame,
                    out_dir: str, user: str = DEFAULT_USER, rows_per_bucket: int = ROWS_PER_BUCKET,
-                   first_rev: Column | int | None = None) -> LoadPaths:
+                   first_rev: Column | int | None = None, require_fields: bool = False) -> LoadPaths:
     """Run the whole load; see the module docstring for the outputs."""
     paths = LoadPaths(out_dir)
-    stage_records(distinct_records(raw_feed)).write.mode("overwrite").parquet(paths.staged)
+    stage_records(distinct_records(raw_feed), require_fields=require_fields) \
+        .write.mode("overwrite").parquet(paths.staged)
     staged = spark.read.parquet(paths.staged)
     staged_rejected(staged).write.mode("overwrite").parquet(paths.quarantine)
 

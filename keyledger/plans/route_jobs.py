@@ -452,3 +452,30 @@ def approx_records_per_route_quantiles(spark: SparkSession, root: str) -> DataFr
     return est.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
                                             F.col("v").alias("value")))).select(
         F.col("q").cast("double"), F.col("value").cast("long"))
+
+
+# ----------------------------------------------------------- load summary
+
+def route_load_summary(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per arrival day of the feed load: distinct records, valid and rejected
+    records (by reason), and the inserts, updates and no-ops the valid ones
+    make.  The feed is staged once (written) and both halves read it."""
+    from keyledger.functions.jsoncodec import REJECT_REASONS
+    from keyledger.plans.load import stage_records, staged_valid
+    staged = cut_lineage(stage_records(_records(spark, root)))
+    day = F.to_date("ingest_ts").alias("ingest_date")
+    intake = staged.groupBy(day).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reject_reason").isNull()).alias("valid"),
+        *[F.count_if(F.col("reject_reason") == r).alias(r) for r in REJECT_REASONS])
+    valid = staged_valid(staged)
+    spec = plan_buckets(valid, "seq", rows_per_bucket)
+    events = classify_changes(tables.route_current(spark, root), changes_from(valid, spec), ["seq"], "ingest_ts",
+                              single_bucket=spec.single)
+    changes = events.groupBy(F.to_date("clock").alias("ingest_date")).agg(
+        F.count_if(F.col("change") == "insert").alias("inserts"),
+        F.count_if(F.col("change") == "update").alias("updates"),
+        F.count_if(F.col("change") == "none").alias("noops"))
+    counts = ["records", "valid", *REJECT_REASONS, "inserts", "updates", "noops"]
+    return intake.join(changes, "ingest_date", "left").select(
+        "ingest_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

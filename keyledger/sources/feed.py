@@ -63,3 +63,18 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def kafka_sink_options(bootstrap_servers: str, topic: str = "routes-ag") -> dict[str, str]:
+    """Options for ``write.format("kafka")`` publishing changes: every replica
+    acknowledges, batches are lz4-compressed.  Needs the Kafka connector."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic,
+            "kafka.acks": "all", "kafka.compression.type": "lz4"}
+
+
+def to_kafka(records: DataFrame) -> DataFrame:
+    """Keyed output records (``key``, ``value``, ``seq``) as Kafka rows, laid out
+    so one key's records leave in seq order: the key decides the Kafka
+    partition, and each Spark partition holds a key's records sorted by seq."""
+    return (records.repartition("key").sortWithinPartitions("key", "seq")
+            .select(F.col("key").cast("string"), F.col("value").cast("string")))

@@ -266,6 +266,9 @@ class RouteService:
 
 
 def start_route_service(service: RouteService, source: DataFrame, checkpoint: str, available_now: bool = True):
+    """Start the service; intake counters (records, null values, null keys)
+    are observed on the source and reported in each progress update."""
+    source = ingest.observe_counters(source, "route_intake")
     writer = (source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(service.process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()

@@ -161,3 +161,24 @@ def test_removal_matches_model(spark, setup):
     assert {r["id"]: r for r in rows(J.route_removal_job(spark, root))} == table
     got = {r["id"]: (r["rev"], r["revtstmp"]) for r in rows(J.route_removal_history(spark, root))}
     assert got == hist
+
+
+def test_load_summary_matches_model(spark, setup):
+    root, feed, stored, _, valid = setup
+    _, events = model.apply_changes(stored, model.feed_changes(valid))
+    expect = {}
+    seen = set()
+    for r in sorted(feed, key=lambda r: r["seq"]):
+        if r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        d = expect.setdefault(r["ingest_ts"].date(), dict(records=0, valid=0, blank=0, malformed=0, unknown_field=0,
+                                                         bad_field=0, inserts=0, updates=0, noops=0))
+        d["records"] += 1
+        reason, _ = model.parse(r["value"])
+        d[reason or "valid"] += 1
+    for kind, c, _ in events:
+        expect[c["ingest_ts"].date()][{"insert": "inserts", "update": "updates", "none": "noops"}[kind]] += 1
+    got = {r["ingest_date"]: {k: v for k, v in r.asDict().items() if k != "ingest_date"}
+           for r in J.route_load_summary(spark, root).collect()}
+    assert got == expect

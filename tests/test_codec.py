@@ -101,3 +101,14 @@ def test_parse_runs_json_once(spark):
     valid = parse_payloads(df).where(F.col("reject_reason").isNull())
     plan = valid._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_required_fields_are_opt_in(spark):
+    from keyledger.operators.ingest import enforce_required
+    values = ['{"airline":"BA","sourceAirport":"LHR","destinationAirport":"JFK"}',
+              '{"sourceAirport":"LHR","destinationAirport":"JFK"}', '{"airline":" ","sourceAirport":"LHR"}', "{}", "x"]
+    df = spark.createDataFrame(
+        [(i, 0, i, dt.datetime(2024, 6, 1), "K1", v) for i, v in enumerate(values)],
+        "seq long, topic_partition int, source_offset long, ingest_ts timestamp_ntz, key string, value string")
+    got = {r["seq"]: r["reject_reason"] for r in enforce_required(parse_payloads(df)).collect()}
+    assert got == {0: None, 1: "missing_field", 2: "missing_field", 3: "missing_field", 4: "malformed"}
