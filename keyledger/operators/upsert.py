@@ -164,7 +164,7 @@ def effective(events: DataFrame) -> DataFrame:
     return events.where(F.col("change") != NONE)
 
 
-def _revtype(change: Column) -> Column:
+def revtype_of(change: Column) -> Column:
     return F.when(change == INSERT, F.lit(REVTYPE_INSERT)).otherwise(F.lit(REVTYPE_UPDATE)).cast("short")
 
 
@@ -183,7 +183,7 @@ def number_transactions(events: DataFrame, order: list[str], first_rev: Column |
 
 def history_rows(numbered: DataFrame) -> DataFrame:
     """Audit rows: one full after-image per effective change, with its revision."""
-    return numbered.select("id", "rev", _revtype(F.col("change")).alias("revtype"),
+    return numbered.select("id", "rev", revtype_of(F.col("change")).alias("revtype"),
                            *[c for c in HISTORY_COLUMNS if c not in ("id", "rev", "revtype")])
 
 
@@ -205,6 +205,16 @@ def final_table(stored: DataFrame, events: DataFrame, order: list[str]) -> DataF
     return joined.select("id", *[F.when(img.isNotNull(), img[c]).otherwise(st[c]).alias(c) for c in STORED_FIELDS])
 
 
+def apply_history(stored: DataFrame, history: DataFrame) -> DataFrame:
+    """The table after appended history rows (inserts and updates): each id
+    takes the after-image of its highest revision; other rows stay."""
+    image = F.struct(*STORED_FIELDS)
+    latest = history.groupBy("id").agg(F.max_by(image, F.col("rev")).alias("_img"))
+    joined = stored_state(stored).join(latest, "id", "full_outer")
+    img, st = F.col("_img"), F.col("_stored")
+    return joined.select("id", *[F.when(img.isNotNull(), img[c]).otherwise(st[c]).alias(c) for c in STORED_FIELDS])
+
+
 def version_report(events: DataFrame) -> DataFrame:
     """Per touched id: stored version, effective updates, no-ops, final version."""
     return events.groupBy("id").agg(

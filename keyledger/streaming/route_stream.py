@@ -9,9 +9,11 @@ to one of these queries:
 * intake counters per source partition;
 * duplicate suppression, remembering the last forwarded values per id;
 * hourly coalescing of the changelog;
-* the service itself: every micro-batch is applied to the audited table by
-  the batch load, with outputs written per batch id, so a re-run micro-batch
-  overwrites its own output and records already applied are skipped.
+* the service itself: per-id rows in the state store, seeded once from the
+  stored table; each micro-batch classifies its records against them and
+  writes history, revisions and topic records under its batch id, so a
+  re-run micro-batch overwrites its own output, and records already applied
+  (replays) are skipped by seq.
 
 Every query keeps its progress in a checkpoint folder below the session's
 checkpoint root, so a stopped query resumes where it left off.
@@ -23,17 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyledger.functions.jsoncodec import REJECT_REASONS
+from keyledger.functions.jsoncodec import REJECT_REASONS, encode_route
+from keyledger.functions.text import upper_root
 from keyledger.functions.timeslot import hour_start
 from keyledger.operators import enrich, ingest
-from keyledger.operators.ordering import BucketSpec
+from keyledger.operators.ordering import BUCKET, number_in_order, plan_buckets
 from keyledger.operators.state import ROUTE_VALUE_COLUMNS
-from keyledger.plans.load import run_route_load
-from keyledger.schemas import FEED
-from keyledger.streaming.forwarding import CHANGE_SCHEMA, FORWARDED_STATE, forward_changed
+from keyledger.operators.upsert import apply_history, revtype_of
+from keyledger.plans.load import publish_order, revisions_of
+from keyledger.schemas import FEED, HISTORY_COLUMNS, TABLE_COLUMNS
 from keyledger.session import new_work_dir
 from keyledger.sources import tables
 from keyledger.sources.feed import FEED_COLUMNS
+from keyledger.streaming.forwarding import CHANGE_SCHEMA, FORWARDED_STATE, forward_changed
+from keyledger.streaming.upsert_state import EVENT_SCHEMA, SENT_FIELDS, RouteUpsert
 
 FEED_FILE = "route_feed.parquet"
 
@@ -197,21 +202,46 @@ def stream_hourly_flush_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- the service
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 class RouteService:
-    """Applies each micro-batch of the topic to the audited route table.
-
-    Output layout below ``out``: ``batches/batch_id=N/{quarantine, history,
-    revisions, routes, topic, ...}`` written by the batch load, and
-    ``progress/batch_id=N`` written last as the commit marker with the highest
-    seq applied.  Batch N reads the table and the revision counter left by the
-    latest committed batch before N, and skips records at or below that
-    batch's highest seq (replays after a restart).
+    """The route service as a stateful stream.
+
+    Each id's current row lives in Spark's state store (RocksDB), seeded once
+    from the stored table, so a micro-batch touches only the ids it carries.
+    Per micro-batch N, below ``out``:
+
+    ``batches/batch_id=N/events``     every applied record with its change kind
+    ``batches/batch_id=N/history``    after-images of effective changes, with revisions
+    ``batches/batch_id=N/revisions``  one row per revision
+    ``batches/batch_id=N/topic``      keyed JSON records, in seq order per key
+    ``progress/batch_id=N``           commit marker: the next free revision
+
+    The quarantine is a second query with an exactly-once file sink
+    (``quarantine``).  Each folder is overwritten by its own batch id, so a
+    micro-batch that runs again after a failure rewrites the same output.
+    The route table is the stored table with the latest history image per id
+    (:meth:`table`).
     """
 
     def __init__(self, spark: SparkSession, stored: DataFrame, revision_log: DataFrame, out: str,
                  user: str = "system"):
         self.spark, self.stored, self.revision_log, self.out, self.user = spark, stored, revision_log, out, user
 
+    def events(self, raw: DataFrame) -> DataFrame:
+        """The stateful part: per id, classify new records against its row."""
+        k = keyed_stream(raw)
+        rows = k.select(
+            "seq", "id", "ingest_ts", "airline",
+            upper_root(F.col("source_airport")).alias("source_airport"),
+            upper_root(F.col("destination_airport")).alias("destination_airport"),
+            "code_share", "stops", "equipment", "departure_time",
+            *[F.col(c).alias(f"sent_{c}") for c in SENT_FIELDS])
+        return rows.groupBy("id").transformWithStateInPandas(
+            statefulProcessor=RouteUpsert(self.user), outputStructType=EVENT_SCHEMA, outputMode="Append",
+            timeMode="None", initialState=self.stored.groupBy("id"))
+
     def _committed(self, before: int) -> list[int]:
         jvm = self.spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/progress")
@@ -227,57 +257,72 @@ class RouteService:
                     ids.append(n)
         return sorted(ids)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, events: DataFrame, batch_id: int) -> None:
+        """Number this batch's effective changes and write its outputs."""
         done = self._committed(batch_id)
-        stored, first_rev, high = self.stored, None, None
         if done:
-            last = f"{self.out}/batches/batch_id={done[-1]}"
-            stored = self.spark.read.parquet(f"{last}/routes")
-            progress = self.spark.read.parquet(f"{self.out}/progress/batch_id={done[-1]}").first()
-            high, first_rev = progress["high_seq"], progress["next_rev"]
-        records = batch.select(*FEED_COLUMNS)
-        if high is not None:
-            records = records.where(F.col("seq") > F.lit(high))
-        if first_rev is None:
+            first_rev = self.spark.read.parquet(f"{self.out}/progress/batch_id={done[-1]}").first()["next_rev"]
+        else:
             first_rev = self.revision_log.agg(F.coalesce(F.max("rev"), F.lit(0)) + 1).first()[0]
         target = f"{self.out}/batches/batch_id={batch_id}"
-        paths = run_route_load(self.spark, records, stored, self.revision_log, target, self.user,
-                               first_rev=F.lit(first_rev))
-        revs = self.spark.read.parquet(paths.revisions).agg(F.max("rev")).first()[0]
-        seen = self.spark.read.parquet(paths.staged).agg(F.max("seq")).first()[0]
-        high_after = max([x for x in (seen, high) if x is not None], default=None)
-        next_rev = revs + 1 if revs is not None else first_rev
-        marker = self.spark.createDataFrame([(batch_id, high_after, next_rev)],
-                                            "batch_id long, high_seq long, next_rev long")
+        events.write.mode("overwrite").parquet(f"{target}/events")
+        written = self.spark.read.parquet(f"{target}/events")
+        spec = plan_buckets(written, "seq")
+        eff = written.where(F.col("change") != "none").withColumn(BUCKET, spec.column(F.col("seq")))
+        numbered = number_in_order(eff, ["seq"], F.lit(first_rev), "rev")
+        history = numbered.select("id", "rev", revtype_of(F.col("change")).alias("revtype"),
+                                  *[c for c in HISTORY_COLUMNS if c not in ("id", "rev", "revtype")])
+        history.write.mode("overwrite").parquet(f"{target}/history")
+        revisions_of(self.spark.read.parquet(f"{target}/history"), self.user) \
+            .write.mode("overwrite").parquet(f"{target}/revisions")
+        topic = written.select("seq", F.col("id").alias("key"),
+                               encode_route(*[F.col(f"sent_{c}") for c in SENT_FIELDS]).alias("value"))
+        publish_order(topic).write.mode("overwrite").parquet(f"{target}/topic")
+        last = self.spark.read.parquet(f"{target}/revisions").agg(F.max("rev")).first()[0]
+        marker = self.spark.createDataFrame([(batch_id, last + 1 if last is not None else first_rev)],
+                                            "batch_id long, next_rev long")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/progress/batch_id={batch_id}")
 
     def table(self) -> DataFrame:
-        done = self._committed(1 << 62)
-        if not done:
-            return self.stored
-        return self.spark.read.parquet(f"{self.out}/batches/batch_id={done[-1]}/routes")
+        """The route table: stored rows with each changed id's latest image."""
+        if not self._committed(1 << 62):
+            return self.stored.select(*TABLE_COLUMNS)
+        return apply_history(self.stored, self.output("history"))
 
     def output(self, name: str) -> DataFrame:
-        """Union of one output (history, revisions, quarantine, topic) over
-        committed batches."""
-        done = self._committed(1 << 62)
-        paths = [f"{self.out}/batches/batch_id={n}/{name}" for n in done]
+        """One output (events, history, revisions, topic) over committed
+        batches, or the quarantine."""
+        if name == "quarantine":
+            return self.spark.read.parquet(f"{self.out}/quarantine")
+        paths = [f"{self.out}/batches/batch_id={n}/{name}" for n in self._committed(1 << 62)]
         return self.spark.read.parquet(*paths)
 
 
 def start_route_service(service: RouteService, source: DataFrame, checkpoint: str, available_now: bool = True):
-    """Start the service; intake counters (records, null values, null keys)
-    are observed on the source and reported in each progress update."""
+    """Start the service's two queries (changes, quarantine); intake counters
+    (records, null values, null keys) are observed on the source and reported
+    in each progress update.  Per-id state needs the RocksDB state store."""
+    spark = source.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     source = ingest.observe_counters(source, "route_intake")
-    writer = (source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(service.process))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    changes = (service.events(source).writeStream.option("checkpointLocation", f"{checkpoint}/changes")
+               .foreachBatch(service.process))
+    quarantine = (quarantine_stream(source).writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    if available_now:
+        changes, quarantine = changes.trigger(availableNow=True), quarantine.trigger(availableNow=True)
+    else:
+        changes, quarantine = (changes.trigger(processingTime="1 second"),
+                               quarantine.trigger(processingTime="1 second"))
+    return [changes.start(), quarantine.start(f"{service.out}/quarantine")]
 
 
 def run_route_service(spark: SparkSession, source: DataFrame, stored: DataFrame, revision_log: DataFrame,
                       work: str) -> RouteService:
     service = RouteService(spark, stored, revision_log, f"{work}/out")
-    _run(start_route_service(service, source, f"{work}/checkpoint"))
+    for q in start_route_service(service, source, f"{work}/checkpoint"):
+        _run(q)
     return service
 
 
