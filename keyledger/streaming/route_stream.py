@@ -32,7 +32,7 @@ from keyledger.operators import enrich, ingest
 from keyledger.operators.ordering import BUCKET, number_in_order, plan_buckets
 from keyledger.operators.state import ROUTE_VALUE_COLUMNS
 from keyledger.operators.upsert import apply_history, revtype_of
-from keyledger.plans.load import publish_order, revisions_of
+from keyledger.plans.load import publish_order, revisions_of, run_route_load
 from keyledger.schemas import FEED, HISTORY_COLUMNS, TABLE_COLUMNS
 from keyledger.session import new_work_dir
 from keyledger.sources import tables
@@ -298,6 +298,93 @@ class RouteService:
         return self.spark.read.parquet(*paths)
 
 
+class SnapshotRouteService:
+    """Applies each micro-batch of the topic to the audited route table with
+    the batch load (copy-on-write).
+
+    Output layout below ``out``: ``batches/batch_id=N/{quarantine, history,
+    revisions, routes, topic, ...}`` written by the batch load, and
+    ``progress/batch_id=N`` written last as the commit marker with the highest
+    seq applied.  Batch N reads the table and the revision counter left by the
+    latest committed batch before N, and skips records at or below that
+    batch's highest seq (replays after a restart).  Each micro-batch rewrites
+    the whole table, which suits large triggers; :class:`RouteService` keeps
+    per-id state instead, so a micro-batch costs only the ids it carries.
+    """
+
+    def __init__(self, spark: SparkSession, stored: DataFrame, revision_log: DataFrame, out: str,
+                 user: str = "system"):
+        self.spark, self.stored, self.revision_log, self.out, self.user = spark, stored, revision_log, out, user
+
+    def _committed(self, before: int) -> list[int]:
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/progress")
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        ids = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if n < before:
+                    ids.append(n)
+        return sorted(ids)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        done = self._committed(batch_id)
+        stored, first_rev, high = self.stored, None, None
+        if done:
+            last = f"{self.out}/batches/batch_id={done[-1]}"
+            stored = self.spark.read.parquet(f"{last}/routes")
+            progress = self.spark.read.parquet(f"{self.out}/progress/batch_id={done[-1]}").first()
+            high, first_rev = progress["high_seq"], progress["next_rev"]
+        records = batch.select(*FEED_COLUMNS)
+        if high is not None:
+            records = records.where(F.col("seq") > F.lit(high))
+        if first_rev is None:
+            first_rev = self.revision_log.agg(F.coalesce(F.max("rev"), F.lit(0)) + 1).first()[0]
+        target = f"{self.out}/batches/batch_id={batch_id}"
+        paths = run_route_load(self.spark, records, stored, self.revision_log, target, self.user,
+                               first_rev=F.lit(first_rev))
+        revs = self.spark.read.parquet(paths.revisions).agg(F.max("rev")).first()[0]
+        seen = self.spark.read.parquet(paths.staged).agg(F.max("seq")).first()[0]
+        high_after = max([x for x in (seen, high) if x is not None], default=None)
+        next_rev = revs + 1 if revs is not None else first_rev
+        marker = self.spark.createDataFrame([(batch_id, high_after, next_rev)],
+                                            "batch_id long, high_seq long, next_rev long")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/progress/batch_id={batch_id}")
+
+    def table(self) -> DataFrame:
+        done = self._committed(1 << 62)
+        if not done:
+            return self.stored
+        return self.spark.read.parquet(f"{self.out}/batches/batch_id={done[-1]}/routes")
+
+    def output(self, name: str) -> DataFrame:
+        """Union of one output (history, revisions, quarantine, topic) over
+        committed batches."""
+        done = self._committed(1 << 62)
+        paths = [f"{self.out}/batches/batch_id={n}/{name}" for n in done]
+        return self.spark.read.parquet(*paths)
+
+
+def start_snapshot_service(service: SnapshotRouteService, source: DataFrame, checkpoint: str,
+                           available_now: bool = True):
+    """Start the copy-on-write service; intake counters are observed on the source."""
+    source = ingest.observe_counters(source, "route_intake")
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(service.process)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
+def run_snapshot_service(spark: SparkSession, source: DataFrame, stored: DataFrame, revision_log: DataFrame,
+                         work: str) -> SnapshotRouteService:
+    service = SnapshotRouteService(spark, stored, revision_log, f"{work}/out")
+    _run(start_snapshot_service(service, source, f"{work}/checkpoint"))
+    return service
+
+
 def start_route_service(service: RouteService, source: DataFrame, checkpoint: str, available_now: bool = True):
     """Start the service's two queries (changes, quarantine); intake counters
     (records, null values, null keys) are observed on the source and reported
@@ -327,9 +414,9 @@ def run_route_service(spark: SparkSession, source: DataFrame, stored: DataFrame,
 
 
 def route_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """The service over the whole topic from its earliest record; returns the
-    final route table."""
+    """The service over the whole topic from its earliest record (each
+    micro-batch applied by the batch load); returns the final route table."""
     work = new_work_dir(spark, "route_stream")
-    service = run_route_service(spark, feed_stream(spark, root, FEED_FILE), tables.route_current(spark, root),
-                                tables.revision_info(spark, root), work)
+    service = run_snapshot_service(spark, feed_stream(spark, root, FEED_FILE), tables.route_current(spark, root),
+                                   tables.revision_info(spark, root), work)
     return service.table()

@@ -75,11 +75,12 @@ def test_hourly_flush(spark, sliced):
     same(got, J.changelog_latest_per_hour(spark, root))
 
 
-def test_service_equals_batch_load(spark, sliced):
+@pytest.mark.parametrize("run", [S.run_snapshot_service, S.run_route_service], ids=["snapshot", "state"])
+def test_service_equals_batch_load(spark, sliced, run):
     root, folder = sliced
     work = new_work_dir(spark, "t_service")
-    service = S.run_route_service(spark, source(spark, folder), tables.route_current(spark, root),
-                                  tables.revision_info(spark, root), work)
+    service = run(spark, source(spark, folder), tables.route_current(spark, root),
+                  tables.revision_info(spark, root), work)
     same(service.table(), J.route_batch_load(spark, root))
     same(service.output("history"), J.route_history_append(spark, root))
     same(service.output("revisions"), J.route_revisions_append(spark, root))
