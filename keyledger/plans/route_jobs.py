@@ -14,10 +14,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.identity import hash_id, slot_key_text
-from keyledger.functions.jsoncodec import FIELD_COLUMNS, encode_route
+from keyledger.functions.jsoncodec import encode_route
 from keyledger.functions.text import upper_root
-from keyledger.functions.timeslot import epoch_millis, floor_slot, hour_start
+from keyledger.functions.timeslot import default_departure, epoch_millis, hour_start
 from keyledger.operators import enrich, history, ingest, lookup, quality, state
 from keyledger.operators.lists import LIST_ORDER, daily_changes, epoch_micros_ntz, list_changes
 from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, plan_buckets
@@ -25,7 +24,7 @@ from keyledger.operators.removal import remove_routes
 from keyledger.operators.upsert import (classify_changes, final_table, first_rev_after, history_rows,
                                         number_transactions, version_report)
 from keyledger.plans.load import changes_from, publish_order, revisions_of, run_route_load
-from keyledger.schemas import HISTORY_COLUMNS, TABLE_COLUMNS
+from keyledger.schemas import HISTORY_COLUMNS
 from keyledger.session import cut_lineage, new_work_dir
 from keyledger.sources import feed as feed_source
 from keyledger.sources import tables
@@ -99,9 +98,7 @@ def feed_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
 def default_departure_time(spark: SparkSession, root: str) -> DataFrame:
     """Undated records take 06:00 of their own ingest date."""
     valid = _valid(spark, root)
-    t = F.coalesce(F.col("departure_time"),
-                   F.make_timestamp_ntz(F.year(F.to_date("ingest_ts")), F.month(F.to_date("ingest_ts")),
-                                        F.dayofmonth(F.to_date("ingest_ts")), F.lit(6), F.lit(0), F.lit(0)))
+    t = default_departure(F.col("departure_time"), F.to_date("ingest_ts"))
     return valid.select("seq", t.alias("departure_time"), F.col("departure_time").isNull().alias("defaulted"))
 
 

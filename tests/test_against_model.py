@@ -1,8 +1,6 @@
 """Spark jobs against the sequential Python model, on the smallest tables and
 on the odd tables (nulls, repeated rows, repeated keys)."""
 
-import datetime as dt
-
 import pytest
 
 from conftest import data_dir

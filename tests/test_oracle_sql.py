@@ -1,8 +1,5 @@
 """Spark jobs against the DuckDB SQL that states their result."""
 
-import datetime as dt
-import math
-
 import duckdb
 import pytest
 

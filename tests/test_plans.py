@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from keyledger.operators.ordering import BUCKET, plan_buckets
+from keyledger.operators.ordering import plan_buckets
 from keyledger.operators.upsert import classify_changes, first_rev_after, number_transactions
 from keyledger.plans import route_jobs as J
 from keyledger.plans.load import changes_from
