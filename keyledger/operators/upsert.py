@@ -46,8 +46,20 @@ def first_rev_after(revision_log: DataFrame) -> Column:
     return revision_log.agg(F.coalesce(F.max("rev"), F.lit(0)) + F.lit(1)).scalar()
 
 
+def drop_copies(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep one of each group of rows equal in ``keys`` and ``order`` (replayed
+    copies): a row goes when the previous row of its key has the same order
+    value.  Same partitioning and sort as the windows that follow, so it adds
+    no shuffle."""
+    okey = F.struct(*order)
+    prev = F.lag(okey).over(Window.partitionBy(*keys).orderBy(*order))
+    return (rows.withColumn("_prev_order", prev)
+            .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != okey)).drop("_prev_order"))
+
+
 def classify_changes(stored: DataFrame, changes: DataFrame, order: list[str], clock: str,
-                     user: str = DEFAULT_USER, single_bucket: bool = False) -> DataFrame:
+                     user: str = DEFAULT_USER, single_bucket: bool = False,
+                     with_copies: bool = False) -> DataFrame:
     """Classify each change as insert, update or none and give it the row it
     leaves behind.
 
@@ -61,7 +73,12 @@ def classify_changes(stored: DataFrame, changes: DataFrame, order: list[str], cl
     the stored rows are joined to the changes and one window per id does the
     rest: a single shuffle.  Otherwise windows run per (id, bucket) and a
     per-bucket summary carries each id's state across its buckets.
+
+    ``with_copies`` allows repeated identical changes (same id and order, as
+    replays produce); one of each is kept, inside the same partitioning.
     """
+    if with_copies:
+        changes = drop_copies(changes, ["id"] if single_bucket else ["id", BUCKET], order)
     if single_bucket:
         return _classify_single_pass(stored, changes, order, clock, user)
     okey = F.struct(*order)

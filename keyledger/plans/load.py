@@ -89,11 +89,16 @@ def topic_records(valid: DataFrame) -> DataFrame:
     return valid.select("seq", F.col("id").alias("key"), value.alias("value"))
 
 
-def publish_order(records: DataFrame) -> DataFrame:
+def publish_order(records: DataFrame, drop_copies: bool = False) -> DataFrame:
     """Records laid out for publishing: range-partitioned on (key, seq) and
     sorted, so a key's records are in seq order across the files in partition
-    order, and a hot key is split over several partitions instead of one."""
-    return records.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+    order, and a hot key is split over several partitions instead of one.
+    With ``drop_copies``, repeated (key, seq) records are dropped within the
+    range partitions (no further shuffle)."""
+    ranged = records.repartitionByRange("key", "seq")
+    if drop_copies:
+        ranged = ranged.dropDuplicates(["key", "seq"])
+    return ranged.sortWithinPartitions("key", "seq")
 
 
 def revisions_of(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
@@ -107,14 +112,18 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
                    first_rev: Column | int | None = None, require_fields: bool = False) -> LoadPaths:
     """Run the whole load; see the module docstring for the outputs."""
     paths = LoadPaths(out_dir)
-    stage_records(distinct_records(raw_feed), require_fields=require_fields) \
-        .write.mode("overwrite").parquet(paths.staged)
+    # Replayed copies are not removed up front (that would shuffle the whole
+    # feed): the quarantine drops them among the few rejected rows, the
+    # classification inside its own partitioning, the topic inside its range
+    # partitions.
+    stage_records(raw_feed, require_fields=require_fields).write.mode("overwrite").parquet(paths.staged)
     staged = spark.read.parquet(paths.staged)
-    staged_rejected(staged).write.mode("overwrite").parquet(paths.quarantine)
+    distinct_records(staged_rejected(staged)).write.mode("overwrite").parquet(paths.quarantine)
 
     valid = staged_valid(staged)
     spec = plan_buckets(valid, "seq", rows_per_bucket)
-    events = classify_changes(stored, changes_from(valid, spec), ["seq"], "ingest_ts", user, spec.single)
+    events = classify_changes(stored, changes_from(valid, spec), ["seq"], "ingest_ts", user, spec.single,
+                              with_copies=True)
     events.write.mode("overwrite").parquet(paths.events)
     events = spark.read.parquet(paths.events)
 
@@ -124,5 +133,5 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
     revisions_of(spark.read.parquet(paths.history), user).write.mode("overwrite").parquet(paths.revisions)
     final_table(stored, events, ["seq"]).write.mode("overwrite").parquet(paths.routes)
     # Published after the table is written; one key's records stay in seq order.
-    publish_order(topic_records(valid)).write.mode("overwrite").parquet(paths.topic)
+    publish_order(topic_records(valid), drop_copies=True).write.mode("overwrite").parquet(paths.topic)
     return paths
