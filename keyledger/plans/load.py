@@ -112,11 +112,16 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
                    first_rev: Column | int | None = None, require_fields: bool = False) -> LoadPaths:
     """Run the whole load; see the module docstring for the outputs."""
     paths = LoadPaths(out_dir)
-    # Replayed copies are not removed up front (that would shuffle the whole
-    # feed): the quarantine drops them among the few rejected rows, the
-    # classification inside its own partitioning, the topic inside its range
-    # partitions.
-    stage_records(raw_feed, require_fields=require_fields).write.mode("overwrite").parquet(paths.staged)
+    # Replayed copies are not removed up front when the feed arrives in enough
+    # splits (that would shuffle the whole feed): the quarantine drops them
+    # among the few rejected rows, the classification inside its own
+    # partitioning, the topic inside its range partitions.  A feed in fewer
+    # splits than cores is shuffled once (dropping copies on the way), so the
+    # parse runs on every core.
+    records = raw_feed
+    if raw_feed.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        records = distinct_records(raw_feed)
+    stage_records(records, require_fields=require_fields).write.mode("overwrite").parquet(paths.staged)
     staged = spark.read.parquet(paths.staged)
     distinct_records(staged_rejected(staged)).write.mode("overwrite").parquet(paths.quarantine)
 

@@ -180,3 +180,23 @@ def test_load_summary_matches_model(spark, setup):
     got = {r["ingest_date"]: {k: v for k, v in r.asDict().items() if k != "ingest_date"}
            for r in J.route_load_summary(spark, root).collect()}
     assert got == expect
+
+
+@pytest.mark.parametrize("rpb", BUCKET_SIZES)
+def test_load_of_a_split_feed_drops_copies_in_place(spark, setup, rpb):
+    """A feed in many splits is staged without an up-front shuffle; replayed
+    copies are then dropped inside the classification and topic partitioning."""
+    from keyledger.plans.load import run_route_load
+    from keyledger.session import new_work_dir
+    root, _, stored, revs, valid = setup
+    raw = read_feed_raw(spark, root)
+    split = raw.unionByName(raw.where("seq % 3 = 0")).repartition(spark.sparkContext.defaultParallelism * 2)
+    paths = run_route_load(spark, split, tables.route_current(spark, root), tables.revision_info(spark, root),
+                           new_work_dir(spark, "split"), rows_per_bucket=rpb)
+    table, events = model.apply_changes(stored, model.feed_changes(valid))
+    assert {r["id"]: r for r in rows(spark.read.parquet(paths.routes))} == table
+    effective = sum(1 for k, _, _ in events if k != "none")
+    assert spark.read.parquet(paths.history).count() == effective
+    assert spark.read.parquet(paths.topic).count() == len(valid)
+    assert spark.read.parquet(paths.quarantine).select("seq").distinct().count() == \
+        spark.read.parquet(paths.quarantine).count()
