@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.jsoncodec import (FIELD_COLUMNS, REJECT_REASONS, field_kinds, field_values, parse_route,
                                             reject_reason, route_columns)
-from keyledger.functions.text import is_blank, upper_root
+from keyledger.functions.text import is_blank
 from keyledger.schemas import ROUTE_FIELDS, TEXT_LIMIT
 from keyledger.sources.feed import FEED_COLUMNS
 
@@ -128,7 +128,3 @@ def quality_by_day(parsed_distinct: DataFrame) -> DataFrame:
     total = F.sum("records").over(Window.partitionBy("ingest_date"))
     return counts.select("ingest_date", "outcome", "records", (F.col("records") / total).alias("share"))
 
-
-def table_text(c: str) -> Column:
-    """The text the table would store for a wire text field."""
-    return upper_root(F.col(c)) if c in ("source_airport", "destination_airport") else F.col(c)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.jsoncodec import encode_route
 from keyledger.functions.text import upper_root
-from keyledger.functions.timeslot import default_departure, epoch_millis, hour_start
+from keyledger.functions.timeslot import default_departure, epoch_millis
 from keyledger.operators import enrich, history, ingest, lookup, quality, state
-from keyledger.operators.lists import LIST_ORDER, daily_changes, epoch_micros_ntz, list_changes
+from keyledger.operators.lists import DAY_ORDER, LIST_ORDER, daily_changes, epoch_micros_ntz, list_changes
 from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, plan_buckets
 from keyledger.operators.removal import remove_routes
 from keyledger.operators.upsert import (classify_changes, final_table, first_rev_after, history_rows,
@@ -142,7 +142,7 @@ def latest_route_per_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changelog_latest_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    return state.latest_per_interval(_keyed(spark, root), hour_start(F.col("ingest_ts")))
+    return state.latest_per_hour(_keyed(spark, root))
 
 
 def suppress_duplicate_changes(spark: SparkSession, root: str,
@@ -270,7 +270,7 @@ def _daily(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKE
     spec = plan_buckets(changes, "_order_value", rows_per_bucket)
     changes = changes.withColumn(BUCKET, spec.column(F.col("_order_value")))
     stored = tables.route_current(spark, root)
-    return stored, classify_changes(stored, changes, ["day"], "ingest_ts", single_bucket=spec.single)
+    return stored, classify_changes(stored, changes, DAY_ORDER, "ingest_ts", single_bucket=spec.single)
 
 
 def daily_batch_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -280,16 +280,16 @@ def daily_batch_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS
     events.write.mode("overwrite").parquet(f"{out}/events")
     events = spark.read.parquet(f"{out}/events")
     first = first_rev_after(tables.revision_info(spark, root))
-    history_rows(number_transactions(events, ["day"], first, False)).write.mode("overwrite").parquet(f"{out}/history")
+    history_rows(number_transactions(events, DAY_ORDER, first, False)).write.mode("overwrite").parquet(f"{out}/history")
     revisions_of(spark.read.parquet(f"{out}/history")).write.mode("overwrite").parquet(f"{out}/revisions")
-    final_table(stored, events, ["day"]).write.mode("overwrite").parquet(f"{out}/routes")
+    final_table(stored, events, DAY_ORDER).write.mode("overwrite").parquet(f"{out}/routes")
     return spark.read.parquet(f"{out}/routes")
 
 
 def daily_batch_history(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     _, events = _daily(spark, root, rows_per_bucket)
     first = first_rev_after(tables.revision_info(spark, root))
-    return history_rows(number_transactions(events, ["day"], first, False))
+    return history_rows(number_transactions(events, DAY_ORDER, first, False))
 
 
 # ----------------------------------------------------------------- removals
@@ -328,11 +328,10 @@ def encode_route_json(spark: SparkSession, root: str) -> DataFrame:
 def decode_strict(encoded: DataFrame) -> DataFrame:
     """Decode ``(id, value)`` rows; a null value gives null fields, and any
     payload the strict reader rejects fails the whole job."""
-    from keyledger.operators.ingest import parse_payloads
     rows = encoded.select(F.lit(0).cast("long").alias("seq"), F.lit(0).alias("topic_partition"),
                           F.lit(0).cast("long").alias("source_offset"),
                           F.lit(None).cast("timestamp_ntz").alias("ingest_ts"), F.col("id").alias("key"), "value")
-    parsed = parse_payloads(rows)
+    parsed = ingest.parse_payloads(rows)
     check = F.when(F.col("value").isNotNull() & F.col("reject_reason").isNotNull(),
                    F.raise_error(F.concat(F.lit("undecodable route payload for id "), F.col("key"),
                                           F.lit(": "), F.col("reject_reason"))))

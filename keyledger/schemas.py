@@ -80,8 +80,6 @@ REMOVALS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-QUARANTINE = T.StructType(FEED.fields + [T.StructField("reject_reason", T.StringType())])
-
 # Table names as stored under a tables folder, with their declared schemas.
 TABLES = {
     "route_feed": FEED,

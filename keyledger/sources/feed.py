@@ -36,12 +36,14 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return distinct_records(read_feed_raw(spark, root))
 
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The route topic as a stream from a folder of Parquet files, oldest first."""
-    reader = spark.readStream.schema(FEED).option("latestFirst", "false")
+def stream_feed(spark: SparkSession, folder: str, file_glob: str = "*",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The route topic as a stream of Parquet files in ``folder`` (those
+    matching ``file_glob``), oldest first, with the fixed schema."""
+    reader = spark.readStream.schema(FEED).option("pathGlobFilter", file_glob).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def kafka_options(bootstrap_servers: str, topic: str = "routes") -> dict[str, str]:

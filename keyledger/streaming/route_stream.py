@@ -33,10 +33,10 @@ from keyledger.operators.ordering import BUCKET, number_in_order, plan_buckets
 from keyledger.operators.state import ROUTE_VALUE_COLUMNS
 from keyledger.operators.upsert import apply_history, revtype_of
 from keyledger.plans.load import publish_order, revisions_of, run_route_load
-from keyledger.schemas import FEED, HISTORY_COLUMNS, TABLE_COLUMNS
+from keyledger.schemas import HISTORY_COLUMNS, TABLE_COLUMNS
 from keyledger.session import new_work_dir
 from keyledger.sources import tables
-from keyledger.sources.feed import FEED_COLUMNS
+from keyledger.sources.feed import FEED_COLUMNS, stream_feed
 from keyledger.streaming.forwarding import CHANGE_SCHEMA, FORWARDED_STATE, forward_changed
 from keyledger.streaming.upsert_state import EVENT_SCHEMA, SENT_FIELDS, RouteUpsert
 
@@ -45,11 +45,7 @@ FEED_FILE = "route_feed.parquet"
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
     """The route topic as a stream of Parquet files in ``folder``, oldest first."""
-    reader = (spark.readStream.schema(FEED).option("pathGlobFilter", file_glob)
-              .option("latestFirst", "false"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return stream_feed(spark, folder, file_glob, max_files_per_trigger)
 
 
 def keyed_stream(raw: DataFrame) -> DataFrame:

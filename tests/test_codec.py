@@ -112,3 +112,16 @@ def test_required_fields_are_opt_in(spark):
         "seq long, topic_partition int, source_offset long, ingest_ts timestamp_ntz, key string, value string")
     got = {r["seq"]: r["reject_reason"] for r in enforce_required(parse_payloads(df)).collect()}
     assert got == {0: None, 1: "missing_field", 2: "missing_field", 3: "missing_field", 4: "malformed"}
+
+
+def test_kafka_rows_keep_seq_order_per_key(spark):
+    from keyledger.sources.feed import to_kafka
+    recs = spark.createDataFrame([(3, "b", "x"), (1, "a", "y"), (2, "a", "z"), (0, "b", "w")],
+                                 "seq long, key string, value string")
+    out = to_kafka(recs)
+    assert out.columns == ["key", "value"]
+    per_key = {}
+    for p in out.rdd.glom().collect():
+        for r in p:
+            per_key.setdefault(r["key"], []).append(r["value"])
+    assert per_key == {"a": ["y", "z"], "b": ["w", "x"]}
