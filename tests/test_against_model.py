@@ -1,6 +1,8 @@
 """Spark jobs against the sequential Python model, on the smallest tables and
 on the odd tables (nulls, repeated rows, repeated keys)."""
 
+import datetime as dt
+
 import pytest
 
 from conftest import data_dir
@@ -200,3 +202,74 @@ def test_load_of_a_split_feed_drops_copies_in_place(spark, setup, rpb):
     assert spark.read.parquet(paths.topic).count() == len(valid)
     assert spark.read.parquet(paths.quarantine).select("seq").distinct().count() == \
         spark.read.parquet(paths.quarantine).count()
+
+
+def _distinct(feed):
+    seen, out = set(), []
+    for r in sorted(feed, key=lambda r: r["seq"]):
+        if r["seq"] not in seen:
+            seen.add(r["seq"])
+            out.append(r)
+    return out
+
+
+def test_feed_counters_match_model(spark, setup):
+    root, feed, *_ = setup
+    expect = {}
+    for r in feed:
+        expect.setdefault(r["topic_partition"], dict(records=0, distinct_records=0, valid=0, blank=0, malformed=0,
+                                                     unknown_field=0, bad_field=0, null_keys=0))["records"] += 1
+    for r in _distinct(feed):
+        e = expect[r["topic_partition"]]
+        e["distinct_records"] += 1
+        e[model.parse(r["value"])[0] or "valid"] += 1
+        e["null_keys"] += r["key"] is None
+    got = {r["topic_partition"]: {k: v for k, v in r.asDict().items() if k != "topic_partition"}
+           for r in J.feed_counters(spark, root).collect()}
+    assert got == expect
+
+
+def test_field_reports_match_model(spark, setup):
+    root, _, _, _, valid = setup
+    names = [("airline", "airline"), ("source_airport", "sourceAirport"), ("destination_airport", "destinationAirport")]
+    blank = lambda v: v is None or model.WS_JAVA.match(v) is not None
+    expect = {}
+    for v in valid:
+        miss = [w for c, w in names if blank(v[c])]
+        if miss:
+            expect[v["seq"]] = ",".join(miss)
+    assert {r["seq"]: r["missing"] for r in J.require_route_fields(spark, root).collect()} == expect
+    over = set()
+    for v in valid:
+        for c in ["airline", "source_airport", "destination_airport", "code_share", "equipment"]:
+            val = v[c]
+            if val is not None and c in ("source_airport", "destination_airport"):
+                val = val.upper()
+            if val is not None and len(val) > 255:
+                over.add((v["seq"], c, len(val)))
+    assert {(r["seq"], r["field"], r["length"]) for r in J.oversize_field_check(spark, root).collect()} == over
+
+
+def test_per_id_reports_match_model(spark, setup):
+    root, _, _, _, valid = setup
+    per = {}
+    for v in valid:
+        p = per.setdefault(v["id"], dict(records=0, first_seq=v["seq"], last_seq=v["seq"], senders=set()))
+        p["records"] += 1
+        p["last_seq"] = v["seq"]
+        if v["key"] is not None:
+            p["senders"].add(v["key"])
+    got = {r["id"]: r for r in J.records_per_route(spark, root).collect()}
+    assert set(got) == set(per)
+    for i, p in per.items():
+        g = got[i]
+        assert (g["records"], g["first_seq"], g["last_seq"], g["senders"]) == (
+            p["records"], p["first_seq"], p["last_seq"], len(p["senders"]))
+        assert abs(g["share"] - p["records"] / len(valid)) < 1e-12
+    hourly = {}
+    for v in valid:
+        hourly[(v["ingest_ts"].replace(minute=0, second=0, microsecond=0), v["id"])] = v["seq"]
+    assert {(r["flush_hour"], r["id"]): r["seq"] for r in J.changelog_latest_per_hour(spark, root).collect()} == hourly
+    late = {v["seq"]: (v["ingest_ts"] - v["departure_time"]) // dt.timedelta(minutes=1)
+            for v in valid if not v["defaulted"] and v["departure_time"] < v["ingest_ts"]}
+    assert {r["seq"]: r["minutes_late"] for r in J.late_route_updates(spark, root).collect()} == late
