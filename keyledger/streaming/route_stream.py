@@ -48,6 +48,17 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_file
     return stream_feed(spark, folder, file_glob, max_files_per_trigger)
 
 
+def topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The route topic of a tables folder as a stream: ``route_feed.parquet``
+    is either one file in the folder or a folder of part files."""
+    path = f"{root.rstrip('/')}/{FEED_FILE}"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return feed_stream(spark, path, "*.parquet")
+    return feed_stream(spark, root, FEED_FILE)
+
+
 def keyed_stream(raw: DataFrame) -> DataFrame:
     """Valid, slotted and keyed records of a raw record stream."""
     return enrich.keyed(ingest.valid_records(ingest.parse_payloads(raw)))
@@ -95,7 +106,7 @@ def run_latest_per_id(source: DataFrame, out: str, checkpoint: str) -> DataFrame
 
 def stream_latest_per_id_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_latest")
-    return run_latest_per_id(feed_stream(spark, root, FEED_FILE), f"{work}/updates", f"{work}/checkpoint")
+    return run_latest_per_id(topic_stream(spark, root), f"{work}/updates", f"{work}/checkpoint")
 
 
 # ------------------------------------------------------------- quarantine
@@ -115,7 +126,7 @@ def run_quarantine(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 def stream_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_quarantine")
-    return run_quarantine(feed_stream(spark, root, FEED_FILE), f"{work}/quarantine", f"{work}/checkpoint")
+    return run_quarantine(topic_stream(spark, root), f"{work}/quarantine", f"{work}/checkpoint")
 
 
 # --------------------------------------------------------------- counters
@@ -150,7 +161,7 @@ def run_feed_counters(source: DataFrame, out: str, checkpoint: str) -> DataFrame
 
 def stream_feed_counters_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_counters")
-    return run_feed_counters(feed_stream(spark, root, FEED_FILE), f"{work}/out", f"{work}/checkpoint")
+    return run_feed_counters(topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
 
 
 # ---------------------------------------------------- duplicate suppression
@@ -171,7 +182,7 @@ def run_suppress_duplicates(source: DataFrame, out: str, checkpoint: str) -> Dat
 
 def stream_suppress_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_suppress")
-    return run_suppress_duplicates(feed_stream(spark, root, FEED_FILE), f"{work}/out", f"{work}/checkpoint")
+    return run_suppress_duplicates(topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
 
 
 # ------------------------------------------------------------ hourly flush
@@ -193,7 +204,7 @@ def run_hourly_flush(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 def stream_hourly_flush_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_hourly")
-    return run_hourly_flush(feed_stream(spark, root, FEED_FILE), f"{work}/out", f"{work}/checkpoint")
+    return run_hourly_flush(topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
 
 
 # ------------------------------------------------------------- the service
@@ -413,6 +424,6 @@ def route_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """The service over the whole topic from its earliest record (each
     micro-batch applied by the batch load); returns the final route table."""
     work = new_work_dir(spark, "route_stream")
-    service = run_snapshot_service(spark, feed_stream(spark, root, FEED_FILE), tables.route_current(spark, root),
+    service = run_snapshot_service(spark, topic_stream(spark, root), tables.route_current(spark, root),
                                    tables.revision_info(spark, root), work)
     return service.table()

@@ -86,3 +86,14 @@ def test_service_equals_batch_load(spark, sliced, run):
     same(service.output("revisions"), J.route_revisions_append(spark, root))
     same(service.output("quarantine"), J.rejected_route_records(spark, root))
     assert service.output("topic").select("seq").distinct().count() == J.route_output_topic(spark, root).count()
+
+
+def test_topic_as_a_folder_of_parts(spark, tmp_path):
+    """A tables folder may hold the feed as a folder of part files."""
+    import shutil
+    src = data_dir("sf0.001")
+    root = str(tmp_path)
+    for t in ["route_current", "revision_info"]:
+        shutil.copy(f"{src}/{t}.parquet", f"{root}/{t}.parquet")
+    read_feed_raw(spark, src).repartition(3).write.parquet(f"{root}/route_feed.parquet")
+    same(S.stream_latest_per_id_job(spark, root), J.latest_route_per_id(spark, src))
