@@ -111,14 +111,28 @@ def stream_latest_per_id_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- quarantine
 
-def quarantine_stream(raw: DataFrame) -> DataFrame:
+def dedupe_seq(records: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+    """Each seq once across the stream.  Without a horizon every seen seq stays
+    in state (exact for replays at any distance).  With a horizon such as
+    "2 days", state keeps only seqs whose arrival time is within the horizon
+    of the newest arrival: bounded state, exact while replays arrive within it."""
+    if replay_horizon is None:
+        return records.dropDuplicates(["seq"])
+    # Watermarks need a zoned timestamp; a day-scale horizon does not mind the
+    # session zone of this cast.
+    timed = records.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
+    return (timed.withWatermark("_arrival", replay_horizon).dropDuplicatesWithinWatermark(["seq"])
+            .drop("_arrival"))
+
+
+def quarantine_stream(raw: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """Rejected records, each seq once even when replayed (deduplicated in state)."""
-    return ingest.rejected_records(ingest.parse_payloads(raw)).dropDuplicates(["seq"])
+    return dedupe_seq(ingest.rejected_records(ingest.parse_payloads(raw)), replay_horizon)
 
 
-def run_quarantine(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def run_quarantine(source: DataFrame, out: str, checkpoint: str, replay_horizon: str | None = None) -> DataFrame:
     """Append the quarantine with the exactly-once file sink."""
-    q = (quarantine_stream(source).writeStream.format("parquet").outputMode("append")
+    q = (quarantine_stream(source, replay_horizon).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
     _run(q)
     return source.sparkSession.read.parquet(out)
@@ -134,12 +148,12 @@ def stream_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 COUNTER_COLUMNS = ["distinct_records", "valid", *REJECT_REASONS, "null_keys"]
 
 
-def run_feed_counters(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def run_feed_counters(source: DataFrame, out: str, checkpoint: str, replay_horizon: str | None = None) -> DataFrame:
     """Cumulative intake counters per source partition.  Rows read (replays
     included) and per-outcome counts of distinct records are two update-mode
     aggregations; the reader takes each partition's latest totals."""
     rows = source.groupBy("topic_partition").agg(F.count(F.lit(1)).alias("records"))
-    parsed = ingest.parse_payloads(source.dropDuplicates(["seq"]))
+    parsed = ingest.parse_payloads(dedupe_seq(source, replay_horizon))
     per = parsed.groupBy("topic_partition").agg(
         F.count(F.lit(1)).alias("distinct_records"),
         F.count_if(F.col("reject_reason").isNull()).alias("valid"),

@@ -97,3 +97,13 @@ def test_topic_as_a_folder_of_parts(spark, tmp_path):
         shutil.copy(f"{src}/{t}.parquet", f"{root}/{t}.parquet")
     read_feed_raw(spark, src).repartition(3).write.parquet(f"{root}/route_feed.parquet")
     same(S.stream_latest_per_id_job(spark, root), J.latest_route_per_id(spark, src))
+
+
+def test_bounded_replay_state_is_exact_within_the_horizon(spark, sliced):
+    root, folder = sliced
+    work = new_work_dir(spark, "t_horizon")
+    got = S.run_quarantine(source(spark, folder), f"{work}/o", f"{work}/c", replay_horizon="3650 days")
+    same(got, J.rejected_route_records(spark, root))
+    work = new_work_dir(spark, "t_horizon_counters")
+    same(S.run_feed_counters(source(spark, folder), f"{work}/o", f"{work}/c", replay_horizon="3650 days"),
+         J.feed_counters(spark, root))
