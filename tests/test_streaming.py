@@ -107,3 +107,22 @@ def test_bounded_replay_state_is_exact_within_the_horizon(spark, sliced):
     work = new_work_dir(spark, "t_horizon_counters")
     same(S.run_feed_counters(source(spark, folder), f"{work}/o", f"{work}/c", replay_horizon="3650 days"),
          J.feed_counters(spark, root))
+
+
+def test_state_service_resumes_and_skips_replays(spark, tmp_path):
+    """Stop after half the feed, deliver that half again plus the rest, resume
+    from the checkpoint: the state-store service ends equal to one load."""
+    root = data_dir("sf0.001")
+    raw = read_feed_raw(spark, root)
+    mid = raw.approxQuantile("seq", [0.5], 0.0)[0]
+    landing = str(tmp_path / "landing")
+    work = new_work_dir(spark, "t_state_resume")
+    stored, revs = tables.route_current(spark, root), tables.revision_info(spark, root)
+    raw.where(F.col("seq") <= mid).write.parquet(f"{landing}/slice1")
+    S.run_route_service(spark, S.feed_stream(spark, f"{landing}/*"), stored, revs, work)
+    raw.where(F.col("seq") <= mid).write.parquet(f"{landing}/slice2")
+    raw.where(F.col("seq") > mid).write.parquet(f"{landing}/slice3")
+    service = S.run_route_service(spark, S.feed_stream(spark, f"{landing}/*"), stored, revs, work)
+    same(service.table(), J.route_batch_load(spark, root))
+    same(service.output("history"), J.route_history_append(spark, root))
+    same(service.output("quarantine"), J.rejected_route_records(spark, root))
