@@ -59,11 +59,6 @@ def _py(v):
     return v
 
 
-def _same(a, b) -> bool:
-    a, b = _py(a), _py(b)
-    return a == b
-
-
 class RouteUpsert(StatefulProcessor):
     """Classifies an id's records in seq order against its current row."""
 
@@ -84,27 +79,49 @@ class RouteUpsert(StatefulProcessor):
             pdf = pdf[pdf["seq"] > state["last_seq"]]
         if pdf.empty:
             return
-        out = []
-        for rec in pdf.itertuples(index=False):
-            r = rec._asdict()
-            clock = _py(r["ingest_ts"])
-            if state is None:
-                state = {f: _py(r[f]) for f in IDENTITY + MUTABLE}
-                state.update(created_at=clock, updated_at=clock, created_by=self.user, updated_by=self.user,
-                             version=0)
-                change = "insert"
-            elif not all(_same(state[m], r[m]) for m in MUTABLE):
-                state.update({m: _py(r[m]) for m in MUTABLE})
-                state.update(updated_at=clock, updated_by=self.user, version=state["version"] + 1)
-                change = "update"
+        pdf = pdf.reset_index(drop=True)
+        # Each record is compared with the one before it (the state's row for
+        # the first): after any change the row holds that change's values.
+        values = pdf[MUTABLE].astype(object).where(pdf[MUTABLE].notna(), None)
+        before = values.shift(1)
+        if state is not None:
+            before.iloc[0] = [state[m] for m in MUTABLE]
+        same = pd.Series(True, index=pdf.index)
+        for m in MUTABLE:
+            same &= (values[m] == before[m]) | (values[m].isna() & before[m].isna())
+        change = np.where(same, "none", "update").astype(object)
+        if state is None:
+            change[0] = "insert"
+            first = pdf.iloc[0]
+            fixed = {f: _py(first[f]) for f in IDENTITY}
+            fixed.update(created_at=_py(first["ingest_ts"]), created_by=self.user)
+            base = 0
+        else:
+            fixed = {f: state[f] for f in IDENTITY + ["created_at", "created_by"]}
+            base = state["version"]
+        effective = change != "none"
+        version = base + np.cumsum(change == "update")
+        out = pd.DataFrame({
+            "seq": pdf["seq"], "id": key[0], "ingest_ts": pdf["ingest_ts"], "change": change,
+            **{f"sent_{f}": pdf[f"sent_{f}"] for f in SENT_FIELDS},
+        })
+        for f in ROW_FIELDS[:-1]:
+            if f in MUTABLE:
+                col = values[f]
+            elif f == "updated_at":
+                col = pdf["ingest_ts"].astype(object)
+            elif f == "updated_by":
+                col = pd.Series(self.user, index=pdf.index, dtype=object)
             else:
-                change = "none"
-            image = [state[f] if change != "none" else None for f in ROW_FIELDS[:-1]]
-            out.append((_py(r["seq"]), key[0], clock, change, *[_py(r[f"sent_{f}"]) for f in SENT_FIELDS],
-                        *image, state["version"]))
+                col = pd.Series([fixed[f]] * len(pdf), index=pdf.index, dtype=object)
+            out[f] = col.where(effective, None)
+        out["version"] = version
+        if effective.any():
+            last = out[effective].iloc[-1]
+            state = {f: _py(last[f]) for f in ROW_FIELDS}
         state["last_seq"] = _py(pdf["seq"].iloc[-1])
         self.row.update(tuple(state[f] for f in STATE_SCHEMA.names))
-        yield pd.DataFrame(out, columns=EVENT_SCHEMA.names)
+        yield out[EVENT_SCHEMA.names]
 
     def close(self) -> None:
         pass
