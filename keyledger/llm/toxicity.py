@@ -2,9 +2,9 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors over terms that
 go with either label.  The examples form an inverted index in blocks; every
-block keeps the largest weight of each term.  A search opens blocks in the
-order of what they can reach at most, and stops when no other block can hold a
-nearer example.  The neighbours' labels, weighted by similarity, give a score.
+block keeps the largest weight of each term.  A search opens a block only if
+these weights leave room for an example nearer than those found so far.  The
+neighbours' labels, weighted by similarity, give a score.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class ExampleIndex:
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
+    postings: list[tuple[np.ndarray, np.ndarray]]    # terms of a block, and their weights in its examples
     largest: np.ndarray
     without_terms: float                 # share of label 1 among examples that hold no term
 
@@ -97,32 +97,30 @@ class ExampleIndex:
         order = sorted(range(len(held)), key=lambda i: (held["terms"].iloc[i][int(np.argmax(vectors[i]))], held["id"].iloc[i]))
         postings, largest = [], np.zeros((-(-len(held) // BLOCK), len(idf)))
         for b in range(len(largest)):
-            lists: dict[int, list] = {}
-            for row, i in enumerate(order[b * BLOCK:(b + 1) * BLOCK]):
-                for term, weight in zip(held["terms"].iloc[i], vectors[i]):
-                    lists.setdefault(int(term), []).append((row, weight))
-            postings.append({t: (np.array([r for r, _ in p]), np.array([w for _, w in p])) for t, p in lists.items()})
-            for term, (_, weights) in postings[-1].items():
-                largest[b, term] = weights.max()
+            rows = order[b * BLOCK:(b + 1) * BLOCK]
+            terms = np.unique(np.concatenate([held["terms"].iloc[i] for i in rows])).astype(int)
+            weights = np.zeros((len(terms), len(rows)))
+            for row, i in enumerate(rows):
+                weights[np.searchsorted(terms, held["terms"].iloc[i]), row] = vectors[i]
+            postings.append((terms, weights))
+            largest[b, terms] = weights.max(axis=1)
         return cls(idf, held["id"].to_numpy()[order], held["label"].to_numpy(float)[order], postings, largest, float(share))
 
-    def nearest(self, terms, counts, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples, nearest first, ties to the earlier place."""
-        query = unit_vector(terms, counts, self.idf)
-        reach = self.largest[:, terms] @ query
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-reach, kind="stable"):
-            if reach[b] <= 0 or len(cosines) == k and reach[b] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(min(BLOCK, len(self.ids) - b * BLOCK))
-            for term, weight in zip(terms, query):
-                if term in self.postings[b]:
-                    rows, weights = self.postings[b][term]
-                    scores[rows] += weight * weights
-            rows = np.flatnonzero(scores)
-            places, cosines = np.append(places, b * BLOCK + rows), np.append(cosines, np.round(scores[rows], 12))
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
+    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` nearest examples of each query, a row
+        of unit weights: nearest first, ties to the earlier place, cosine 0 where
+        no more examples share a term."""
+        places, cosines = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
+        reach = queries @ self.largest.T
+        for b, (terms, weights) in enumerate(self.postings):
+            rows = np.flatnonzero(reach[:, b] > cosines[:, -1] + 1e-12)
+            if len(rows):
+                scores = np.round(queries[np.ix_(rows, terms)] @ weights, 12)
+                scores = np.concatenate([cosines[rows], scores], axis=1)
+                found = np.broadcast_to(b * BLOCK + np.arange(weights.shape[1]), (len(rows), weights.shape[1]))
+                found = np.concatenate([places[rows], found], axis=1)
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                places[rows], cosines[rows] = np.take_along_axis(found, best, 1), np.take_along_axis(scores, best, 1)
         return places, cosines
 
 
@@ -162,24 +160,22 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, id_c
 
     def run(batches):
         known = index.value
-        seen: dict[tuple, tuple] = {}
-
-        def judge(key: tuple) -> tuple:
-            if not key[0]:
-                return known.without_terms, [], []
-            places, cosines = known.nearest(list(key[0]), key[1], neighbours)
-            votes = (cosines @ known.labels[places] + known.labels.mean()) / (cosines.sum() + 1) if len(places) else known.without_terms
-            return float(votes), known.ids[places].tolist(), [terms[t] for t in key[0]]
-
         for batch in batches:
-            if len(seen) > 100_000:
-                seen.clear()
-            keys = [(tuple(t), tuple(n)) for t, n in zip(batch["terms"], batch["counts"])]
-            for key in keys:
-                if key not in seen:
-                    seen[key] = judge(key)
-            score, near, matched = zip(*(seen[key] for key in keys)) if keys else ((), (), ())
-            yield pd.DataFrame({"id": batch["id"], "score": score, "examples": near, "matched": matched})
+            score = np.full(len(batch), known.without_terms)
+            near = [[] for _ in range(len(batch))]
+            told = np.flatnonzero(batch["terms"].map(len).to_numpy() > 0)
+            for part in np.array_split(told, -(-len(told) // 2048) or 1):
+                queries = np.zeros((len(part), len(terms)))
+                for row, i in enumerate(part):
+                    queries[row, batch["terms"].iloc[i]] = unit_vector(batch["terms"].iloc[i], batch["counts"].iloc[i], known.idf)
+                if len(part) and len(known.ids):
+                    places, cosines = known.nearest(queries, neighbours)
+                    votes = (cosines * known.labels[places]).sum(axis=1) + known.labels.mean()
+                    score[part] = votes / (cosines.sum(axis=1) + 1)
+                    for i, at, cosine in zip(part, places, cosines):
+                        near[i] = known.ids[at[cosine > 0]].tolist()
+            yield pd.DataFrame({"id": batch["id"], "score": score, "examples": near,
+                                "matched": [[terms[t] for t in found] for found in batch["terms"]]})
 
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("score", T.DoubleType()),
