@@ -144,5 +144,6 @@ def good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     _, ensemble = fitted(docs, labels, F.lit(True), id_col, text_col, label_col)
     columns = text_statistics(F.col(text_col))
     names = {name: f"_{name}" for name in columns}
-    measured = docs.withColumns({names[n]: c.cast("double") for n, c in columns.items()})
-    return measured.where(ensemble.score(names) >= least).select(*docs.columns)
+    # Behind a generator the statistics are computed once, not again for each rule that names them.
+    once = F.inline(F.array(F.struct(*[c.cast("double").alias(names[n]) for n, c in columns.items()])))
+    return docs.select("*", once).where(ensemble.score(names) >= least).select(*docs.columns)
