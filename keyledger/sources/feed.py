@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.functions.timeslot import from_epoch_millis
 from keyledger.schemas import FEED
 from keyledger.sources.tables import table_path
 
@@ -55,13 +56,20 @@ def kafka_options(bootstrap_servers: str, topic: str = "routes") -> dict[str, st
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka source rows to the feed schema.  ``seq`` orders records within one
-    partition only; across partitions no order exists, as in the topic."""
+    """Kafka source rows to the feed schema.
+
+    ``seq`` orders records by append time to the millisecond, then by partition
+    and offset.  It is unique for topics of up to 1024 partitions that each
+    take fewer than 4096 records a millisecond.  ``ingest_ts`` is the append
+    time in UTC, whatever the session's time zone.
+    """
+    millis = F.unix_millis("timestamp")
     return records.select(
-        (F.col("offset") * F.lit(1 << 16) + F.col("partition")).alias("seq"),
+        (millis * (1 << 22) + F.pmod("partition", F.lit(1 << 10)) * (1 << 12)
+         + F.pmod("offset", F.lit(1 << 12))).cast("long").alias("seq"),
         F.col("partition").cast("int").alias("topic_partition"),
         F.col("offset").alias("source_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("ingest_ts"),
+        from_epoch_millis(millis).alias("ingest_ts"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )

@@ -326,9 +326,10 @@ class SnapshotRouteService:
     Output layout below ``out``: ``batches/batch_id=N/{quarantine, history,
     revisions, routes, topic, ...}`` written by the batch load, and
     ``progress/batch_id=N`` written last as the commit marker with the highest
-    seq applied.  Batch N reads the table and the revision counter left by the
-    latest committed batch before N, and skips records at or below that
-    batch's highest seq (replays after a restart).  Each micro-batch rewrites
+    offset applied of each topic partition.  Batch N reads the table and the
+    revision counter left by the latest committed batch before N, and skips
+    records at or below their own partition's offset (replays after a restart).
+    A partition that lags behind the others loses nothing.  Each micro-batch rewrites
     the whole table, which suits large triggers; :class:`RouteService` keeps
     per-id state instead, so a micro-batch costs only the ids it carries.
     """
@@ -354,26 +355,33 @@ class SnapshotRouteService:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done = self._committed(batch_id)
-        stored, first_rev, high = self.stored, None, None
+        stored, first_rev, offsets = self.stored, None, None
         if done:
             last = f"{self.out}/batches/batch_id={done[-1]}"
             stored = self.spark.read.parquet(f"{last}/routes")
-            progress = self.spark.read.parquet(f"{self.out}/progress/batch_id={done[-1]}").first()
-            high, first_rev = progress["high_seq"], progress["next_rev"]
+            offsets = self.spark.read.parquet(f"{self.out}/progress/batch_id={done[-1]}")
+            first_rev = offsets.first()["next_rev"]
         records = batch.select(*FEED_COLUMNS)
-        if high is not None:
-            records = records.where(F.col("seq") > F.lit(high))
+        seen = records.groupBy("topic_partition").agg(F.max("source_offset").alias("high_offset"))
+        if offsets is not None:
+            high = offsets.select(F.col("topic_partition").alias("_partition"), "high_offset")
+            records = (records.join(high, F.col("topic_partition") == F.col("_partition"), "left")
+                       .where(F.col("high_offset").isNull() | (F.col("source_offset") > F.col("high_offset")))
+                       .select(*FEED_COLUMNS))
+            seen = seen.unionByName(offsets.select("topic_partition", "high_offset"))
         if first_rev is None:
             first_rev = self.revision_log.agg(F.coalesce(F.max("rev"), F.lit(0)) + 1).first()[0]
         target = f"{self.out}/batches/batch_id={batch_id}"
         paths = run_route_load(self.spark, records, stored, self.revision_log, target, self.user,
                                first_rev=F.lit(first_rev))
         revs = self.spark.read.parquet(paths.revisions).agg(F.max("rev")).first()[0]
-        seen = self.spark.read.parquet(paths.staged).agg(F.max("seq")).first()[0]
-        high_after = max([x for x in (seen, high) if x is not None], default=None)
         next_rev = revs + 1 if revs is not None else first_rev
-        marker = self.spark.createDataFrame([(batch_id, high_after, next_rev)],
-                                            "batch_id long, high_seq long, next_rev long")
+        # One row per topic partition, and one without that keeps the revision counter of an empty batch.
+        counter = self.spark.createDataFrame([(None, None, next_rev)],
+                                             "topic_partition int, high_offset long, next_rev long")
+        marker = (seen.where("topic_partition is not null").groupBy("topic_partition")
+                  .agg(F.max("high_offset").alias("high_offset")).withColumn("next_rev", F.lit(next_rev).cast("long"))
+                  .unionByName(counter))
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/progress/batch_id={batch_id}")
 
     def table(self) -> DataFrame:

@@ -126,3 +126,21 @@ def test_state_service_resumes_and_skips_replays(spark, tmp_path):
     same(service.table(), J.route_batch_load(spark, root))
     same(service.output("history"), J.route_history_append(spark, root))
     same(service.output("quarantine"), J.rejected_route_records(spark, root))
+
+
+def test_a_lagging_partition_loses_nothing(spark, tmp_path):
+    """One partition's records arrive only after later ones of the others were
+    applied, and are delivered again after a restart."""
+    root = data_dir("sf0.001")
+    raw = read_feed_raw(spark, root)
+    late = F.col("topic_partition") == raw.agg(F.min("topic_partition")).first()[0]
+    landing, work = str(tmp_path / "landing"), new_work_dir(spark, "t_lagging")
+    stored, revs = tables.route_current(spark, root), tables.revision_info(spark, root)
+    raw.where(~late).write.parquet(f"{landing}/slice1")
+    S.run_snapshot_service(spark, S.feed_stream(spark, f"{landing}/*"), stored, revs, work)
+    raw.where(late).write.parquet(f"{landing}/slice2")
+    S.run_snapshot_service(spark, S.feed_stream(spark, f"{landing}/*"), stored, revs, work)
+    raw.where(late).write.parquet(f"{landing}/slice3")
+    service = S.run_snapshot_service(spark, S.feed_stream(spark, f"{landing}/*"), stored, revs, work)
+    ended = service.output("topic").select("seq").unionByName(service.output("quarantine").select("seq"))
+    assert sorted(r.seq for r in ended.collect()) == sorted(r.seq for r in raw.select("seq").distinct().collect())
