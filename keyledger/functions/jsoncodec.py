@@ -82,9 +82,9 @@ def _time_field(v: Column, kind: Column):
     """(value, bad) of departureTime: absent, null or blank give null; a string
     of exactly ``yyyy-MM-dd HH:mm`` with a real date and time gives that time;
     anything else is bad."""
-    text = java_trim(F.try_variant_get(v, "$", "string"))
+    text = F.try_variant_get(v, "$", "string")
     parsed = parse_wire_time(text)
-    empty = (kind == "STRING") & (text == "")
+    empty = (kind == "STRING") & (java_trim(text) == "")
     value = F.when(~_is_nullish(v) & (kind == "STRING"), parsed)
     bad = ~_is_nullish(v) & ~empty & value.isNull()
     return value, bad

@@ -21,8 +21,9 @@ def is_blank(s: Column) -> Column:
 
 def upper_root(s: Column) -> Column:
     """Full Unicode upper-casing of no particular locale ('ß' -> 'SS',
-    dotless 'ı' -> 'I'); null stays null; nothing is trimmed."""
-    return F.upper(s)
+    dotless 'ı' -> 'I'), whatever the machine's own locale; null stays null;
+    nothing is trimmed."""
+    return F.collate(F.upper(F.collate(s, "UNICODE")), "UTF8_BINARY")
 
 
 def java_trim(s: Column) -> Column:

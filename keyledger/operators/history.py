@@ -28,12 +28,13 @@ def history_of(history: DataFrame, revisions: DataFrame, route_id: Column) -> Da
 
 def as_of(history: DataFrame, revisions: DataFrame, millis: Column) -> DataFrame:
     """The table as it stood at ``millis`` (epoch ms, UTC), from history alone:
-    per id the highest revision committed by then, unless it is a delete."""
+    per id the highest revision committed by then, unless it is a delete.  A row
+    of unknown (null) type is no delete."""
     committed = revisions.where(F.col("revtstmp") <= millis).select("rev").dropDuplicates(["rev"])
     rows = history.join(committed, "rev", "left_semi")
     image = F.struct(*[c for c in HISTORY_COLUMNS if c != "id"])
     latest = rows.groupBy("id").agg(F.max_by(image, F.col("rev")).alias("_h")).select("id", "_h.*")
-    return (latest.where(F.col("revtype") != REVTYPE_DELETE)
+    return (latest.where(~F.col("revtype").eqNullSafe(F.lit(REVTYPE_DELETE)))
             .select(*TABLE_COLUMNS, F.col("rev").alias("as_of_rev")))
 
 
