@@ -14,7 +14,8 @@ CASES = [
     (None, "blank", None),
     ("", "blank", None),
     ("   ", "blank", None),
-    ("not-valid-json{{", "malformed", None),
+    ("route: none", "malformed", None),
+    ('{"departureTime":" 2024-06-01 14:23 "}', "bad_field", None),
     ("null", "malformed", None),
     ("[1,2]", "malformed", None),
     ('[{"airline":"BA"}]', "malformed", None),

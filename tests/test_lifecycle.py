@@ -3,6 +3,7 @@ boundary, malformed, blank, tombstone) and the upsert and audit lifecycle, on
 hand-built feeds (all payloads made up for the test)."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -22,24 +23,22 @@ def route(airline, src, dst, time=None, code_share="Y", stops=0, equipment="738"
     return "{" + ",".join(parts) + "}"
 
 
-def test_topology_cases(spark):
-    payloads = [route("BA", "LHR", "JFK"), route("LH", "FRA", "LAX"), route("LH", "FRA", "LAX"),
-                route("AF", "CDG", "ORD"), route("EK", "DXB", "SYD", "2024-06-01 14:23"),
-                route("QF", "SYD", "MEL", "2024-06-01 09:00"), "not-valid-json{{", "", None]
-    root = write_tables(spark, feed(payloads, keys={2: "K2"}))
+def test_mixed_feed_reaches_topic_and_quarantine(spark):
+    """Dated, undated and repeated routes go on; broken and empty payloads don't."""
+    payloads = [None, route("ZX", "OSL", "GVA", "2024-06-01 17:59"), '{"airline":"ZX",', route("ZX", "OSL", "GVA"),
+                "   ", route("QQ", "VIE", "ARN", "2024-06-01 20:45"), route("ZX", "OSL", "GVA", "2024-06-01 17:46")]
+    root = write_tables(spark, feed(payloads, keys={6: "K7"}))
+    parts = {2: "ZX|OSL|GVA|2024-06-01T17:45", 4: "ZX|OSL|GVA|2024-06-01T06:00",
+             6: "QQ|VIE|ARN|2024-06-01T20:45", 7: "ZX|OSL|GVA|2024-06-01T17:45"}
     out = {r["seq"]: r for r in J.route_output_topic(spark, root).collect()}
-    assert sorted(out) == [1, 2, 3, 4, 5, 6]
-    assert out[2]["key"] == out[3]["key"] == "1bdbd71469b50026740a969d031b1361"
-    assert out[1]["key"] == "0ef0efb1643b1a4e50cd786939e59c26"
-    assert all(len(r["key"]) == 32 for r in out.values())
+    assert {seq: r["key"] for seq, r in out.items()} == \
+        {seq: hashlib.sha256(text.encode()).hexdigest()[:32] for seq, text in parts.items()}
+    assert '"departureTime":"2024-06-01 17:45"' in out[2]["value"]
     slots = {r["seq"]: r["departure_time"] for r in J.floor_departure_slot(spark, root).collect()}
-    assert slots[1] == slots[4] == dt.datetime(2024, 6, 1, 6, 0)
-    assert slots[5] == dt.datetime(2024, 6, 1, 14, 15)
-    assert slots[6] == dt.datetime(2024, 6, 1, 9, 0)
-    assert '"departureTime":"2024-06-01 14:15"' in out[5]["value"]
+    assert slots == {seq: dt.datetime.fromisoformat(text.rsplit("|", 1)[1]) for seq, text in parts.items()}
     rejected = {r["seq"]: r["reject_reason"] for r in J.rejected_route_records(spark, root).collect()}
-    assert rejected == {7: "malformed", 8: "blank", 9: "blank"}
-    assert {r["seq"] for r in J.drop_tombstones(spark, root).collect()} == set(range(1, 9))
+    assert rejected == {1: "blank", 3: "malformed", 5: "blank"}
+    assert {r["seq"] for r in J.drop_tombstones(spark, root).collect()} == set(range(2, 8))
 
 
 LIFECYCLE = [
