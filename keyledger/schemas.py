@@ -80,6 +80,11 @@ REMOVALS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# What a streaming service leaves per micro-batch.
+_BATCH = [T.StructField("batch_id", T.LongType())]
+SNAPSHOTS = T.StructType(_BATCH + TABLE.fields)
+SNAPSHOT_HISTORY = T.StructType(_BATCH + HISTORY.fields)
+
 # Table names as stored under a tables folder, with their declared schemas.
 TABLES = {
     "route_feed": FEED,
@@ -88,6 +93,8 @@ TABLES = {
     "revision_info": REVISIONS,
     "route_batches": BATCHES,
     "route_removals": REMOVALS,
+    "route_snapshots": SNAPSHOTS,
+    "snapshot_history": SNAPSHOT_HISTORY,
 }
 
 # Change types of the history table.

@@ -10,7 +10,8 @@ def write_tables(spark, feed_rows, current_rows=(), revision_rows=(), batch_rows
     """A tables folder holding the given rows (other tables empty)."""
     root = tempfile.mkdtemp(prefix="keyledger-tables-")
     content = {"route_feed": feed_rows, "route_current": current_rows, "revision_info": revision_rows,
-               "route_audit": (), "route_batches": batch_rows, "route_removals": removal_rows}
+               "route_audit": (), "route_batches": batch_rows, "route_removals": removal_rows,
+               "route_snapshots": (), "snapshot_history": ()}
     for name, rows in content.items():
         spark.createDataFrame(list(rows), TABLES[name]).coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return root

@@ -4,11 +4,11 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from keyledger.plans import route_jobs as J
+from keyledger.plans import history_jobs, route_jobs
 from keyledger.plans.oracle import ORACLE_SQL
 from keyledger.schemas import TABLES
 
-JOBS = {name: getattr(J, name) for name in ORACLE_SQL}
+JOBS = {name: getattr(history_jobs, name, None) or getattr(route_jobs, name) for name in ORACLE_SQL}
 
 
 def duck(root):
@@ -21,6 +21,8 @@ def duck(root):
 def norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
@@ -32,7 +34,7 @@ def key(row):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_equals_sql(spark, scale, name):
     root = data_dir(scale)
-    got = J.__dict__[name](spark, root)
+    got = JOBS[name](spark, root)
     expected = duck(root).execute(ORACLE_SQL[name]).fetchall()
     cols = got.columns
     got_rows = sorted((tuple(norm(v) for v in r) for r in got.collect()), key=key)
