@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
+from keyledger.streaming.upsert_state import new_records
+
 # Fields whose change makes a change worth forwarding.
 MUTABLE_FIELDS = ["code_share", "stops", "equipment"]
 
@@ -25,7 +27,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("departure_time", T.TimestampNTZType()),
 ])
 FORWARDED_STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()), T.StructField("code_share", T.StringType()),
+    T.StructField("offsets", T.StringType()), T.StructField("code_share", T.StringType()),
     T.StructField("stops", T.IntegerType()), T.StructField("equipment", T.StringType()),
 ])
 
@@ -37,30 +39,27 @@ def _same(a: pd.Series, b: pd.Series) -> pd.Series:
 def forward_changed(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per id: forward a change only when its mutable fields differ from the
     previous change's (kept in state across micro-batches).  Records at or
-    below the last seen seq are replays and are skipped."""
-    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    last_seq, prev = None, None
+    below the offset seen of their topic partition are replays and are skipped."""
+    offsets, prev = "{}", None
     if state.exists:
-        last_seq, cs, st, eq = state.get
-        prev = (cs, st, eq)
-        pdf = pdf[pdf["seq"] > last_seq]
+        offsets, *prev = state.get
+    pdf, offsets = new_records(pd.concat(list(batches), ignore_index=True), offsets)
     if pdf.empty:
         return
     cmp = pdf[MUTABLE_FIELDS].astype(object).where(pdf[MUTABLE_FIELDS].notna(), None)
     before = cmp.shift(1)
     if prev is not None:
-        before.iloc[0] = list(prev)
+        before.iloc[0] = prev
     same = pd.Series(True, index=pdf.index)
     for c in MUTABLE_FIELDS:
         same &= _same(cmp[c], before[c])
     if prev is None:
         same.iloc[0] = False
     last = pdf.iloc[-1]
-    state.update((int(last["seq"]), *[None if pd.isna(last[c]) else last[c] for c in MUTABLE_FIELDS]))
+    state.update((offsets, *[None if pd.isna(last[c]) else last[c] for c in MUTABLE_FIELDS]))
     out = pdf[~same]
     if not out.empty:
         yield out[[f.name for f in CHANGE_SCHEMA.fields]]
 
 
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

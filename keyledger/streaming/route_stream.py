@@ -13,7 +13,7 @@ to one of these queries:
   stored table; each micro-batch classifies its records against them and
   writes history, revisions and topic records under its batch id, so a
   re-run micro-batch overwrites its own output, and records already applied
-  (replays) are skipped by seq.
+  (replays) are skipped by the offset of their topic partition.
 
 Every query keeps its progress in a checkpoint folder below the session's
 checkpoint root, so a stopped query resumes where it left off.
@@ -111,28 +111,20 @@ def stream_latest_per_id_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- quarantine
 
-def dedupe_seq(records: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    """Each seq once across the stream.  Without a horizon every seen seq stays
-    in state (exact for replays at any distance).  With a horizon such as
-    "2 days", state keeps only seqs whose arrival time is within the horizon
-    of the newest arrival: bounded state, exact while replays arrive within it."""
-    if replay_horizon is None:
-        return records.dropDuplicates(["seq"])
-    # Watermarks need a zoned timestamp; a day-scale horizon does not mind the
-    # session zone of this cast.
-    timed = records.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-    return (timed.withWatermark("_arrival", replay_horizon).dropDuplicatesWithinWatermark(["seq"])
-            .drop("_arrival"))
-
-
-def quarantine_stream(raw: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def dedupe_seq(records: DataFrame) -> DataFrame:
+    """Each seq once across the stream.  Every seen seq stays in state: a
+    watermark would bound it, but would also drop late first deliveries."""
+    return records.dropDuplicates(["seq"])
+
+
+def quarantine_stream(raw: DataFrame) -> DataFrame:
     """Rejected records, each seq once even when replayed (deduplicated in state)."""
-    return dedupe_seq(ingest.rejected_records(ingest.parse_payloads(raw)), replay_horizon)
+    return dedupe_seq(ingest.rejected_records(ingest.parse_payloads(raw)))
 
 
-def run_quarantine(source: DataFrame, out: str, checkpoint: str, replay_horizon: str | None = None) -> DataFrame:
+def run_quarantine(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Append the quarantine with the exactly-once file sink."""
-    q = (quarantine_stream(source, replay_horizon).writeStream.format("parquet").outputMode("append")
+    q = (quarantine_stream(source).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
     _run(q)
     return source.sparkSession.read.parquet(out)
@@ -148,12 +140,12 @@ def stream_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 COUNTER_COLUMNS = ["distinct_records", "valid", *REJECT_REASONS, "null_keys"]
 
 
-def run_feed_counters(source: DataFrame, out: str, checkpoint: str, replay_horizon: str | None = None) -> DataFrame:
+def run_feed_counters(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Cumulative intake counters per source partition.  Rows read (replays
     included) and per-outcome counts of distinct records are two update-mode
     aggregations; the reader takes each partition's latest totals."""
     rows = source.groupBy("topic_partition").agg(F.count(F.lit(1)).alias("records"))
-    parsed = ingest.parse_payloads(dedupe_seq(source, replay_horizon))
+    parsed = ingest.parse_payloads(dedupe_seq(source))
     per = parsed.groupBy("topic_partition").agg(
         F.count(F.lit(1)).alias("distinct_records"),
         F.count_if(F.col("reject_reason").isNull()).alias("valid"),
@@ -181,7 +173,7 @@ def stream_feed_counters_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------- duplicate suppression
 
 def suppressed_stream(raw: DataFrame) -> DataFrame:
-    changes = enrich.changelog(keyed_stream(raw))
+    changes = keyed_stream(raw).select(*enrich.CHANGELOG_COLUMNS, "topic_partition", "source_offset")
     return changes.groupBy("id").applyInPandasWithState(
         forward_changed, CHANGE_SCHEMA, FORWARDED_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -254,7 +246,7 @@ class RouteService:
         """The stateful part: per id, classify new records against its row."""
         k = keyed_stream(raw)
         rows = k.select(
-            "seq", "id", "ingest_ts", "airline",
+            "seq", "topic_partition", "source_offset", "id", "ingest_ts", "airline",
             upper_root(F.col("source_airport")).alias("source_airport"),
             upper_root(F.col("destination_airport")).alias("destination_airport"),
             "code_share", "stops", "equipment", "departure_time",

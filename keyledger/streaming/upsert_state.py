@@ -1,16 +1,17 @@
 """Per-id upsert state for the streaming service.
 
-Each route id keeps its current table row and the highest seq applied in
-Spark's state store, seeded once from the stored table.  Every micro-batch
+Each route id keeps its current table row and the highest offset applied from
+each topic partition in Spark's state store, seeded once from the stored table.  Every micro-batch
 classifies the id's new records against that state (insert, update or none),
 exactly as the batch load does, and emits one row per record.  Records at or
-below the stored seq are replays and are skipped, so a restart never applies a
-record twice.  The module is pickled by value, so executors need no installed
+below the offset stored for their partition are replays and are skipped, so a
+restart never applies a record twice and a lagging partition loses none.  The module is pickled by value, so executors need no installed
 copy of the package.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -32,7 +33,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("departure_time", T.TimestampNTZType()), T.StructField("created_at", T.TimestampNTZType()),
     T.StructField("updated_at", T.TimestampNTZType()), T.StructField("created_by", T.StringType()),
     T.StructField("updated_by", T.StringType()), T.StructField("version", T.LongType()),
-    T.StructField("last_seq", T.LongType()),
+    T.StructField("offsets", T.StringType()),
 ])
 
 # One row per applied record: its change kind, the row version after it and,
@@ -43,7 +44,7 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
     T.StructField("ingest_ts", T.TimestampNTZType()), T.StructField("change", T.StringType()),
 ] + [T.StructField(f"sent_{f.name}", f.dataType) for f in STATE_SCHEMA.fields if f.name in SENT_FIELDS]
-  + [f for f in STATE_SCHEMA.fields if f.name != "last_seq"])
+  + [f for f in STATE_SCHEMA.fields if f.name != "offsets"])
 
 
 def _py(v):
@@ -59,6 +60,17 @@ def _py(v):
     return v
 
 
+def new_records(rows: pd.DataFrame, offsets: str) -> tuple[pd.DataFrame, str]:
+    """An id's records beyond ``offsets``, once each in seq order, and the
+    offsets after them.  Offsets are JSON, as the state store takes no maps:
+    the highest one applied from each topic partition."""
+    known = json.loads(offsets)
+    seen = rows["topic_partition"].astype(str).map(known).fillna(-1)
+    rows = rows[rows["source_offset"] > seen].drop_duplicates("seq").sort_values("seq")
+    high = rows.groupby("topic_partition")["source_offset"].max()
+    return rows, json.dumps(known | {str(p): int(o) for p, o in high.items()})
+
+
 class RouteUpsert(StatefulProcessor):
     """Classifies an id's records in seq order against its current row."""
 
@@ -70,13 +82,11 @@ class RouteUpsert(StatefulProcessor):
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         first = initialState.iloc[0]
-        self.row.update(tuple(_py(first[f]) for f in ROW_FIELDS) + (None,))
+        self.row.update(tuple(_py(first[f]) for f in ROW_FIELDS) + ("{}",))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).drop_duplicates("seq").sort_values("seq")
         state = dict(zip(STATE_SCHEMA.names, self.row.get())) if self.row.exists() else None
-        if state is not None and state["last_seq"] is not None:
-            pdf = pdf[pdf["seq"] > state["last_seq"]]
+        pdf, offsets = new_records(pd.concat(list(rows), ignore_index=True), state["offsets"] if state else "{}")
         if pdf.empty:
             return
         pdf = pdf.reset_index(drop=True)
@@ -119,7 +129,7 @@ class RouteUpsert(StatefulProcessor):
         if effective.any():
             last = out[effective].iloc[-1]
             state = {f: _py(last[f]) for f in ROW_FIELDS}
-        state["last_seq"] = _py(pdf["seq"].iloc[-1])
+        state["offsets"] = offsets
         self.row.update(tuple(state[f] for f in STATE_SCHEMA.names))
         yield out[EVENT_SCHEMA.names]
 

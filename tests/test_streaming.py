@@ -1,5 +1,6 @@
 """Streaming jobs over the feed cut into micro-batches equal the batch jobs."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from keyledger.plans import route_jobs as J
+from keyledger.schemas import FEED, TABLES
 from keyledger.session import new_work_dir
 from keyledger.sources import tables
 from keyledger.sources.feed import read_feed_raw
@@ -99,16 +101,6 @@ def test_topic_as_a_folder_of_parts(spark, tmp_path):
     same(S.stream_latest_per_id_job(spark, root), J.latest_route_per_id(spark, src))
 
 
-def test_bounded_replay_state_is_exact_within_the_horizon(spark, sliced):
-    root, folder = sliced
-    work = new_work_dir(spark, "t_horizon")
-    got = S.run_quarantine(source(spark, folder), f"{work}/o", f"{work}/c", replay_horizon="3650 days")
-    same(got, J.rejected_route_records(spark, root))
-    work = new_work_dir(spark, "t_horizon_counters")
-    same(S.run_feed_counters(source(spark, folder), f"{work}/o", f"{work}/c", replay_horizon="3650 days"),
-         J.feed_counters(spark, root))
-
-
 def test_state_service_resumes_and_skips_replays(spark, tmp_path):
     """Stop after half the feed, deliver that half again plus the rest, resume
     from the checkpoint: the state-store service ends equal to one load."""
@@ -144,3 +136,18 @@ def test_a_lagging_partition_loses_nothing(spark, tmp_path):
     service = S.run_snapshot_service(spark, S.feed_stream(spark, f"{landing}/*"), stored, revs, work)
     ended = service.output("topic").select("seq").unionByName(service.output("quarantine").select("seq"))
     assert sorted(r.seq for r in ended.collect()) == sorted(r.seq for r in raw.select("seq").distinct().collect())
+
+
+def test_state_per_route_keeps_late_changes(spark, tmp_path):
+    """A route's change from a lagging partition is applied and forwarded on arrival, once."""
+    at = dt.datetime(2024, 6, 1, 8, 0)
+    route = '{"airline":"QX","sourceAirport":"AAB","destinationAirport":"CCD","departureTime":"2024-06-02 10:00","stops":%d}'
+    landing, work, state = str(tmp_path / "landing"), new_work_dir(spark, "t_late"), new_work_dir(spark, "t_late_state")
+    stored, revs = spark.createDataFrame([], TABLES["route_current"]), spark.createDataFrame([], TABLES["revision_info"])
+    first, late = (5, 0, 3, at, "k", route % 1), (2, 1, 0, at, "k", route % 2)
+    for i, rows in enumerate([[first], [late], [first, late]]):
+        spark.createDataFrame(rows, FEED).write.parquet(f"{landing}/slice{i}")
+        got = S.run_suppress_duplicates(S.feed_stream(spark, f"{landing}/*"), f"{work}/o", f"{work}/c")
+        service = S.run_route_service(spark, S.feed_stream(spark, f"{landing}/*"), stored, revs, state)
+    assert sorted((r.seq, r.stops) for r in got.collect()) == [(2, 2), (5, 1)]
+    assert sorted((r.rev, r.stops, r.version) for r in service.output("history").collect()) == [(1, 1, 0), (2, 2, 1)]
