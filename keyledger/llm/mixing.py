@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from keyledger.llm.staging import written
 
-BINS = 4096
+#: Ranks are searched in parts of parts; one of the last holds next to no documents.
+PARTS, LEVELS = 256, 3
 
 
 def capped_targets(sources: DataFrame, budget: float, cap: Column) -> DataFrame:
@@ -53,8 +54,9 @@ def mix_plan(sized: DataFrame, targets: DataFrame, max_copies: int = 2) -> DataF
     ``sized`` has ``source``, ``size``, ``draw`` and ``priority`` (1 for equal
     chances; a document of priority 2 gets twice the copies of one of 1, up to
     ``max_copies``).  ``targets`` has ``source``, ``source_size``, ``target``.
-    ``cut`` is the last rank the mix takes.  Ranks are binned first, so that
-    only the bin in which a source reaches its target is put in order.
+    ``cut`` is the last rank the mix takes.  To find it, the ranks are cut into
+    ``PARTS``, and so is, ``LEVELS`` times, the part in which a source reaches
+    its target.  No task puts a whole source in order.
     """
     means = sized.groupBy("source").agg((F.sum(F.col("size") * F.col("priority")) / F.sum("size")).alias("_mean"))
     rates = written(
@@ -67,17 +69,26 @@ def mix_plan(sized: DataFrame, targets: DataFrame, max_copies: int = 2) -> DataF
     ranked = (sized.join(known, F.col("source").eqNullSafe(F.col("_source")))
               .select("source", "size", "target", F.floor(expected).alias("whole"),
                       _order(expected, F.col("draw")).alias("order")))
-    bins = (ranked.groupBy("source", "target", F.floor(F.col("order") * BINS).alias("bin"))
-            .agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("whole")).alias("whole")))
     source = Window.partitionBy("source")
-    reached = (bins.withColumn("left", F.col("target") - F.sum("whole").over(source)).where("bin is not null")
-               .withColumn("before", F.sum("size").over(source.orderBy("bin")) - F.col("size"))
-               .where("before <= left").groupBy("source").agg(F.max_by(F.struct("bin", "before", "left"), "bin").alias("at")))
-    reached = written(reached.select(F.col("source").alias("_source"), "at.*"), "mix-bins")
-    last = (ranked.join(reached, F.col("source").eqNullSafe(F.col("_source")) & (F.floor(F.col("order") * BINS) == F.col("bin")))
-            .withColumn("sum", F.col("before") + F.sum("size").over(source.orderBy("order")) - F.col("size") / 2)
-            .groupBy("source", "bin").agg(F.max(F.when(F.col("sum") <= F.col("left"), F.col("order"))).alias("cut")))
-    cuts = last.select(F.col("source").alias("_source"), F.coalesce("cut", F.col("bin") / BINS).alias("cut"))
+    at = (ranked.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("whole"))).alias("left"))
+          .select(F.col("source").alias("_source"), F.lit(0).cast("long").alias("part"),
+                  F.lit(0).cast("long").alias("before"), "left"))
+
+    def reached(level: int) -> DataFrame:
+        """Documents whose rank lies in the part found so far for their source."""
+        within = F.floor(F.col("order") * float(PARTS ** level)) == F.col("part")
+        return ranked.join(at, F.col("source").eqNullSafe(F.col("_source")) & within)
+
+    for level in range(1, LEVELS + 1):
+        finer = F.floor(F.col("order") * float(PARTS ** level)).alias("part")
+        parts = reached(level - 1).groupBy("source", "before", "left", finer).agg(F.sum("size").alias("size"))
+        parts = parts.withColumn("before", F.col("before") + F.sum("size").over(source.orderBy("part")) - F.col("size"))
+        found = parts.where("before <= left").groupBy("source").agg(F.max_by(F.struct("part", "before", "left"), "part").alias("at"))
+        at = written(found.select(F.col("source").alias("_source"), "at.*"), "mix-parts")
+    equal = reached(LEVELS).groupBy("source", "part", "before", "left", "order").agg(F.sum("size").alias("size"))
+    last = (equal.withColumn("sum", F.col("before") + F.sum("size").over(source.orderBy("order")) - F.col("size") / 2)
+            .groupBy("source", "part").agg(F.max(F.when(F.col("sum") <= F.col("left"), F.col("order"))).alias("cut")))
+    cuts = last.select(F.col("source").alias("_source"), F.coalesce("cut", F.col("part") / float(PARTS ** LEVELS)).alias("cut"))
     return (rates.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
             .withColumn("cut", F.coalesce("cut", F.lit(-1.0))))
 
