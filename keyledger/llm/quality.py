@@ -141,7 +141,8 @@ def good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     The ensemble learns from all ``labels``.  Equal texts share one fate, and
     rows with a null id are judged by their text like any other.
     """
-    _, ensemble = fitted(docs, labels, F.lit(True), id_col, text_col, label_col)
+    labelled = docs.join(labels.select(F.col(id_col).alias("_labelled")), F.col(id_col) == F.col("_labelled"), "left_semi")
+    _, ensemble = fitted(labelled, labels, F.lit(True), id_col, text_col, label_col)
     columns = text_statistics(F.col(text_col))
     names = {name: f"_{name}" for name in columns}
     # Behind a generator the statistics are computed once, not again for each rule that names them.
