@@ -1,16 +1,18 @@
 """Toxicity by nearest labelled examples, with evidence.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over terms that
-go with either label.  The examples form an inverted index in blocks; every
-block keeps the largest weight of each term.  A search opens a block only if
-these weights leave room for an example nearer than those found so far.  The
-neighbours' labels, weighted by similarity, give a score.
+Texts are compared by the exact cosine of their weighted term vectors over all
+terms of the examples.  A term weighs the more, the rarer it is and the more it
+depends on the label, so that common words hardly count but every text can be
+searched.  The examples form an inverted index; terms that many of them share
+are held as dense rows.  The neighbours' labels, weighted by similarity, give a
+score.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -20,165 +22,194 @@ from pyspark.sql import types as T
 
 from keyledger.llm.staging import written
 
-BLOCK = 128
+BATCH = 64
+#: Terms in more than this share of the examples are held as dense rows.
+DENSE_SHARE = 1 / 8
 WORD = re.compile(r"\w+")
 
 
-def words_of(text: Column) -> Column:
-    """Distinct lower-case words of a text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
+def known_terms(text: str | None, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a whole text's terms that ``place`` holds, and their counts."""
+    found = Counter(map(place.get, WORD.findall((text or "").lower())))
+    found.pop(None, None)
+    return np.fromiter(found.keys(), np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
 
 
-def telling_terms(examples: DataFrame, text_col: str, label_col: str, most: int, least_chi2: float) -> list[str]:
-    """Up to ``most`` terms whose presence depends on the label, by the chi-squared test.
+def label_dependence(terms: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """How much each of ``size`` terms depends on the label: 0.1 plus its chi-squared.
 
     Of near copies only one counts, so that the rare words of a much copied
     text don't pass for telling ones; texts are taken for copies if the three
-    smallest hashes of their words agree.
+    smallest hashes of their terms agree.
     """
-    words = words_of(F.col(text_col))
-    single = (examples.select(label_col, words.alias("words"))
-              .withColumn("copy", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3))
-              .dropDuplicates(["copy", label_col]))
-    single = written(single.select(label_col, "words"), "toxicity-words")
-    rows, ones = single.agg(F.count("*"), F.coalesce(F.sum(label_col), F.lit(0))).first()
+    single = {(*np.sort(t.astype(np.int64) * 2654435761 % 2**32)[:3].tolist(), label): i for i, (t, label) in enumerate(zip(terms, labels))}
+    rows, ones = len(single), sum(labels[i] for i in single.values())
     if not 0 < ones < rows:
-        return []
-    counts = (single.select(label_col, F.explode("words").alias("term"))
-              .groupBy("term").agg(F.count("*").cast("double").alias("n"), F.sum(label_col).cast("double").alias("k")))
+        return np.ones(size)
+    n, k = np.zeros(size), np.zeros(size)
+    for i in single.values():
+        n[terms[i]] += 1
+        k[terms[i]] += labels[i]
     share = ones / rows
-    chi2 = (F.col("k") - F.col("n") * share) ** 2 / (F.col("n") * share * (1 - share) * (1 - F.col("n") / (rows + 1)))
-    best = counts.where("n >= 5").withColumn("chi2", chi2).where(F.col("chi2") >= least_chi2)
-    return [r.term for r in best.orderBy(F.desc("chi2"), "term").limit(most).collect()]
+    expected = np.maximum(n, 1) * share * (1 - share) * (1 - n / (rows + 1))
+    return 0.1 + (k - n * share) ** 2 / expected
 
 
-def term_counts(docs: DataFrame, id_col: str, text_col: str, terms: list[str]) -> DataFrame:
-    """``id`` with the places in ``terms`` and the counts of the terms in each whole text."""
-    place = {t: i for i, t in enumerate(terms)}
-    known = place.keys()
-
+def document_frequencies(docs: DataFrame, text_col: str, place) -> np.ndarray:
+    """In how many rows of ``docs`` each term of the broadcast ``place`` occurs."""
     def run(batches):
+        rows = np.zeros(len(place.value), np.int64)
         for batch in batches:
-            out = []
             for text in batch["text"]:
-                found: dict[int, int] = {}
-                if text and known:
-                    for word in filter(known.__contains__, WORD.findall(text.lower())):
-                        found[place[word]] = found.get(place[word], 0) + 1
-                out.append(sorted(found.items()))
-            yield pd.DataFrame({"id": batch["id"], "terms": [[t for t, _ in f] for f in out],
-                                "counts": [[n for _, n in f] for f in out]})
+                rows[known_terms(text, place.value)[0]] += 1
+        found = np.flatnonzero(rows)
+        for part in np.array_split(found, len(found) // 10_000 + 1):
+            yield pd.DataFrame({"term": part, "n": rows[part]})
 
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType),
-                           T.StructField("terms", T.ArrayType(T.IntegerType())),
-                           T.StructField("counts", T.ArrayType(T.IntegerType()))])
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInPandas(run, schema)
+    counted = (docs.select(F.col(text_col).cast("string").alias("text")).mapInPandas(run, "term long, n long")
+               .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    found = np.zeros(len(place.value))
+    found[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    return found
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as postings in blocks, with each block's largest weight per term."""
+    """Labelled examples as postings: per term the examples that hold it, with its weight in each."""
 
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]    # terms of a block, and their weights in its examples
-    largest: np.ndarray
+    starts: np.ndarray                   # first posting of each term, and the end of the last
+    examples: np.ndarray
+    weights: np.ndarray
+    dense_row: np.ndarray                # row of a term in ``dense``, or -1
+    dense: np.ndarray
     without_terms: float                 # share of label 1 among examples that hold no term
+    place: dict[str, int] = field(default_factory=dict)
+    names: list[str] = field(default_factory=list)
 
     @classmethod
     def build(cls, examples: pd.DataFrame, idf: np.ndarray) -> ExampleIndex:
-        """``examples``: ``id``, ``label``, ``terms`` and ``counts`` of each."""
+        """``examples``: ``id``, ``label``, ``terms`` and ``counts`` of each; ``idf``: weight of each term."""
         bare = examples["terms"].map(len) == 0
         share = (examples["label"][bare].sum() + examples["label"].mean()) / (bare.sum() + 1) if len(examples) else 0.5
         held = examples[~bare]
-        vectors = [unit_vector(t, n, idf) for t, n in zip(held["terms"], held["counts"])]
-        # Alike examples share blocks, which keeps the blocks' bounds low.
-        order = sorted(range(len(held)), key=lambda i: (held["terms"].iloc[i][int(np.argmax(vectors[i]))], held["id"].iloc[i]))
-        postings, largest = [], np.zeros((-(-len(held) // BLOCK), len(idf)))
-        for b in range(len(largest)):
-            rows = order[b * BLOCK:(b + 1) * BLOCK]
-            terms = np.unique(np.concatenate([held["terms"].iloc[i] for i in rows])).astype(int)
-            weights = np.zeros((len(terms), len(rows)))
-            for row, i in enumerate(rows):
-                weights[np.searchsorted(terms, held["terms"].iloc[i]), row] = vectors[i]
-            postings.append((terms, weights))
-            largest[b, terms] = weights.max(axis=1)
-        return cls(idf, held["id"].to_numpy()[order], held["label"].to_numpy(float)[order], postings, largest, float(share))
-
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        none = [np.zeros(0)]
+        terms = np.concatenate([*held["terms"], *none]).astype(np.int32)
+        weights = np.concatenate([*(unit_vector(t, n, idf) for t, n in zip(held["terms"], held["counts"])), *none])
+        holders = np.repeat(np.arange(len(held), dtype=np.int32), held["terms"].map(len).to_numpy(int))
+        common = np.flatnonzero(np.bincount(terms, minlength=len(idf)) > DENSE_SHARE * len(held))
+        dense_row = np.full(len(idf), -1)
+        dense_row[common] = np.arange(len(common))
+        dense = np.zeros((len(common), len(held)))
+        often = dense_row[terms] >= 0
+        dense[dense_row[terms[often]], holders[often]] = weights[often]
+        terms, holders, weights = terms[~often], holders[~often], weights[~often]
+        order = np.argsort(terms, kind="stable")
+        starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(idf)))]).astype(int)
+        return cls(idf, held["id"].to_numpy(), held["label"].to_numpy(float), starts, holders[order], weights[order],
+                   dense_row, dense, float(share))
+
+    def nearest(self, queries: np.ndarray, k: int, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples of each query, a row
-        of unit weights: nearest first, ties to the earlier place, cosine 0 where
-        no more examples share a term."""
+        of unit weights of ``terms`` (by default all): nearest first, ties to the
+        earlier place, cosine 0 where no more examples share a term."""
+        terms = np.arange(queries.shape[1]) if terms is None else terms
         places, cosines = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
-        reach = queries @ self.largest.T
-        for b, (terms, weights) in enumerate(self.postings):
-            rows = np.flatnonzero(reach[:, b] > cosines[:, -1] + 1e-12)
-            if len(rows):
-                scores = np.round(queries[np.ix_(rows, terms)] @ weights, 12)
-                scores = np.concatenate([cosines[rows], scores], axis=1)
-                found = np.broadcast_to(b * BLOCK + np.arange(weights.shape[1]), (len(rows), weights.shape[1]))
-                found = np.concatenate([places[rows], found], axis=1)
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                places[rows], cosines[rows] = np.take_along_axis(found, best, 1), np.take_along_axis(scores, best, 1)
+        often = self.dense_row[terms] >= 0
+        common = np.zeros((len(queries), len(self.dense)))
+        common[:, self.dense_row[terms[often]]] = queries[:, often]
+        scores = common @ self.dense
+        rare, queries = terms[~often], queries[:, ~often]
+        for row, (query, score) in enumerate(zip(queries, scores)):
+            held = np.flatnonzero(query)
+            first, count = self.starts[rare[held]], self.starts[rare[held] + 1] - self.starts[rare[held]]
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            score += np.bincount(self.examples[at], np.repeat(query[held], count) * self.weights[at], len(score))
+            least = np.partition(score, -k)[-k] - 1e-11 if len(score) > k else 0
+            near = np.flatnonzero((score >= least) & (score > 0))
+            cosine = np.round(score[near], 12)
+            best = np.argsort(-cosine, kind="stable")[:k]
+            places[row, :len(best)], cosines[row, :len(best)] = near[best], cosine[best]
         return places, cosines
 
 
 def unit_vector(terms, counts, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights of a text's terms, of length 1."""
+    """Weights of a text's terms, of length 1."""
     weights = (1 + np.log(np.asarray(counts, float))) * idf[np.asarray(terms, int)]
     return weights / np.linalg.norm(weights)
 
 
+def example_index(docs: DataFrame, drawn: DataFrame, id_col: str, text_col: str) -> ExampleIndex:
+    """Index of the texts of ``docs`` that ``drawn`` labels, over all their terms."""
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+             .join(drawn, F.col("id") == F.col("_labelled")).select("id", F.col("_label").alias("label"), "text")
+             .toPandas().sort_values(["id", "label", "text"], ignore_index=True))
+    place: dict[str, int] = {}
+    found = []
+    for text in texts.pop("text"):
+        for word in WORD.findall((text or "").lower()):
+            place.setdefault(word, len(place))
+        found.append(known_terms(text, place))
+    examples = texts.assign(terms=pd.Series([t for t, _ in found], dtype=object), counts=pd.Series([n for _, n in found], dtype=object))
+    rows = document_frequencies(docs, text_col, docs.sparkSession.sparkContext.broadcast(place))
+    idf = np.log((docs.count() + 1) / (rows + 0.5))
+    index = ExampleIndex.build(examples, idf * label_dependence([t for t, _ in found], texts["label"].to_numpy(), len(place)))
+    index.place, index.names = place, list(place)
+    return index
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id",
                     text_col: str = "text", label_col: str = "toxic", neighbours: int = 25,
-                    max_examples: int = 20_000, max_terms: int = 500, least_chi2: float = 30.0) -> DataFrame:
+                    max_examples: int = 20_000) -> DataFrame:
     """Score of every row of ``docs``: ``id_col``, ``score`` (0 to 1, higher is
     likelier toxic), ``examples`` (ids of the nearest labelled texts, nearest
-    first) and ``matched`` (the terms that made them near).
+    first) and ``matched`` (the terms that made them near: those with at least
+    a tenth of the weight of the text's weightiest term).
 
     Examples are the rows of ``labels`` that ``learn_from`` keeps, with label 0
     or 1.  Of more than ``max_examples``, a random part of about that number
-    serves, which with ``max_terms`` bounds the index that all tasks hold.
-    Document frequencies come from all of ``docs``.  A text without any telling
-    term, such as a null or empty one, gets the share of label 1 among such
-    examples.  Equal texts get equal scores; repeated rows stay.
+    serves, which bounds the index that all tasks hold.  Document frequencies
+    come from all of ``docs``.  A text that shares no term with any example,
+    such as a null or empty one, gets the share of label 1 among examples
+    without terms.  Equal texts get equal scores; repeated rows stay.
     """
     taught = labels.where(learn_from).where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_labelled"), F.col(label_col).cast("int").alias("_label"))
     part = min(1.0, max_examples / max(1, taught.count()))
     drawn = written(taught.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 30)) <= int(part * (1 << 30))), "toxicity-labels")
-    same = F.col(id_col) == F.col("_labelled")
-    terms = telling_terms(docs.select(id_col, text_col).join(drawn, same), text_col, "_label", max_terms, least_chi2)
-
-    counted = written(term_counts(docs, id_col, text_col, terms), "toxicity-terms")
-    rows = counted.count()
-    found = {r.term: r.n for r in counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    idf = np.array([np.log((rows + 1) / (found.get(i, 0) + 0.5)) for i in range(len(terms))])
-    examples = counted.join(drawn, F.col("id") == F.col("_labelled")).select("id", F.col("_label").alias("label"), "terms", "counts")
-    index = docs.sparkSession.sparkContext.broadcast(ExampleIndex.build(examples.toPandas().sort_values("id"), idf))
+    index = docs.sparkSession.sparkContext.broadcast(example_index(docs, drawn, id_col, text_col))
+
+    def judged(texts: pd.Series, known: ExampleIndex) -> tuple[np.ndarray, list, list]:
+        score, near, matched = np.full(len(texts), known.without_terms), [[] for _ in texts], [[] for _ in texts]
+        found = [known_terms(text, known.place) for text in texts]
+        told = [i for i, (terms, _) in enumerate(found) if len(terms)]
+        if not told:
+            return score, near, matched
+        terms = np.unique(np.concatenate([found[i][0] for i in told]))
+        queries = np.zeros((len(told), len(terms)))
+        for row, i in enumerate(told):
+            weights = unit_vector(*found[i], known.idf)
+            queries[row, np.searchsorted(terms, found[i][0])] = weights
+            matched[i] = [known.names[t] for t in found[i][0][weights >= weights.max() / 10]]
+        places, cosines = known.nearest(queries, neighbours, terms)
+        votes = (cosines * known.labels[places]).sum(axis=1) + known.labels.mean()
+        score[told] = votes / (cosines.sum(axis=1) + 1)
+        for i, at, cosine in zip(told, places, cosines):
+            near[i] = known.ids[at[cosine > 0]].tolist()
+        return score, near, matched
 
     def run(batches):
-        known = index.value
         for batch in batches:
-            score = np.full(len(batch), known.without_terms)
-            near = [[] for _ in range(len(batch))]
-            told = np.flatnonzero(batch["terms"].map(len).to_numpy() > 0)
-            for part in np.array_split(told, -(-len(told) // 2048) or 1):
-                queries = np.zeros((len(part), len(terms)))
-                for row, i in enumerate(part):
-                    queries[row, batch["terms"].iloc[i]] = unit_vector(batch["terms"].iloc[i], batch["counts"].iloc[i], known.idf)
-                if len(part) and len(known.ids):
-                    places, cosines = known.nearest(queries, neighbours)
-                    votes = (cosines * known.labels[places]).sum(axis=1) + known.labels.mean()
-                    score[part] = votes / (cosines.sum(axis=1) + 1)
-                    for i, at, cosine in zip(part, places, cosines):
-                        near[i] = known.ids[at[cosine > 0]].tolist()
-            yield pd.DataFrame({"id": batch["id"], "score": score, "examples": near,
-                                "matched": [[terms[t] for t in found] for found in batch["terms"]]})
+            for at in range(0, len(batch), BATCH):
+                part = batch.iloc[at:at + BATCH]
+                score, near, matched = judged(part["text"], index.value)
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "score": score, "examples": near, "matched": matched})
 
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("score", T.DoubleType()),
                            T.StructField("examples", T.ArrayType(labels.schema[id_col].dataType)),
                            T.StructField("matched", T.ArrayType(T.StringType()))])
-    return counted.mapInPandas(run, schema).withColumnRenamed("id", id_col)
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+            .mapInPandas(run, schema).withColumnRenamed("id", id_col))

@@ -133,6 +133,16 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity.toxicity_scores(frame(spark, ODD), labels.limit(0), F.lit(True)).count() == len(ODD)
 
 
+def test_toxicity_with_few_examples_of_each_telling_word(spark):
+    rng, telling = random.Random(11), ["nasty", "vile", "awful"]
+    rows = [(i, " ".join(words(rng, 40) + ([telling[i // 8 % 3]] * 2 if i % 8 == 0 else []))) for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(90)], "doc_id long, toxic int")
+    got = toxicity.toxicity_scores(frame(spark, rows), labels, F.lit(True)).where("doc_id >= 90").collect()
+    toxic = [r for r in got if r.doc_id % 8 == 0]
+    assert min(r.score for r in toxic) > max(r.score for r in got if r.doc_id % 8)
+    assert all(set(r.matched) & set(telling) and r.examples for r in toxic)
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(["w"] * rng.randrange(1, 60)), rng.choice(["a", "b", "c", None])) for i in range(3000)]
