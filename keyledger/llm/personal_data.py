@@ -79,65 +79,64 @@ def identifier_spans(text: Column) -> dict[str, Column]:
     return found
 
 
-def _mentions(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
-    """``(id, entities, contexts)`` of every row that holds an identifier.
+def _mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, entities, words, near_copy)`` of every row that holds an identifier.
 
-    A context is an identifier with ``window`` characters of text to either side.
+    ``words`` are those of the whole text outside its identifiers.  Rows are
+    taken for copies of one text if the three smallest hashes of their words,
+    ``near_copy``, agree.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = (docs.select(F.col(id_col).alias("id"), text.alias("text")).where("text rlike '[0-9@]'")
-             .withColumns(identifier_spans(F.col("text"))).withColumn("spans", F.concat(*PATTERNS)))
-
-    def context(span: Column) -> Column:
-        start = F.greatest(span["start"] - window, F.lit(0))
-        near = F.concat_ws(" ", F.substring(F.col("text"), start + 1, span["start"] - start),
-                           F.substring(F.col("text"), span["end"] + 1, F.lit(window)))
-        return F.struct(span["match"].alias("entity"), F.lower(near).alias("near"))
-
-    return found.where("size(spans) > 0").select(
-        "id", F.array_distinct(F.transform("spans", lambda s: s["match"])).alias("entities"),
-        F.transform("spans", context).alias("contexts"))
+             .withColumns(identifier_spans(F.col("text"))).select("id", "text", F.concat(*PATTERNS).alias("spans")).where("size(spans) > 0"))
+    found = written(found, "personal-spans")
+    longest_first = F.array_sort(F.array_distinct(F.transform(
+        "spans", lambda s: F.struct((-F.length(s["match"])).alias("size"), s["match"].alias("match")))))
+    others = F.aggregate(longest_first, F.col("text"), lambda rest, s: F.replace(rest, s["match"], F.lit(" ")))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(others), F.lit(f"(?<!{WORD}){WORD}{{3,}}+"), F.lit(0)))
+    return found.select(
+        "id", F.array_distinct(F.transform("spans", lambda s: s["match"])).alias("entities"), words.alias("words")).withColumn(
+        "near_copy", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3))
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, text_col: str = "text", least_share: float = 0.8,
                     least_contexts: int = 3) -> DataFrame:
     """``(entity, term)``: terms that give an identifier away.
 
-    A term counts once for each different context in which it stands near the
-    identifier, so that copies of a text prove nothing.  It reveals the
-    identifier if it did so ``least_contexts`` times, and if
-    log P(identifier | term) / P(identifier) is at least ``least_share`` of
-    -log P(identifier), with frequencies over all rows of ``docs``.
+    A term reveals an identifier if log P(identifier | term) / P(identifier) is
+    at least ``least_share`` of -log P(identifier).  All frequencies count rows
+    of ``docs``.  Both must also stand together in ``least_contexts`` texts that
+    aren't copies of each other, so that copies of a text prove nothing.
     """
-    contexts = mentions.select(F.explode("contexts").alias("c")).select("c.*").distinct()
-    words = F.array_distinct(F.regexp_extract_all("near", F.lit(f"(?<!{WORD}){WORD}{{3,}}+"), F.lit(0)))
-    pairs = written(contexts.select("entity", F.explode(words).alias("term"))
-                    .groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-                    .where(F.col("contexts") >= least_contexts), "personal-pairs")
+    held = mentions.select("near_copy", F.explode("entities").alias("entity"))
+    often = written(held.groupBy("entity").agg(F.count("*").alias("entity_rows"), F.count_distinct("near_copy").alias("texts"))
+                    .where(F.col("texts") >= least_contexts).drop("texts"), "personal-often")
+    pairs = written(mentions.select("near_copy", "words", F.explode("entities").alias("entity")).join(often, "entity")
+                    .select("entity", "entity_rows", "near_copy", F.explode("words").alias("term"))
+                    .groupBy("entity", "entity_rows", "term", "near_copy").agg(F.count("*").alias("n"))
+                    .groupBy("entity", "entity_rows", "term").agg(F.count("*").alias("texts"), F.sum("n").alias("joint_rows"))
+                    .where(F.col("texts") >= least_contexts), "personal-pairs")
     terms = written(pairs.select("term").distinct(), "personal-terms")
     corpus = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(f"{WORD}++"), F.lit(0)))
     term_rows = (docs.select(F.explode(corpus).alias("term")).join(terms, "term", "left_semi")
                  .groupBy("term").agg(F.count("*").alias("term_rows")))
-    entity_rows = mentions.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("entity_rows"))
     own = F.log(F.col("rows") / F.col("entity_rows"))
-    shared = F.log(F.col("contexts") * F.col("rows") / F.col("entity_rows") / F.col("term_rows"))
-    return (pairs.join(term_rows, "term").join(entity_rows, "entity").withColumn("rows", F.lit(docs.count()))
+    shared = F.log(F.col("joint_rows") * F.col("rows") / F.col("entity_rows") / F.col("term_rows"))
+    return (pairs.join(term_rows, "term").withColumn("rows", F.lit(docs.count()))
             .where((own > 0) & (shared >= least_share * own)).select("entity", "term"))
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 80,
-                       **limits) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
     """``docs`` with ``personal``: a struct of the spans of every kind,
     ``email``, ``ip``, ``card``, ``phone`` and ``term``.
 
     A span is (start, end, match) with the end exclusive, in characters of the
     whole text.  Spans of one kind don't overlap.  ``term`` holds the terms
-    that reveal an identifier of the same text; ``window`` and ``limits`` say
-    when, see ``revealing_terms``.  A null text has no spans.  Rows with a
+    that reveal an identifier of the same text; ``limits`` say when, see ``revealing_terms``.  A null text has no spans.  Rows with a
     null id are searched for identifiers only; rows that share an id share
     their terms.  A column already called ``personal`` is replaced.
     """
-    mentions = written(_mentions(docs, id_col, text_col, window), "personal-mentions")
+    mentions = written(_mentions(docs, id_col, text_col), "personal-mentions")
     terms = written(revealing_terms(docs, mentions, text_col, **limits), "personal-revealing")
     named = written(mentions.where("id is not null").select("id", F.explode("entities").alias("entity"))
                     .join(terms, "entity").groupBy("id").agg(F.collect_set("term").alias("_terms"))

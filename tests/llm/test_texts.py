@@ -181,3 +181,12 @@ def test_terms_that_reveal_an_identifier_go_too(spark):
     clean = {r.doc_id: r.text for r in personal_data.without_personal_data(frame(spark, rows)).collect()}
     assert all("<TERM> <EMAIL>" in clean[i] and "stargazer" not in clean[i] for i in range(6))
     assert all(clean[i] == t for i, t in rows if i >= 10)
+
+
+def test_copies_do_not_hide_revealing_terms(spark):
+    """The address is made up for the test."""
+    rng = random.Random(10)
+    texts = [" ".join([*words(rng, 12), "stargazer ann@mail.example.com", *words(rng, 12)]) for _ in range(3)]
+    rows = [(i, texts[i % 3]) for i in range(60)] + [(i, " ".join(words(rng, 25))) for i in range(100, 1000)]
+    found = personal_data.find_personal_data(frame(spark, rows)).where("doc_id < 60").collect()
+    assert all("stargazer" in [s.match for s in r.personal.term] for r in found)
