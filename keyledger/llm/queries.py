@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from keyledger.llm import bpe, mixing, neighbours, personal_data, quality, staging, topk_search, toxicity, url_rules
 from keyledger.llm.near_duplicates import near_duplicate_classes
+from keyledger.llm.simhash import simhash_components
 from keyledger.llm.token_counts import token_counts
 from keyledger.sources.tables import table_path
 
@@ -115,3 +116,9 @@ def embedding_top_matches(spark: SparkSession, root: str) -> DataFrame:
     """The 5 best exact matches of every fiftieth embedding, in whole-number weights."""
     vectors = _table(spark, root, "embeddings").withColumn("weights", topk_search.whole_weights(F.col("embedding")))
     return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among its near duplicates."""
+    found = simhash_components(_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
