@@ -290,10 +290,13 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Columns and texts are unchanged.  Of rows that share the kept id, one
     stays.  Rows with a null id stay, as nothing names them.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col, **settings).select(F.col(id_col).alias("_id"), "class_id")
-    later = classes.where("_id <> class_id").select("_id").distinct()
-    repeated = classes.where("_id = class_id").groupBy("_id").agg(F.count("*").alias("_n")).where("_n > 1").select("_id")
-    same = docs[id_col] == F.col("_id")
-    once = docs.join(written(later.unionByName(repeated).distinct(), "duplicates"), same, "left_anti")
-    first = docs.join(written(repeated.join(later, "_id", "left_anti"), "repeated"), same, "left_semi")
-    return once.unionByName(first.dropDuplicates([id_col]))
+    # Texts are always joined by a sort and merge, so that the work grows evenly with the table.
+    classes = near_duplicate_classes(docs.hint("merge"), id_col, text_col, **settings).select(F.col(id_col).alias("id"), "class_id")
+    later = classes.where("id <> class_id").select("id").distinct()
+    repeated = written(classes.where("id = class_id").groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
+                       .select("id").join(later, "id", "left_anti"), "repeated")
+    held = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"))
+    kept = held.hint("merge").join(written(later.unionByName(repeated), "duplicates"), "id", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(held.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
+    return kept.select("document.*")

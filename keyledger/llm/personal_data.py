@@ -32,6 +32,8 @@ MARK, STAND_IN = "\ue000", "\ue001"
 #: What must occur in a text for a pattern to be worth trying.
 HINTS = {"email": "@", "phone": "+"}
 WORD = r"[\p{L}\p{N}]"
+#: Pieces of a text handled together; an even number, as every second piece is a match.
+PIECES = 512
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -55,18 +57,30 @@ def _no_spans() -> Column:
 
 
 def _spans(pieces: Column, valid) -> Column:
-    """(start, end, match) of the valid matches, in characters."""
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"),
-                     _no_spans().alias("spans"))
+    """(start, end, match) of the valid matches, in characters.
 
-    def step(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.length(piece)
-        span = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("match"))
-        return F.struct(end.alias("at"), (~state["match"]).alias("match"),
-                        F.when(state["match"] & valid(piece), F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+    Spans are gathered block by block, so that a text with very many matches
+    doesn't copy its whole list for each.
+    """
+    def state(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(False).alias("match"), _no_spans().alias("spans"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        end = so_far["at"] + F.length(piece)
+        span = F.struct(so_far["at"].alias("start"), end.alias("end"), piece.alias("match"))
+        return F.struct(end.alias("at"), (~so_far["match"]).alias("match"),
+                        F.when(so_far["match"] & valid(piece), F.concat(so_far["spans"], F.array(span)))
+                        .otherwise(so_far["spans"]).alias("spans"))
+
+    def block(done: Column, part: Column) -> Column:
+        return F.concat(done, F.array(F.aggregate(part, state(F.element_at(done, -1)["at"]), step)))
+
+    def gathered(cut: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(cut), F.lit(PIECES)), lambda i: F.slice(cut, i, PIECES))
+        return F.aggregate(blocks, F.array(state(F.lit(0))), block, lambda done: F.flatten(F.transform(done, lambda b: b["spans"])))
 
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    # As the variable of a one-element loop the text is cut once, not again for each block.
+    return F.transform(F.array(pieces), gathered)[0]
 
 
 def identifier_spans(text: Column) -> dict[str, Column]:
@@ -79,6 +93,17 @@ def identifier_spans(text: Column) -> dict[str, Column]:
     return found
 
 
+def _entities(spans: Column) -> Column:
+    """Whom or what the identifiers of a text stand for: each one without its
+    spelling (letter case, signs between digits), and the domain of each address."""
+    def own(span: Column) -> Column:
+        match = F.lower(span["match"])
+        return F.when(match.rlike("@|^[0-9]+([.][0-9]+){3}$"), match).otherwise(F.regexp_replace(match, "[^0-9]", ""))
+
+    domains = F.filter(F.transform(spans, lambda s: F.regexp_extract(F.lower(s["match"]), "@.*", 0)), lambda d: d != "")
+    return F.array_distinct(F.concat(F.transform(spans, own), domains))
+
+
 def _mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, entities, words, near_copy)`` of every row that holds an identifier.
 
@@ -90,27 +115,32 @@ def _mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     found = (docs.select(F.col(id_col).alias("id"), text.alias("text")).where("text rlike '[0-9@]'")
              .withColumns(identifier_spans(F.col("text"))).select("id", "text", F.concat(*PATTERNS).alias("spans")).where("size(spans) > 0"))
     found = written(found, "personal-spans")
-    longest_first = F.array_sort(F.array_distinct(F.transform(
-        "spans", lambda s: F.struct((-F.length(s["match"])).alias("size"), s["match"].alias("match")))))
-    others = F.aggregate(longest_first, F.col("text"), lambda rest, s: F.replace(rest, s["match"], F.lit(" ")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(others), F.lit(f"(?<!{WORD}){WORD}{{3,}}+"), F.lit(0)))
-    return found.select(
-        "id", F.array_distinct(F.transform("spans", lambda s: s["match"])).alias("entities"), words.alias("words")).withColumn(
+    # Short numbers stay words: a year or a house number can give a person away.
+    identifiers = "|".join([PATTERNS["email"], PATTERNS["phone"], PATTERNS["ip"], r"[0-9](?:[\x20-]?[0-9]){12,}+"])
+    others = F.regexp_replace("text", identifiers, " ")
+    words = F.array_distinct(F.regexp_extract_all(F.lower(others), F.lit(f"{WORD}++"), F.lit(0)))
+    return found.select("id", _entities(F.col("spans")).alias("entities"), words.alias("words")).withColumn(
         "near_copy", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3))
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, text_col: str = "text", least_share: float = 0.8,
-                    least_contexts: int = 3) -> DataFrame:
+                    least_contexts: int = 3, certainty: float = 20.0) -> DataFrame:
     """``(entity, term)``: terms that give an identifier away.
 
-    A term reveals an identifier if log P(identifier | term) / P(identifier) is
-    at least ``least_share`` of -log P(identifier).  All frequencies count rows
-    of ``docs``.  Both must also stand together in ``least_contexts`` texts that
-    aren't copies of each other, so that copies of a text prove nothing.
+    ``entity`` is an identifier without its spelling, or the domain of an
+    address, for which the evidence of all its addresses counts together.  A
+    term reveals it if log P(entity | term) / P(entity) is at least
+    ``least_share`` of -log P(entity).  All frequencies count rows of ``docs``.
+    Both must also stand together in ``least_contexts`` texts that aren't copies
+    of each other, so that copies of a text prove nothing.  For a domain, which
+    many people may share, so many texts must also be beyond chance: their
+    number times the logarithm above is at least ``certainty``.
     """
+    rows = docs.count()
     held = mentions.select("near_copy", F.explode("entities").alias("entity"))
     often = written(held.groupBy("entity").agg(F.count("*").alias("entity_rows"), F.count_distinct("near_copy").alias("texts"))
-                    .where(F.col("texts") >= least_contexts).drop("texts"), "personal-often")
+                    .where(F.col("texts") >= least_contexts)
+                    .drop("texts"), "personal-often")
     pairs = written(mentions.select("near_copy", "words", F.explode("entities").alias("entity")).join(often, "entity")
                     .select("entity", "entity_rows", "near_copy", F.explode("words").alias("term"))
                     .groupBy("entity", "entity_rows", "term", "near_copy").agg(F.count("*").alias("n"))
@@ -122,8 +152,9 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, text_col: str = "text"
                  .groupBy("term").agg(F.count("*").alias("term_rows")))
     own = F.log(F.col("rows") / F.col("entity_rows"))
     shared = F.log(F.col("joint_rows") * F.col("rows") / F.col("entity_rows") / F.col("term_rows"))
-    return (pairs.join(term_rows, "term").withColumn("rows", F.lit(docs.count()))
-            .where((own > 0) & (shared >= least_share * own)).select("entity", "term"))
+    return (pairs.join(term_rows, "term").withColumn("rows", F.lit(rows))
+            .where((own > 0) & (shared >= least_share * own))
+            .where(~F.col("entity").startswith("@") | (F.col("texts") * shared >= certainty)).select("entity", "term"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
@@ -132,8 +163,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A span is (start, end, match) with the end exclusive, in characters of the
     whole text.  Spans of one kind don't overlap.  ``term`` holds the terms
-    that reveal an identifier of the same text; ``limits`` say when, see ``revealing_terms``.  A null text has no spans.  Rows with a
-    null id are searched for identifiers only; rows that share an id share
+    that reveal an identifier of the same text; ``limits`` say when, see
+    ``revealing_terms``.  A null text has no spans.  Rows with a null id are searched for identifiers only; rows that share an id share
     their terms.  A column already called ``personal`` is replaced.
     """
     mentions = written(_mentions(docs, id_col, text_col), "personal-mentions")
@@ -143,13 +174,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     .withColumnRenamed("id", "_id"), "personal-named")
     quoted = F.transform("_terms", lambda t: F.concat(F.lit(r"\Q"), t, F.lit(r"\E")))
     pattern = F.concat(F.lit(f"(?iu)(?<!{WORD})(?:"), F.array_join(quoted, "|"), F.lit(f")(?!{WORD})"))
-    text = F.col(text_col).cast("string")
+    text = F.col("_row")[text_col].cast("string")
     term_spans = F.when(F.col("_terms").isNotNull() & text.isNotNull(),
                         _spans(_pieces(text, pattern), lambda m: F.lit(True))).otherwise(_no_spans())
-    return (docs.drop("personal").join(named, F.col(id_col) == F.col("_id"), "left")
-            .withColumn("personal", F.struct(*[c.alias(k) for k, c in identifier_spans(text).items()],
-                                             term_spans.alias("term")))
-            .drop("_id", "_terms"))
+    held = docs.drop("personal").select(F.struct("*").alias("_row"))
+    spans = F.struct(*[c.alias(k) for k, c in identifier_spans(F.col("_row")[text_col]).items()], term_spans.alias("term"))
+    return held.join(named, F.col("_row")[id_col] == F.col("_id"), "left").select("_row.*", spans.alias("personal"))
 
 
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:

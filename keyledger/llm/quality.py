@@ -51,19 +51,19 @@ class RuleEnsemble:
     rules: dict[Rule, float]
     intercept: float
 
-    def score(self, names: dict[str, str] | None = None) -> Column:
-        """The compiled rules; ``names`` says which columns hold the statistics."""
+    def score(self) -> Column:
+        """The compiled rules, over columns named like the statistics."""
         total = F.lit(self.intercept)
         for rule, weight in self.rules.items():
-            total = total + F.when(rule_column(rule, names), F.lit(weight)).otherwise(F.lit(0.0))
+            total = total + F.when(rule_column(rule), F.lit(weight)).otherwise(F.lit(0.0))
         return 1 / (1 + F.exp(-total))
 
 
-def rule_column(rule: Rule, names: dict[str, str] | None = None) -> Column:
+def rule_column(rule: Rule) -> Column:
     """The rule as a boolean column."""
     met = F.lit(True)
     for statistic, below, limit in sorted(rule):
-        value = F.col(names[statistic] if names else statistic)
+        value = F.col(statistic)
         met = met & (value <= limit if below else value > limit)
     return met
 
@@ -110,17 +110,6 @@ def fit_rules(examples: DataFrame, label_col: str, statistics: list[str], trees:
     return RuleEnsemble({r: w for r, w in weights.items() if w}, float(lasso.intercept))
 
 
-def fitted(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str, text_col: str,
-           label_col: str) -> tuple[DataFrame, RuleEnsemble]:
-    """Written statistics of all ``docs``, and the ensemble that ``labels`` teach."""
-    statistics = text_statistics(F.col(text_col))
-    measured = written(docs.select(F.col(id_col).alias("_id"), *[c.cast("double").alias(n) for n, c in statistics.items()]),
-                       "text-statistics")
-    taught = labels.where(learn_from).select(F.col(id_col).alias("_labelled"), F.col(label_col).alias("_label"))
-    examples = measured.join(taught, F.col("_id") == F.col("_labelled"))
-    return measured, fit_rules(examples, "_label", list(statistics))
-
-
 def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Score of every row of ``docs``: ``id_col``, ``score`` (0 to 1, higher is
@@ -130,7 +119,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
     rows with a null label or id teach nothing.  Scores depend on the text
     alone, so equal texts get equal scores.  A null text is an empty one.
     """
-    measured, ensemble = fitted(docs, labels, learn_from, id_col, text_col, label_col)
+    statistics = text_statistics(F.col(text_col))
+    measured = written(docs.select(F.col(id_col).alias("_id"), *[c.cast("double").alias(n) for n, c in statistics.items()]),
+                       "text-statistics")
+    taught = labels.where(learn_from).select(F.col(id_col).alias("_labelled"), F.col(label_col).alias("_label"))
+    ensemble = fit_rules(measured.join(taught, F.col("_id") == F.col("_labelled")), "_label", list(statistics))
     return measured.select(F.col("_id").alias(id_col), ensemble.score().alias("score"), *text_statistics(F.lit("")))
 
 
@@ -141,10 +134,12 @@ def good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     The ensemble learns from all ``labels``.  Equal texts share one fate, and
     rows with a null id are judged by their text like any other.
     """
-    labelled = docs.join(labels.select(F.col(id_col).alias("_labelled")), F.col(id_col) == F.col("_labelled"), "left_semi")
-    _, ensemble = fitted(labelled, labels, F.lit(True), id_col, text_col, label_col)
     columns = text_statistics(F.col(text_col))
-    names = {name: f"_{name}" for name in columns}
-    # Behind a generator the statistics are computed once, not again for each rule that names them.
-    once = F.inline(F.array(F.struct(*[c.cast("double").alias(names[n]) for n, c in columns.items()])))
-    return docs.select("*", once).where(ensemble.score(names) >= least).select(*docs.columns)
+    # Behind a generator the statistics are computed once.  The texts are written beside them
+    # and filtered from there, so that only ids and statistics ever meet the labels.
+    once = F.inline(F.array(F.struct(*[c.cast("double").alias(n) for n, c in columns.items()])))
+    measured = written(docs.select(F.struct("*").alias("_document"), once), "measured-texts")
+    taught = labels.select(F.col(id_col).alias("_labelled"), F.col(label_col).alias("_label"))
+    examples = measured.select(F.col("_document")[id_col].alias("_id"), *columns).join(taught, F.col("_id") == F.col("_labelled"))
+    ensemble = fit_rules(examples, "_label", list(columns))
+    return measured.where(ensemble.score() >= least).select("_document.*")

@@ -162,14 +162,15 @@ def near_fingerprints(codes: DataFrame, most: int = 3, group: int = GROUP) -> Da
     ``codes`` has distinct 64-bit integers ``code``.  Not every such pair has a
     link of its own, but a chain of links joins it.
     """
-    spark = codes.sparkSession
     masks, rest, ready = [0], codes.select("code", F.lit(0).cast("long").alias("fixed")), None
     while True:
-        children = [(mask, mask | part) for mask in masks for part in parts_of(mask, most + 1)]
-        masks = sorted({child for _, child in children})
-        # At most (most + 1) ** levels rows.
-        finer = F.broadcast(spark.createDataFrame([(_signed(a), _signed(b)) for a, b in children], "fixed long, finer long"))
-        spread = rest.join(finer, "fixed").select("code", F.col("finer").alias("fixed"), F.col("code").bitwiseAND(F.col("finer")).alias("value"))
+        finer = {mask: [mask | part for part in parts_of(mask, most + 1)] for mask in masks}
+        masks = sorted(set().union(*finer.values()))
+        # At most (most + 1) ** levels masks.
+        known = F.create_map(*[c for mask, below in finer.items()
+                               for c in (F.lit(_signed(mask)), F.array(*[F.lit(_signed(m)) for m in below]))])
+        spread = (rest.select("code", F.explode(known[F.col("fixed")]).alias("fixed"))
+                  .withColumn("value", F.col("code").bitwiseAND(F.col("fixed"))))
         sizes = spread.groupBy("fixed", "value").agg(F.count("*").alias("size")).where("size > 1")
         sized = written(spread.join(sizes, ["fixed", "value"]), "fingerprint-groups")
         # Groups whose open bits allow no more fingerprints than an index holds end here too.

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -113,14 +114,17 @@ def test_nearest_examples_equal_brute_force():
     examples = pd.DataFrame({"id": range(700), "label": rng.integers(0, 2, 700), "terms": terms,
                              "counts": [np.ones(len(t), int) for t in terms]})
     idf = rng.uniform(1, 5, 30)
-    index = toxicity.ExampleIndex.build(examples, idf)
+    index = toxicity.ExampleIndex.build(examples, np.arange(30), idf)
     dense = np.zeros((700, 30))
     for i, t in enumerate(terms):
         if len(t):
             dense[i, t] = toxicity.unit_vector(t, np.ones(len(t)), idf)
-    queries = dense[[i for i in range(50) if len(terms[i])]]
-    _, cosines = index.nearest(queries, 9)
-    assert np.allclose(cosines, -np.sort(-(queries @ dense.T), axis=1)[:, :9])
+    asked = [i for i in range(50) if len(terms[i])]
+    found = index.nearest([(terms[i], dense[i, terms[i]]) for i in asked], 9)
+    for i, (places, cosines) in zip(asked, found):
+        every = dense @ dense[i]
+        assert np.allclose(cosines, -np.sort(-every)[:9])
+        assert np.allclose(every[index.ids[places]], cosines)
 
 
 def test_toxicity_of_unseen_texts(spark):
@@ -190,3 +194,23 @@ def test_copies_do_not_hide_revealing_terms(spark):
     rows = [(i, texts[i % 3]) for i in range(60)] + [(i, " ".join(words(rng, 25))) for i in range(100, 1000)]
     found = personal_data.find_personal_data(frame(spark, rows)).where("doc_id < 60").collect()
     assert all("stargazer" in [s.match for s in r.personal.term] for r in found)
+
+
+def test_terms_that_reveal_a_mail_domain(spark):
+    """Every address occurs once; short names count, and a column ``_id`` stays. All of it is made up for the test."""
+    rng = random.Random(12)
+    rows = [(i, " ".join([*words(rng, 12), f"Bo p{i}@small-firm.example", *words(rng, 12)])) for i in range(8)]
+    rows += [(i, " ".join([*words(rng, 12), f"q{i}@mail.example", *words(rng, 12)])) for i in range(100, 900)]
+    docs = frame(spark, rows).withColumn("_id", F.lit(1))
+    found = personal_data.find_personal_data(docs)
+    assert found.columns == [*docs.columns, "personal"]
+    assert {r.doc_id: [s.match for s in r.personal.term] for r in found.collect()} == {i: ["Bo"] if i < 100 else [] for i, _ in rows}
+
+
+def test_text_of_very_many_addresses(spark):
+    """The addresses are made up for the test."""
+    text = " ".join(f"user{i}@mail.example.com" for i in range(20_000))
+    started = time.monotonic()
+    found = personal_data.find_personal_data(frame(spark, [(1, text)])).select(F.expr("personal.email")).first()[0]
+    assert [text[s.start:s.end] for s in found[-3:]] == [f"user{i}@mail.example.com" for i in range(19_997, 20_000)]
+    assert len(found) == 20_000 and time.monotonic() - started < 120
