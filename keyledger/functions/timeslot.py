@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Wire format of a departure time: exactly yyyy-MM-dd HH:mm.
-WIRE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+WIRE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def parse_wire_time(text: Column) -> Column:

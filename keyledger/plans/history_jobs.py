@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from keyledger.operators import compaction, restore, timeline
 from keyledger.operators.history import as_of
 from keyledger.operators.upsert import DEFAULT_USER
-from keyledger.schemas import TABLE_COLUMNS
+from keyledger.plans.standing import StandingHistory, load_feed, load_lists, load_removals
+from keyledger.schemas import HISTORY_COLUMNS, TABLE_COLUMNS
 from keyledger.session import new_work_dir
 from keyledger.sources import tables
+from keyledger.sources.feed import read_feed_raw
 
 #: 15 November 2024, midnight UTC, in epoch milliseconds.
 RESTORE_TO = 1_731_628_800_000
@@ -78,3 +80,20 @@ def restore_table_to_time(spark: SparkSession, root: str, millis: int = RESTORE_
      .select("rev", F.lit(int(now.timestamp() * 1000)).alias("revtstmp"), F.lit(user).alias("username"))
      .write.parquet(f"{out}/revisions"))
     return spark.read.parquet(f"{out}/routes")
+
+
+def run_standing_loads(standing: StandingHistory, root: str) -> StandingHistory:
+    """The feed, the submitted lists and the removals of a tables folder, one
+    after another; what ``standing`` already holds is not applied again."""
+    spark = standing.spark
+    standing.begin(*[tables.table_path(root, name) for name in ("route_current", "route_audit", "revision_info")])
+    standing.apply("feed", load_feed(read_feed_raw(spark, root)))
+    standing.apply("lists", load_lists(tables.route_batches(spark, root)))
+    standing.apply("removals", load_removals(tables.route_removals(spark, root)))
+    return standing
+
+
+def standing_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole history after all loads onto one table: the stored rows and those that each load added."""
+    standing = StandingHistory(spark, new_work_dir(spark, "standing"))
+    return run_standing_loads(standing, root).state().history.select(*HISTORY_COLUMNS)

@@ -36,6 +36,8 @@ from keyledger.functions.text import upper_root
 STAGED_VALID = ["seq", "ingest_ts", "key", "id", "airline", "source_airport", "destination_airport",
                 "code_share", "stops", "equipment", "departure_time", "defaulted"]
 
+OVER_LONG = "over_long"
+
 
 @dataclass(frozen=True)
 class LoadPaths:
@@ -47,15 +49,29 @@ class LoadPaths:
         return f"{self.root}/{name}"
 
 
-def stage_records(records: DataFrame, day: Column | None = None, require_fields: bool = False) -> DataFrame:
+def over_long(limit: int) -> Column:
+    """Reason why the table can't take a keyed record: the fields whose table
+    value exceeds ``limit`` characters; null if there is none."""
+    fields = {"airline": F.col("airline"), "source_airport": upper_root(F.col("source_airport")),
+              "destination_airport": upper_root(F.col("destination_airport")), "code_share": F.col("code_share"),
+              "equipment": F.col("equipment")}
+    named = F.concat_ws(",", *[F.when(F.length(value) > limit, F.lit(name)) for name, value in fields.items()])
+    return F.when(named != "", F.concat(F.lit(f"{OVER_LONG}:"), named))
+
+
+def stage_records(records: DataFrame, day: Column | None = None, require_fields: bool = False,
+                  text_limit: int | None = None) -> DataFrame:
     """Parse and key every distinct record in one pass (one projection, so the
     payload is parsed once).  Valid rows carry the keyed route (airports as
     sent) and no payload; rejected rows carry the raw record and the reason.
-    With ``require_fields``, records lacking an airline or airport are rejected."""
+    With ``require_fields``, records lacking an airline or airport are rejected;
+    with ``text_limit``, so are those with a longer text."""
     parsed = parse_payloads(records)
     if require_fields:
         parsed = enforce_required(parsed)
     slotted = keyed(parsed, day)
+    if text_limit is not None:
+        slotted = slotted.withColumn("reject_reason", F.coalesce("reject_reason", over_long(text_limit)))
     ok = F.col("reject_reason").isNull()
     valid_only = [c for c in STAGED_VALID if c not in ("seq", "ingest_ts", "key")]
     rejected_only = ["topic_partition", "source_offset", "value"]
@@ -109,7 +125,8 @@ def revisions_of(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
 
 def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame, revision_log: DataFrame,
                    out_dir: str, user: str = DEFAULT_USER, rows_per_bucket: int = ROWS_PER_BUCKET,
-                   first_rev: Column | int | None = None, require_fields: bool = False) -> LoadPaths:
+                   first_rev: Column | int | None = None, require_fields: bool = False,
+                   text_limit: int | None = None) -> LoadPaths:
     """Run the whole load; see the module docstring for the outputs."""
     paths = LoadPaths(out_dir)
     # Replayed copies are not removed up front when the feed arrives in enough
@@ -121,7 +138,7 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
     records = raw_feed
     if raw_feed.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         records = distinct_records(raw_feed)
-    stage_records(records, require_fields=require_fields).write.mode("overwrite").parquet(paths.staged)
+    stage_records(records, require_fields=require_fields, text_limit=text_limit).write.mode("overwrite").parquet(paths.staged)
     staged = spark.read.parquet(paths.staged)
     distinct_records(staged_rejected(staged)).write.mode("overwrite").parquet(paths.quarantine)
 

@@ -49,6 +49,7 @@ CASES = [
     ('{"departureTime":"2024-02-30 10:00"}', "bad_field", None),
     ('{"departureTime":"2024-06-01 24:00"}', "bad_field", None),
     ('{"departureTime":"tomorrow"}', "bad_field", None),
+    ('{"departureTime":"2024-06-01 14:23\\n"}', "bad_field", None),
     ('{"departureTime":1717251780}', "bad_field", None),
     ('{"departureTime":[2024,6,1,14,23]}', "bad_field", None),
     ('{"sourceAirport":" lhr ","airline":"ba"}', None, dict(airline="ba", source_airport=" lhr ", stops=0)),
