@@ -141,5 +141,6 @@ def good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     measured = written(docs.select(F.struct("*").alias("_document"), once), "measured-texts")
     taught = labels.select(F.col(id_col).alias("_labelled"), F.col(label_col).alias("_label"))
     examples = measured.select(F.col("_document")[id_col].alias("_id"), *columns).join(taught, F.col("_id") == F.col("_labelled"))
-    ensemble = fit_rules(examples, "_label", list(columns))
+    # The fit reads its examples many times, so they get a narrow table of their own.
+    ensemble = fit_rules(written(examples.drop("_id", "_labelled"), "quality-examples"), "_label", list(columns))
     return measured.where(ensemble.score() >= least).select("_document.*")
