@@ -3,9 +3,10 @@
 Decoding follows a strict object mapper: a payload is one JSON object (text
 after its closing brace is ignored), only the seven known field names are
 allowed (case-sensitive), text fields take strings or scalar JSON text, and a
-bad field rejects the whole record.  Each payload is parsed once, into a map of
-field name to VARIANT, so the JSON type of every field is known without
-re-reading the text.
+bad field rejects the whole record.  Of a repeated field name the last value
+counts.  Each payload is parsed once, into a map of field name to VARIANT, so the
+JSON type of every field is known.  A number in a text field keeps its digits as
+sent (``1.50``, ``1e5``), which are cut from the payload.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ TEXT_WIRE_FIELDS = ["airline", "sourceAirport", "destinationAirport", "codeShare
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_NUMBERS = (*_INTEGRAL, "DECIMAL", "DOUBLE", "FLOAT")
 
 
 def _kind(v: Column) -> Column:
@@ -51,12 +53,21 @@ def _is_nullish(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def _text_field(v: Column, kind: Column):
+def _number_text(payload: Column, name: str, v: Column) -> Column:
+    """The digits of the number in field ``name``, as sent.  A name written with
+    escapes, or one repeated after the closing brace, gives the number as Spark
+    prints it: what is cut out must equal the parsed number."""
+    sent = F.regexp_extract(payload, rf'(?s)^.*"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(sent.try_cast("double") == F.try_variant_get(v, "$", "double"), sent).otherwise(v.cast("string"))
+
+
+def _text_field(v: Column, kind: Column, payload: Column, name: str):
     """(value, bad) of a text field: strings as they are, numbers and booleans
     as their JSON text, objects and arrays bad."""
     bad = ~_is_nullish(v) & kind.isin("OBJECT", "ARRAY")
     value = F.when(_is_nullish(v) | bad, F.lit(None).cast("string")).otherwise(
-        F.when(kind == "STRING", F.variant_get(v, "$", "string")).otherwise(v.cast("string")))
+        F.when(kind == "STRING", F.variant_get(v, "$", "string"))
+        .when(kind.isin(*_NUMBERS), _number_text(payload, name, v)).otherwise(v.cast("string")))
     return value, bad
 
 
@@ -102,11 +113,13 @@ FIELD_COLUMNS = {"airline": "airline", "sourceAirport": "source_airport",
 
 
 def field_kinds(m: Column) -> list[Column]:
-    """Stage 1 of decoding: each field's VARIANT (``_v_<name>``) and JSON kind
-    (``_k_<name>``), plus ``_unknown`` for field names outside the seven."""
+    """Stage 1 of decoding: each field's last VARIANT (``_v_<name>``) and its JSON
+    kind (``_k_<name>``), plus ``_unknown`` for field names outside the seven."""
     cols = []
+    names, values = F.map_keys(m), F.map_values(m)
     for name in WIRE_FIELDS:
-        v = m[name]
+        # Counted from the end; an absent name points behind the last value, which gives null.
+        v = F.get(values, (F.size(names) - F.array_position(F.reverse(names), name)).cast("int"))
         cols += [v.alias(f"_v_{name}"), _kind(v).alias(f"_k_{name}")]
     unknown = F.size(F.array_except(F.map_keys(m), F.array(*[F.lit(n) for n in WIRE_FIELDS]))) > 0
     return cols + [unknown.alias("_unknown"), m.isNull().alias("_malformed")]
@@ -123,7 +136,7 @@ def field_values(value: Column) -> list[Column]:
         elif name == "departureTime":
             typed, bad = _time_field(v, k)
         else:
-            typed, bad = _text_field(v, k)
+            typed, bad = _text_field(v, k, value, name)
         cols += [typed.alias(f"_t_{name}"), bad.alias(f"_b_{name}")]
     return cols + [is_blank(value).alias("_blank"), F.col("_unknown"), F.col("_malformed")]
 

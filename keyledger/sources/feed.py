@@ -8,10 +8,11 @@ is Kafka, read with :func:`kafka_options`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions.timeslot import from_epoch_millis
+from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, number_in_order, plan_buckets
 from keyledger.schemas import FEED
 from keyledger.sources.tables import table_path
 
@@ -55,24 +56,35 @@ def kafka_options(bootstrap_servers: str, topic: str = "routes") -> dict[str, st
             "startingOffsets": "earliest", "failOnDataLoss": "true"}
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka source rows to the feed schema.
+def from_kafka(records: DataFrame, first_seq: int = 0, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Kafka rows, of a batch read or one micro-batch, in the feed schema.
 
-    ``seq`` orders records by append time to the millisecond, then by partition
-    and offset.  It is unique for topics of up to 1024 partitions that each
-    take fewer than 4096 records a millisecond.  ``ingest_ts`` is the append
-    time in UTC, whatever the session's time zone.
+    ``seq`` numbers the rows from ``first_seq`` in order of arrival.  Within a
+    topic partition that is the order of the offsets, even if append times are
+    equal or fall: a record counts as appended no earlier than those before it.
+    Between partitions the append time decides, then partition and offset.
+    Copies of one offset would get numbers of their own, so remove them first.
+    ``ingest_ts`` is the append time in UTC, whatever the session's time zone.
+
+    For a stream, see :func:`keyledger.streaming.landing.land_topic`.
     """
-    millis = F.unix_millis("timestamp")
-    return records.select(
-        (millis * (1 << 22) + F.pmod("partition", F.lit(1 << 10)) * (1 << 12)
-         + F.pmod("offset", F.lit(1 << 12))).cast("long").alias("seq"),
-        F.col("partition").cast("int").alias("topic_partition"),
-        F.col("offset").alias("source_offset"),
-        from_epoch_millis(millis).alias("ingest_ts"),
-        F.col("key").cast("string").alias("key"),
+    rows = records.select(
+        F.unix_millis("timestamp").alias("_millis"), F.col("partition").cast("int").alias("topic_partition"),
+        F.col("offset").alias("source_offset"), F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
-    )
+        F.floor(F.col("offset") / rows_per_bucket).cast("long").alias("_span"))
+    # The highest append time so far, per span of offsets and then carried from span to span.
+    spans = rows.groupBy("topic_partition", "_span").agg(F.max("_millis").alias("_high"))
+    earlier = Window.partitionBy("topic_partition").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("topic_partition", "_span", F.max("_high").over(earlier).alias("_carried"))
+    so_far = (Window.partitionBy("topic_partition", "_span").orderBy("source_offset")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    clocked = (rows.withColumn("_high", F.max("_millis").over(so_far)).join(spans, ["topic_partition", "_span"])
+               .withColumn("_clock", F.greatest("_high", "_carried")))
+    buckets = plan_buckets(rows, "_millis", rows_per_bucket)
+    numbered = number_in_order(clocked.withColumn(BUCKET, buckets.column(F.col("_clock"))),
+                               ["_clock", "topic_partition", "source_offset"], first_seq, "seq")
+    return numbered.withColumn("ingest_ts", from_epoch_millis(F.col("_millis"))).select(*FEED_COLUMNS)
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str = "routes-ag") -> dict[str, str]:

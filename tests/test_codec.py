@@ -31,6 +31,13 @@ CASES = [
     ('{"airline":{"x":1}}', "bad_field", None),
     ('{"equipment":["738"]}', "bad_field", None),
     ('{"equipment":738}', None, dict(equipment="738", stops=0)),
+    ('{"equipment":1.50}', None, dict(equipment="1.50", stops=0)),
+    ('{"equipment" :\t1e5 , "codeShare":-0.0}', None, dict(equipment="1e5", code_share="-0.0", stops=0)),
+    ('{"airline":"\\"equipment\\":7","equipment":' + "12345" * 9 + "}", None,
+     dict(airline='"equipment":7', equipment="12345" * 9, stops=0)),
+    ('{"equi\\u0070ment":1.50}', None, dict(equipment="1.5", stops=0)),
+    ('{"equipment":1.50} {"equipment":7}', None, dict(equipment="1.5", stops=0)),
+    ('{"equipment":"738","stops":1,"equipment":2.0,"stops":2}', None, dict(equipment="2.0", stops=2)),
     ('{"codeShare":true}', None, dict(code_share="true", stops=0)),
     ('{"stops":null}', None, dict(stops=0)),
     ('{"stops":""}', None, dict(stops=0)),
