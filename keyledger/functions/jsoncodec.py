@@ -11,6 +11,8 @@ sent (``1.50``, ``1e5``), which are cut from the payload.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,16 +114,21 @@ FIELD_COLUMNS = {"airline": "airline", "sourceAirport": "source_airport",
                  "stops": "stops", "equipment": "equipment", "departureTime": "departure_time"}
 
 
-def field_kinds(m: Column) -> list[Column]:
+def field_kinds(m: Column, new_fields: bool = False) -> list[Column]:
     """Stage 1 of decoding: each field's last VARIANT (``_v_<name>``) and its JSON
-    kind (``_k_<name>``), plus ``_unknown`` for field names outside the seven."""
+    kind (``_k_<name>``), plus ``_unknown`` for field names outside the seven.
+    With ``new_fields``, only those that differ from one of the seven in case count."""
     cols = []
     names, values = F.map_keys(m), F.map_values(m)
     for name in WIRE_FIELDS:
         # Counted from the end; an absent name points behind the last value, which gives null.
         v = F.get(values, (F.size(names) - F.array_position(F.reverse(names), name)).cast("int"))
         cols += [v.alias(f"_v_{name}"), _kind(v).alias(f"_k_{name}")]
-    unknown = F.size(F.array_except(F.map_keys(m), F.array(*[F.lit(n) for n in WIRE_FIELDS]))) > 0
+    others = F.array_except(names, F.array(*[F.lit(n) for n in WIRE_FIELDS]))
+    unknown = F.size(others) > 0
+    if new_fields:
+        lower = F.transform(others, lambda n: F.translate(n, ascii_uppercase, ascii_lowercase))
+        unknown = F.arrays_overlap(lower, F.array(*[F.lit(n.lower()) for n in WIRE_FIELDS]))
     return cols + [unknown.alias("_unknown"), m.isNull().alias("_malformed")]
 
 

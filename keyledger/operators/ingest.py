@@ -18,15 +18,16 @@ from keyledger.sources.feed import FEED_COLUMNS
 PARSED_COLUMNS = FEED_COLUMNS + ["reject_reason"] + ROUTE_FIELDS
 
 
-def parse_payloads(records: DataFrame) -> DataFrame:
+def parse_payloads(records: DataFrame, new_fields: bool = False) -> DataFrame:
     """Feed records plus ``reject_reason`` and the seven typed route columns.
 
     The JSON parse sits behind a one-element generator, so filters on its
     results cannot be pushed below it and copy the parse; each payload is
-    parsed exactly once.
+    parsed exactly once.  With ``new_fields``, unknown fields are left out
+    instead of rejecting the record, unless a name is a known one in other case.
     """
     with_map = records.select(*FEED_COLUMNS, F.explode(F.array(parse_route(F.col("value")))).alias("_fields"))
-    kinds = with_map.select(*FEED_COLUMNS, *field_kinds(F.col("_fields")))
+    kinds = with_map.select(*FEED_COLUMNS, *field_kinds(F.col("_fields"), new_fields))
     values = kinds.select(*FEED_COLUMNS, *field_values(F.col("value")))
     # The reason goes through a second one-element generator as well: a filter
     # on it then stays above, instead of being inlined into the scan stage.

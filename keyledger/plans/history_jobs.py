@@ -41,7 +41,7 @@ def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
-def _compacted(spark: SparkSession, root: str) -> str:
+def compacted(spark: SparkSession, root: str) -> str:
     """Writes ``states``, ``routes``, ``history`` and ``report`` of the compaction; returns their folder."""
     snapshots, history = (tables.read_table(spark, root, t) for t in ("route_snapshots", "snapshot_history"))
     out = new_work_dir(spark, "compaction")
@@ -55,23 +55,21 @@ def _compacted(spark: SparkSession, root: str) -> str:
 
 def route_state_compaction(spark: SparkSession, root: str) -> DataFrame:
     """The streaming service's snapshots and history folded into one route table."""
-    return spark.read.parquet(f"{_compacted(spark, root)}/routes")
+    return spark.read.parquet(f"{compacted(spark, root)}/routes")
 
 
 def state_compaction_report(spark: SparkSession, root: str) -> DataFrame:
     """What the compaction removes from each snapshot, and why."""
-    return spark.read.parquet(f"{_compacted(spark, root)}/report")
+    return spark.read.parquet(f"{compacted(spark, root)}/report")
 
 
-def restore_table_to_time(spark: SparkSession, root: str, millis: int = RESTORE_TO, user: str = DEFAULT_USER) -> DataFrame:
-    """The route table brought back to a past moment by one audited revision.
-    Writes the table, the appended history and its revision; returns the table."""
-    stored, history, revisions = (read(spark, root) for read in (tables.route_current, tables.route_audit, tables.revision_info))
-    now = dt.datetime.now(dt.timezone.utc)
+def write_in_one_revision(changes: DataFrame, revisions: DataFrame, name: str, user: str = DEFAULT_USER,
+                          now: dt.datetime | None = None) -> str:
+    """Writes ``routes``, ``history`` and ``revisions`` for rows with a ``revtype``,
+    all under the revision after the last of ``revisions``; returns their folder."""
+    spark, now = changes.sparkSession, now or dt.datetime.now(dt.timezone.utc)
     rev = revisions.agg(F.coalesce(F.max("rev"), F.lit(0)) + 1).first()[0]
-    out = new_work_dir(spark, "restore")
-    changes = restore.restore_changes(stored, as_of(history, revisions, F.lit(millis)), history,
-                                      F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz"), user)
+    out = new_work_dir(spark, name)
     changes.write.parquet(f"{out}/changes")
     changes = spark.read.parquet(f"{out}/changes")
     restore.restored_table(changes).write.parquet(f"{out}/routes")
@@ -79,6 +77,17 @@ def restore_table_to_time(spark: SparkSession, root: str, millis: int = RESTORE_
     (spark.read.parquet(f"{out}/history").select("rev").distinct()
      .select("rev", F.lit(int(now.timestamp() * 1000)).alias("revtstmp"), F.lit(user).alias("username"))
      .write.parquet(f"{out}/revisions"))
+    return out
+
+
+def restore_table_to_time(spark: SparkSession, root: str, millis: int = RESTORE_TO, user: str = DEFAULT_USER) -> DataFrame:
+    """The route table brought back to a past moment by one audited revision.
+    Writes the table, the appended history and its revision; returns the table."""
+    stored, history, revisions = (read(spark, root) for read in (tables.route_current, tables.route_audit, tables.revision_info))
+    now = dt.datetime.now(dt.timezone.utc)
+    changes = restore.restore_changes(stored, as_of(history, revisions, F.lit(millis)), history,
+                                      F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz"), user)
+    out = write_in_one_revision(changes, revisions, "restore", user, now)
     return spark.read.parquet(f"{out}/routes")
 
 

@@ -23,7 +23,7 @@ from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, pl
 from keyledger.operators.removal import remove_routes
 from keyledger.operators.upsert import (classify_changes, final_table, first_rev_after, history_rows,
                                         number_transactions, version_report)
-from keyledger.plans.load import changes_from, publish_order, revisions_of, run_route_load
+from keyledger.plans.load import LoadPaths, changes_from, publish_order, revisions_of, run_route_load
 from keyledger.schemas import HISTORY_COLUMNS
 from keyledger.session import cut_lineage, new_work_dir
 from keyledger.sources import feed as feed_source
@@ -178,7 +178,8 @@ def route_versions(spark: SparkSession, root: str) -> DataFrame:
     return version_report(_events(spark, root))
 
 
-def _load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+def feed_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> LoadPaths:
+    """Runs the load of the whole feed; returns where its outputs are."""
     out = new_work_dir(spark, "route_load")
     return run_route_load(spark, feed_source.read_feed_raw(spark, root), tables.route_current(spark, root),
                           tables.revision_info(spark, root), out, rows_per_bucket=rows_per_bucket)
@@ -186,15 +187,15 @@ def _load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET
 
 def route_batch_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """The whole feed applied to the stored table; returns the written table."""
-    return spark.read.parquet(_load(spark, root, rows_per_bucket).routes)
+    return spark.read.parquet(feed_load(spark, root, rows_per_bucket).routes)
 
 
 def route_history_append(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    return spark.read.parquet(_load(spark, root, rows_per_bucket).history).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(feed_load(spark, root, rows_per_bucket).history).select(*HISTORY_COLUMNS)
 
 
 def route_revisions_append(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    return spark.read.parquet(_load(spark, root, rows_per_bucket).revisions)
+    return spark.read.parquet(feed_load(spark, root, rows_per_bucket).revisions)
 
 
 def audit_stamps(spark: SparkSession, root: str) -> DataFrame:
@@ -241,8 +242,9 @@ def _bulk(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET
     return stored, events
 
 
-def bulk_upsert_job(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Submitted lists applied one transaction each; writes history and revisions."""
+def bulk_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> str:
+    """Applies the submitted lists, one transaction each.  Writes ``routes``,
+    ``history`` and ``revisions``; returns their folder."""
     stored, events = _bulk(spark, root, rows_per_bucket)
     out = new_work_dir(spark, "bulk_upsert")
     events.write.mode("overwrite").parquet(f"{out}/events")
@@ -252,7 +254,12 @@ def bulk_upsert_job(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_
     hist.write.mode("overwrite").parquet(f"{out}/history")
     revisions_of(spark.read.parquet(f"{out}/history")).write.mode("overwrite").parquet(f"{out}/revisions")
     final_table(stored, events, LIST_ORDER).write.mode("overwrite").parquet(f"{out}/routes")
-    return spark.read.parquet(f"{out}/routes")
+    return out
+
+
+def bulk_upsert_job(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The route table after all submitted lists."""
+    return spark.read.parquet(f"{bulk_load(spark, root, rows_per_bucket)}/routes")
 
 
 def bulk_upsert_history(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -35,8 +35,9 @@ def _java_trim(s: str) -> str:
     return s[i:j]
 
 
-def parse(value):
-    """(reject_reason, fields) for one payload."""
+def parse(value, new_fields=False):
+    """(reject_reason, fields) for one payload; with ``new_fields``, unknown
+    fields are left out unless they are known ones in other case."""
     if value is None or WS_JAVA.match(value):
         return "blank", None
     text = value.lstrip(" \t\n\r")
@@ -46,7 +47,8 @@ def parse(value):
         return "malformed", None
     if not isinstance(obj, dict):
         return "malformed", None
-    if any(k not in ALLOWED for k in obj):
+    lower = {k.lower() for k in ALLOWED}
+    if any(k not in ALLOWED and not (new_fields and k.lower() not in lower) for k in obj):
         return "unknown_field", None
     out = {}
     try:
@@ -127,14 +129,14 @@ def route_id(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
 
 
-def valid_rows(feed_rows, day=None):
+def valid_rows(feed_rows, day=None, new_fields=False):
     """Distinct-seq valid records, keyed, in seq order (dicts)."""
     seen, out = set(), []
     for r in sorted(feed_rows, key=lambda r: r["seq"]):
         if r["seq"] in seen:
             continue
         seen.add(r["seq"])
-        reason, f = parse(r["value"])
+        reason, f = parse(r["value"], new_fields)
         if reason:
             continue
         slot = slot_of(f["departureTime"], r["ingest_ts"], day)
