@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, by host suffix and path prefix.
 
 Each URL expands into the expressions that a rule for it could have: every
-suffix of its host at a dot, with every prefix of its path whose length some
-rule has.  Expressions and rules meet on the first bytes of their digests, an
+suffix of its host that has no more labels than some rule's host, with every
+prefix of its path whose length some rule has.  Expressions and rules meet on the first bytes of their digests, an
 equi-join on short keys; the full digests then confirm each meeting, and the
 longest rule decides.
 """
@@ -35,7 +35,8 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning rule of every ``host`` and ``path`` of ``urls`` that has one."""
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect()]
     labels = F.split("host", "[.]")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    most = rules.agg(F.max(F.size(labels))).first()[0] or 1
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most + 1), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     fits = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
     expressions = (urls.withColumn("suffix", F.explode(F.array_distinct(suffixes)))

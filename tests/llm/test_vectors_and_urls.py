@@ -1,5 +1,7 @@
 """Vector searches and URL rules against brute-force versions, on rows made up for the tests."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -61,3 +63,19 @@ def test_longest_rule_decides(spark):
     assert len(got) == 2 * len(urls)
     assert all((r.host, r.path, r.rule, r.verdict) == urls[r.url] for r in got)
     assert judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(got)
+
+
+def test_rules_equal_a_plain_search(spark):
+    """Random URLs over few labels and path signs, so that rules of every length meet, and one host of very many labels."""
+    rng = random.Random(5)
+    host = lambda most: ".".join(rng.choice(["a", "b", "com"]) for _ in range(rng.randint(1, most)))
+    path = lambda most: "".join(rng.choice("/xy") for _ in range(rng.randint(0, most)))
+    rules = {(host(3), "/" + path(2)): rng.choice(["allow", "block"]) for _ in range(25)}
+    urls = [f"https://{host(5)}/{path(4)}?q" for _ in range(300)] + ["https://" + "b." * 20_000 + "a.com/x", "https://", None]
+    frame = spark.createDataFrame([(h, p, v) for (h, p), v in rules.items()], "host string, path string, verdict string")
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), frame, default="none").collect()
+    assert len(got) == len(urls)
+    for r in got:
+        fits = [(len(h) + len(p), len(h), h + p, v) for (h, p), v in rules.items()
+                if (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)]
+        assert (r.rule, r.verdict) == (max(fits)[2:] if fits else (None, "none")), r.url
