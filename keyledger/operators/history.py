@@ -31,9 +31,17 @@ def as_of(history: DataFrame, revisions: DataFrame, millis: Column) -> DataFrame
     per id the highest revision committed by then, unless it is a delete.  A row
     of unknown (null) type is no delete."""
     committed = revisions.where(F.col("revtstmp") <= millis).select("rev").dropDuplicates(["rev"])
-    rows = history.join(committed, "rev", "left_semi")
+    return _last_images(history.join(committed, "rev", "left_semi"))
+
+
+def as_of_revision(history: DataFrame, rev: Column) -> DataFrame:
+    """The table as revision ``rev`` left it; otherwise like :func:`as_of`."""
+    return _last_images(history.where(F.col("rev") <= rev))
+
+
+def _last_images(history: DataFrame) -> DataFrame:
     image = F.struct(*[c for c in HISTORY_COLUMNS if c != "id"])
-    latest = rows.groupBy("id").agg(F.max_by(image, F.col("rev")).alias("_h")).select("id", "_h.*")
+    latest = history.groupBy("id").agg(F.max_by(image, F.col("rev")).alias("_h")).select("id", "_h.*")
     return (latest.where(~F.col("revtype").eqNullSafe(F.lit(REVTYPE_DELETE)))
             .select(*TABLE_COLUMNS, F.col("rev").alias("as_of_rev")))
 

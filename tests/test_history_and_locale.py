@@ -6,7 +6,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from keyledger.operators.history import as_of
+from keyledger.operators.history import as_of, as_of_revision
 from keyledger.schemas import HISTORY_COLUMNS, TABLES
 
 
@@ -20,6 +20,8 @@ def test_only_deletes_leave_the_table_as_of_a_time(spark):
     revisions = spark.createDataFrame([(1, 100, "u"), (2, 200, None), (3, 300, "u")], TABLES["revision_info"])
     got = as_of(history, revisions, F.lit(250)).collect()
     assert {(r.id, r.as_of_rev) for r in got} == {("a", 2), ("c", 1)}
+    after = {rev: {(r.id, r.as_of_rev) for r in as_of_revision(history, F.lit(rev)).collect()} for rev in (0, 1, 3)}
+    assert after == {0: set(), 1: {("a", 1), ("b", 1), ("c", 1)}, 3: {("a", 2)}}
 
 
 def test_upper_case_ignores_the_machine_locale():
