@@ -31,11 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` written below the checkpoint folder and read back (reliable
-    checkpoint), so later stages and retries start from the written files."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+def cut_lineage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """``df`` written below the checkpoint folder and read back, so later stages
+    and retries start from the written files.  The planner then knows the table's
+    real size, which it underestimates by far behind a parser, and broadcasts it
+    only where it is small."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

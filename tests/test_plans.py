@@ -1,5 +1,6 @@
 """Physical-plan properties that matter at scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -58,3 +59,11 @@ def test_suppression_runs_per_id_and_bucket(spark):
     root = data_dir("sf0.001")
     p = plan(J.suppress_duplicate_changes(spark, root, rows_per_bucket=64))
     assert "SinglePartition" not in p
+
+
+@pytest.mark.parametrize("job", [
+    J.daily_batch_history])
+def test_bucketed_work_reads_written_changes(spark, job):
+    """Behind the parser the planner takes a large feed for a small one, and broadcasts it."""
+    p = plan(job(spark, data_dir("sf0.001"), rows_per_bucket=64))
+    assert "from_json" not in p and "Scan ExistingRDD" not in p
