@@ -147,9 +147,8 @@ def changelog_latest_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def suppress_duplicate_changes(spark: SparkSession, root: str,
                                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    keyed_records = _keyed(spark, root)
     spec = plan_buckets(feed_source.read_feed_raw(spark, root), "seq", rows_per_bucket)
-    return state.suppress_unchanged(enrich.changelog(keyed_records), spec)
+    return state.suppress_unchanged(_read_often(enrich.changelog(_keyed(spark, root)), spec), spec)
 
 
 def records_per_route(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +161,16 @@ def late_route_updates(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ the load
 
+def _read_often(changes: DataFrame, spec: BucketSpec) -> DataFrame:
+    """``changes``, written first if there are several buckets: work per bucket
+    reads them more than once, and would parse the feed each time."""
+    return changes if spec.single else cut_lineage(changes, "changes")
+
+
 def _events(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    valid = _keyed(spark, root)
     spec = plan_buckets(feed_source.read_feed_raw(spark, root), "seq", rows_per_bucket)
-    return classify_changes(tables.route_current(spark, root), changes_from(valid, spec), ["seq"], "ingest_ts",
-                            single_bucket=spec.single)
+    changes = _read_often(changes_from(_keyed(spark, root), spec), spec)
+    return classify_changes(tables.route_current(spark, root), changes, ["seq"], "ingest_ts", single_bucket=spec.single)
 
 
 def detect_effective_changes(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -62,7 +62,7 @@ def test_suppression_runs_per_id_and_bucket(spark):
 
 
 @pytest.mark.parametrize("job", [
-    J.daily_batch_history])
+    J.detect_effective_changes, J.daily_batch_history, J.suppress_duplicate_changes])
 def test_bucketed_work_reads_written_changes(spark, job):
     """Behind the parser the planner takes a large feed for a small one, and broadcasts it."""
     p = plan(job(spark, data_dir("sf0.001"), rows_per_bucket=64))
