@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from keyledger.operators.ordering import plan_buckets
-from keyledger.operators.upsert import classify_changes, first_rev_after, number_transactions
+from keyledger.operators.upsert import classify_changes, first_rev_after, number_transactions, version_report
 from keyledger.plans import route_jobs as J
 from keyledger.plans.load import changes_from
 from keyledger.sources import tables
@@ -62,7 +62,8 @@ def test_suppression_runs_per_id_and_bucket(spark):
 
 
 @pytest.mark.parametrize("job", [
-    J.detect_effective_changes, J.daily_batch_history, J.suppress_duplicate_changes])
+    J.detect_effective_changes, J.daily_batch_history, J.suppress_duplicate_changes,
+    lambda spark, root, rows_per_bucket: version_report(J._events(spark, root, rows_per_bucket))])
 def test_bucketed_work_reads_written_changes(spark, job):
     """Behind the parser the planner takes a large feed for a small one, and broadcasts it."""
     p = plan(job(spark, data_dir("sf0.001"), rows_per_bucket=64))
