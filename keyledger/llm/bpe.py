@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyledger.llm.batches import text_slices
+
 #: Splits a text into words, numbers, signs and white space before any merge.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters with Unicode's White_Space property.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and what follows it: no word of a text reaches over the end of such a chunk.
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_CHUNKS = 1_000_000
+#: A worker forgets its chunks beyond this number; most that are rarer never come again.
+MAX_CHUNKS = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -236,10 +239,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_c
     def run(batches):
         encoder = codec(vocabulary)
         for batch in batches:
-            texts = batch.column(at).to_pylist()
-            for start, end in slices(texts):
-                ids, bounds = encoder.encode(texts[start:end])
+            for start, end in text_slices(batch.column(at)):
                 part = batch.slice(start, end - start)
+                ids, bounds = encoder.encode(part.column(at).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
                     [*part.schema.names, ids_col])

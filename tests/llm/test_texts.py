@@ -96,6 +96,13 @@ def test_section_counts_add_up(spark, vocabulary):
     assert {r.section for r in token_counts(spans, vocabulary, sections_col="parts").where("doc_id = 1").collect()} == {-1, 0}
 
 
+def test_encoder_forgets_old_chunks(vocabulary):
+    codec = bpe.BytePairCodec(vocabulary)
+    codec.encode([" ".join(map(str, range(250_000)))])
+    ids, bounds = codec.encode(["one two"])
+    assert len(codec.chunks) == 2 and codec.decode(ids) == "one two" and bounds[-1] == len(ids)
+
+
 def test_quality_learns_rules_and_keeps_clean_texts(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(words(rng, 60)) if i % 3 else " ".join(w + "%%%" for w in words(rng, 60))) for i in range(300)]
