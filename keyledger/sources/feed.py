@@ -33,6 +33,13 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
+def spread_records(raw: DataFrame) -> DataFrame:
+    """Records in enough splits to be parsed on every core.  Copies remain, unless
+    the feed has fewer splits: then it is shuffled once, which drops them."""
+    few = raw.rdd.getNumPartitions() < raw.sparkSession.sparkContext.defaultParallelism
+    return distinct_records(raw) if few else raw
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """The route topic once per record, with the fixed schema."""
     return distinct_records(read_feed_raw(spark, root))

@@ -1,65 +1,53 @@
-"""Per-id duplicate suppression for a streaming changelog.
+"""Duplicate suppression for a streaming changelog.
 
-The function runs on executors inside ``applyInPandasWithState``; its module
-is pickled by value, so executors need no installed copy of the package.
+Each micro-batch goes through the same suppression as a whole feed, which spreads
+a busy route over many tasks.  What the routes had last comes in as changes that
+precede the micro-batch.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
-
-from keyledger.streaming.upsert_state import new_records
-
-# Fields whose change makes a change worth forwarding.
-MUTABLE_FIELDS = ["code_share", "stops", "equipment"]
-
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-    T.StructField("airline", T.StringType()), T.StructField("source_airport", T.StringType()),
-    T.StructField("destination_airport", T.StringType()), T.StructField("code_share", T.StringType()),
-    T.StructField("stops", T.IntegerType()), T.StructField("equipment", T.StringType()),
-    T.StructField("departure_time", T.TimestampNTZType()),
-])
-FORWARDED_STATE = T.StructType([
-    T.StructField("offsets", T.StringType()), T.StructField("code_share", T.StringType()),
-    T.StructField("stops", T.IntegerType()), T.StructField("equipment", T.StringType()),
-])
-
-
-def _same(a: pd.Series, b: pd.Series) -> pd.Series:
-    return (a == b) | (a.isna() & b.isna())
-
-
-def forward_changed(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per id: forward a change only when its mutable fields differ from the
-    previous change's (kept in state across micro-batches).  Records at or
-    below the offset seen of their topic partition are replays and are skipped."""
-    offsets, prev = "{}", None
-    if state.exists:
-        offsets, *prev = state.get
-    pdf, offsets = new_records(pd.concat(list(batches), ignore_index=True), offsets)
-    if pdf.empty:
-        return
-    cmp = pdf[MUTABLE_FIELDS].astype(object).where(pdf[MUTABLE_FIELDS].notna(), None)
-    before = cmp.shift(1)
-    if prev is not None:
-        before.iloc[0] = prev
-    same = pd.Series(True, index=pdf.index)
-    for c in MUTABLE_FIELDS:
-        same &= _same(cmp[c], before[c])
-    if prev is None:
-        same.iloc[0] = False
-    last = pdf.iloc[-1]
-    state.update((offsets, *[None if pd.isna(last[c]) else last[c] for c in MUTABLE_FIELDS]))
-    out = pdf[~same]
-    if not out.empty:
-        yield out[[f.name for f in CHANGE_SCHEMA.fields]]
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyledger.operators import enrich, ingest
+from keyledger.operators.ordering import ROWS_PER_BUCKET, plan_buckets
+from keyledger.operators.state import latest_per_key, suppress_unchanged
+from keyledger.schemas import MUTABLE_FIELDS
+from keyledger.sources.feed import spread_records
+from keyledger.streaming.progress import committed, highest_offsets, not_applied
+
+
+class ChangeForwarder:
+    """Forwards a change only when its mutable fields differ from those of the
+    route's previous change, whichever micro-batch that came in.
+
+    Micro-batch N writes ``forwarded/batch_id=N``, ``last/batch_id=N`` (every
+    route's last mutable fields) and, when done, ``progress/batch_id=N`` (the
+    highest offset of each topic partition).  Run again, it replaces its own
+    output.  Records at or below the offset of their partition are replays and
+    are skipped.
+    """
+
+    def __init__(self, out: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+        self.out, self.rows_per_bucket = out, rows_per_bucket
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark, offsets, last = batch.sparkSession, None, None
+        at = lambda name, n=batch_id: f"{self.out}/{name}/batch_id={n}"
+        if done := committed(spark, self.out, batch_id):
+            offsets, last = (spark.read.parquet(at(name, done[-1])) for name in ("progress", "last"))
+        records = batch if offsets is None else not_applied(batch, offsets)
+        keyed = enrich.keyed(ingest.valid_records(ingest.parse_payloads(spread_records(records))))
+        enrich.changelog(keyed).write.mode("overwrite").parquet(at("changes"))
+        changes = spark.read.parquet(at("changes"))
+        spec = plan_buckets(changes, "seq", self.rows_per_bucket)
+        if last is not None:
+            before = last.select(F.lit(spec.low - 1).cast("long").alias("seq"), "id", *MUTABLE_FIELDS)
+            changes = changes.unionByName(before, allowMissingColumns=True)
+        # A copy of a record follows it in seq order with equal fields, so it is never forwarded.
+        (suppress_unchanged(changes, spec).where(F.col("seq") >= spec.low)
+         .write.mode("overwrite").parquet(at("forwarded")))
+        (latest_per_key(changes, value_columns=MUTABLE_FIELDS).drop("seq")
+         .write.mode("overwrite").parquet(at("last")))
+        highest_offsets(batch, offsets).coalesce(1).write.mode("overwrite").parquet(at("progress"))

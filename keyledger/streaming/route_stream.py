@@ -7,7 +7,7 @@ to one of these queries:
 * running last-value-per-id state (state store, never expires);
 * the quarantine, an exactly-once file sink deduplicated by ``seq``;
 * intake counters per source partition;
-* duplicate suppression, remembering the last forwarded values per id;
+* duplicate suppression, remembering the last values per id;
 * hourly coalescing of the changelog;
 * the service itself: per-id rows in the state store, seeded once from the
   stored table; each micro-batch classifies its records against them and
@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyledger.functions.jsoncodec import REJECT_REASONS, encode_route
 from keyledger.functions.text import upper_root
@@ -37,7 +36,8 @@ from keyledger.schemas import HISTORY_COLUMNS, TABLE_COLUMNS
 from keyledger.session import new_work_dir
 from keyledger.sources import tables
 from keyledger.sources.feed import FEED_COLUMNS, stream_feed
-from keyledger.streaming.forwarding import CHANGE_SCHEMA, FORWARDED_STATE, forward_changed
+from keyledger.streaming.forwarding import ChangeForwarder
+from keyledger.streaming.progress import committed, highest_offsets, not_applied
 from keyledger.streaming.upsert_state import EVENT_SCHEMA, SENT_FIELDS, RouteUpsert
 
 FEED_FILE = "route_feed.parquet"
@@ -172,18 +172,11 @@ def stream_feed_counters_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------- duplicate suppression
 
-def suppressed_stream(raw: DataFrame) -> DataFrame:
-    changes = keyed_stream(raw).select(*enrich.CHANGELOG_COLUMNS, "topic_partition", "source_offset")
-    return changes.groupBy("id").applyInPandasWithState(
-        forward_changed, CHANGE_SCHEMA, FORWARDED_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def run_suppress_duplicates(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    q = (suppressed_stream(source).writeStream.outputMode("append")
-         .option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(out))
+    q = (source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ChangeForwarder(out).process)
          .trigger(availableNow=True).start())
     _run(q)
-    return source.sparkSession.read.parquet(out).drop("batch_id")
+    return source.sparkSession.read.parquet(f"{out}/forwarded").drop("batch_id")
 
 
 def stream_suppress_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -256,19 +249,7 @@ class RouteService:
             timeMode="None", initialState=self.stored.groupBy("id"))
 
     def _committed(self, before: int) -> list[int]:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/progress")
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        ids = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if n < before:
-                    ids.append(n)
-        return sorted(ids)
+        return committed(self.spark, self.out, before)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Number this batch's effective changes and write its outputs."""
@@ -331,19 +312,7 @@ class SnapshotRouteService:
         self.spark, self.stored, self.revision_log, self.out, self.user = spark, stored, revision_log, out, user
 
     def _committed(self, before: int) -> list[int]:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/progress")
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        ids = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if n < before:
-                    ids.append(n)
-        return sorted(ids)
+        return committed(self.spark, self.out, before)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done = self._committed(batch_id)
@@ -354,13 +323,9 @@ class SnapshotRouteService:
             offsets = self.spark.read.parquet(f"{self.out}/progress/batch_id={done[-1]}")
             first_rev = offsets.first()["next_rev"]
         records = batch.select(*FEED_COLUMNS)
-        seen = records.groupBy("topic_partition").agg(F.max("source_offset").alias("high_offset"))
+        seen = highest_offsets(records, offsets)
         if offsets is not None:
-            high = offsets.select(F.col("topic_partition").alias("_partition"), "high_offset")
-            records = (records.join(high, F.col("topic_partition") == F.col("_partition"), "left")
-                       .where(F.col("high_offset").isNull() | (F.col("source_offset") > F.col("high_offset")))
-                       .select(*FEED_COLUMNS))
-            seen = seen.unionByName(offsets.select("topic_partition", "high_offset"))
+            records = not_applied(records, offsets)
         if first_rev is None:
             first_rev = self.revision_log.agg(F.coalesce(F.max("rev"), F.lit(0)) + 1).first()[0]
         target = f"{self.out}/batches/batch_id={batch_id}"
@@ -371,9 +336,7 @@ class SnapshotRouteService:
         # One row per topic partition, and one without that keeps the revision counter of an empty batch.
         counter = self.spark.createDataFrame([(None, None, next_rev)],
                                              "topic_partition int, high_offset long, next_rev long")
-        marker = (seen.where("topic_partition is not null").groupBy("topic_partition")
-                  .agg(F.max("high_offset").alias("high_offset")).withColumn("next_rev", F.lit(next_rev).cast("long"))
-                  .unionByName(counter))
+        marker = seen.withColumn("next_rev", F.lit(next_rev).cast("long")).unionByName(counter)
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/progress/batch_id={batch_id}")
 
     def table(self) -> DataFrame:

@@ -13,6 +13,7 @@ from keyledger.session import new_work_dir
 from keyledger.sources import tables
 from keyledger.sources.feed import read_feed_raw
 from keyledger.streaming import route_stream as S
+from keyledger.streaming.forwarding import ChangeForwarder
 
 SLICES = 5
 
@@ -70,6 +71,14 @@ def test_suppress_duplicates(spark, sliced):
     same(got, J.suppress_duplicate_changes(spark, root))
 
 
+def test_suppression_of_a_micro_batch_in_several_buckets(spark, sliced):
+    root, folder = sliced
+    out = new_work_dir(spark, "t_buckets")
+    for number in range(SLICES):
+        ChangeForwarder(out, rows_per_bucket=16).process(spark.read.schema(FEED).parquet(f"{folder}/slice{number}"), number)
+    same(spark.read.parquet(f"{out}/forwarded").drop("batch_id"), J.suppress_duplicate_changes(spark, root))
+
+
 def test_hourly_flush(spark, sliced):
     root, folder = sliced
     work = new_work_dir(spark, "t_hourly")
