@@ -43,16 +43,15 @@ TEXT_WIRE_FIELDS = ["airline", "sourceAirport", "destinationAirport", "codeShare
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_NUMBERS = (*_INTEGRAL, "DECIMAL", "DOUBLE", "FLOAT")
+_FRACTIONAL = ("DECIMAL", "DOUBLE", "FLOAT")
+NOTHING = "VOID"
 
 
 def _kind(v: Column) -> Column:
-    """JSON kind of a variant value: the leading word of its schema."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
-
-
-def _is_nullish(v: Column) -> Column:
-    return v.isNull() | F.is_variant_null(v)
+    """JSON kind of a variant value: the leading word of its schema; ``VOID`` for
+    JSON null and for an absent field."""
+    schema = F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
+    return F.coalesce(schema, F.lit(NOTHING))
 
 
 def _number_text(payload: Column, name: str, v: Column) -> Column:
@@ -63,31 +62,23 @@ def _number_text(payload: Column, name: str, v: Column) -> Column:
     return F.when(sent.try_cast("double") == F.try_variant_get(v, "$", "double"), sent).otherwise(v.cast("string"))
 
 
-def _text_field(v: Column, kind: Column, payload: Column, name: str):
-    """(value, bad) of a text field: strings as they are, numbers and booleans
-    as their JSON text, objects and arrays bad."""
-    bad = ~_is_nullish(v) & kind.isin("OBJECT", "ARRAY")
-    value = F.when(_is_nullish(v) | bad, F.lit(None).cast("string")).otherwise(
-        F.when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .when(kind.isin(*_NUMBERS), _number_text(payload, name, v)).otherwise(v.cast("string")))
-    return value, bad
+def _text_field(v: Column, kind: Column, payload: Column, name: str) -> Column:
+    """Value of a text field: strings as they are, numbers and booleans as their
+    JSON text, null for objects and arrays, which are bad."""
+    return (F.when(kind.isin("STRING", "BOOLEAN"), F.variant_get(v, "$", "string"))
+            .when(kind.isin(*_INTEGRAL, *_FRACTIONAL), _number_text(payload, name, v)))
 
 
 def _stops_field(v: Column, kind: Column):
     """(value, bad) of stops: absent, null or '' give 0; integers within 32
     bits; fractions truncate toward zero; integer strings give their number;
     booleans, containers, other strings and out-of-range numbers are bad."""
-    as_long = F.try_variant_get(v, "$", "long")
-    as_double = F.try_variant_get(v, "$", "double")
-    text = java_trim(F.try_variant_get(v, "$", "string"))
-    in_range = lambda x: (x >= INT_MIN) & (x <= INT_MAX)
-    num_string = text.rlike(r"^[+-]?[0-9]+$")
-    string_long = F.when(num_string, text.try_cast("long"))
-    value = (F.when(_is_nullish(v), F.lit(0))
-             .when(kind.isin(*_INTEGRAL) & in_range(as_long), as_long.cast("int"))
-             .when(kind.isin("DECIMAL", "DOUBLE", "FLOAT") & in_range(as_double), as_double.cast("int"))
-             .when((kind == "STRING") & (text == ""), F.lit(0))
-             .when((kind == "STRING") & in_range(string_long), string_long.cast("int")))
+    text = java_trim(F.variant_get(v, "$", "string"))
+    fraction = F.variant_get(v, "$", "double")
+    value = (F.when(kind.isin(*_INTEGRAL), F.try_variant_get(v, "$", "int"))
+             .when(kind == NOTHING, F.lit(0))
+             .when(kind == "STRING", F.when(text == "", F.lit(0)).when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int")))
+             .when(kind.isin(*_FRACTIONAL), F.when(fraction.between(INT_MIN, INT_MAX), fraction.cast("int"))))
     return value, value.isNull()
 
 
@@ -95,12 +86,9 @@ def _time_field(v: Column, kind: Column):
     """(value, bad) of departureTime: absent, null or blank give null; a string
     of exactly ``yyyy-MM-dd HH:mm`` with a real date and time gives that time;
     anything else is bad."""
-    text = F.try_variant_get(v, "$", "string")
-    parsed = parse_wire_time(text)
-    empty = (kind == "STRING") & (java_trim(text) == "")
-    value = F.when(~_is_nullish(v) & (kind == "STRING"), parsed)
-    bad = ~_is_nullish(v) & ~empty & value.isNull()
-    return value, bad
+    text = F.when(kind == "STRING", F.variant_get(v, "$", "string"))
+    value = parse_wire_time(text)
+    return value, (kind != NOTHING) & value.isNull() & F.coalesce(java_trim(text) != "", F.lit(True))
 
 
 def parse_route(value: Column) -> Column:
@@ -133,30 +121,32 @@ def field_kinds(m: Column, new_fields: bool = False) -> list[Column]:
 
 
 def field_values(value: Column) -> list[Column]:
-    """Stage 2: typed value (``_t_<name>``) and bad flag (``_b_<name>``) per
-    field, from the stage-1 columns."""
+    """Stage 2: typed value (``_t_<name>``) per field and ``_bad``, whether any
+    field is bad, from the stage-1 columns.
+
+    ``exists`` keeps this stage out of whole-stage code generation.  There it would be
+    one method of more than 8000 bytes, which the JVM leaves uncompiled; outside, Spark
+    splits it into small ones."""
     cols = []
+    kinds = F.array(*[F.col(f"_k_{name}") for name in TEXT_WIRE_FIELDS])
+    any_bad = F.exists(kinds, lambda kind: kind.isin("OBJECT", "ARRAY"))
     for name in WIRE_FIELDS:
         v, k = F.col(f"_v_{name}"), F.col(f"_k_{name}")
-        if name == "stops":
-            typed, bad = _stops_field(v, k)
-        elif name == "departureTime":
-            typed, bad = _time_field(v, k)
+        if name in TEXT_WIRE_FIELDS:
+            typed = _text_field(v, k, value, name)
         else:
-            typed, bad = _text_field(v, k, value, name)
-        cols += [typed.alias(f"_t_{name}"), bad.alias(f"_b_{name}")]
-    return cols + [is_blank(value).alias("_blank"), F.col("_unknown"), F.col("_malformed")]
+            typed, bad = _stops_field(v, k) if name == "stops" else _time_field(v, k)
+            any_bad = any_bad | bad
+        cols.append(typed.alias(f"_t_{name}"))
+    return cols + [any_bad.alias("_bad"), is_blank(value).alias("_blank"), F.col("_unknown"), F.col("_malformed")]
 
 
 def reject_reason() -> Column:
     """Stage 3: the first failed check, or null for a valid payload."""
-    any_bad = F.lit(False)
-    for name in WIRE_FIELDS:
-        any_bad = any_bad | F.col(f"_b_{name}")
     return (F.when(F.col("_blank"), F.lit(BLANK))
             .when(F.col("_malformed"), F.lit(MALFORMED))
             .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
-            .when(any_bad, F.lit(BAD_FIELD)))
+            .when(F.col("_bad"), F.lit(BAD_FIELD)))
 
 
 def route_columns() -> list[Column]:

@@ -2,13 +2,17 @@
 All payloads below are made up for the test."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from keyledger.functions.jsoncodec import encode_route
-from keyledger.operators.ingest import parse_payloads
+from keyledger.operators.enrich import keyed
+from keyledger.operators.ingest import parse_payloads, valid_records
 from keyledger.plans.route_jobs import decode_strict
+from keyledger.sources.feed import read_feed_raw
 
 CASES = [
     (None, "blank", None),
@@ -134,3 +138,11 @@ def test_kafka_rows_keep_seq_order_per_key(spark):
         for r in p:
             per_key.setdefault(r["key"], []).append(r["value"])
     assert per_key == {"a": ["y", "z"], "b": ["w", "x"]}
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark):
+    """The JVM only interprets a method of more than 8000 bytes."""
+    parsed = keyed(valid_records(parse_payloads(read_feed_raw(spark, data_dir("sf0.001")))))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", parsed._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) <= 8000
