@@ -64,19 +64,21 @@ def validity_periods(history: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A missing row version is counted from the id's history since its last deletion.
     """
-    rows = _bucketed(history).withColumn("_gone", is_delete(F.col("revtype")))
+    # A state ends when the id's next one begins, so times are looked up by starting revision only.
+    # By ending revision, all states that still hold would meet in one task under null.
+    times = _revision_times(revisions, "rev", "valid_from").drop("username")
+    rows = _bucketed(history).join(times, "rev", "left").withColumn("_gone", is_delete(F.col("revtype")))
     rows = with_earlier_totals(rows, {"_rows": F.lit(1), "_lives": F.col("_gone").cast("int")})
     starts = (rows.where("_gone").select("id", (F.col("_lives") + 1).alias("_lives"), (F.col("_rows") + 1).alias("_start")))
-    ahead = Window.partitionBy("id", BUCKET).orderBy("rev")
-    later = (rows.groupBy("id", BUCKET).agg(F.min("rev").alias("_first"))
+    ahead, state = Window.partitionBy("id", BUCKET).orderBy("rev"), F.struct("rev", "valid_from")
+    later = (rows.groupBy("id", BUCKET).agg(F.min_by(state, "rev").alias("_first"))
              .withColumn("_later", F.lead("_first").over(Window.partitionBy("id").orderBy(BUCKET))).drop("_first"))
-    rows = (rows.withColumn("_next", F.lead("rev").over(ahead)).join(later, ["id", BUCKET]).where("not _gone")
+    rows = (rows.withColumn("_next", F.lead(state).over(ahead)).join(later, ["id", BUCKET]).where("not _gone")
             .join(starts, ["id", "_lives"], "left")
             .withColumn("version", F.coalesce("version", F.col("_rows") - F.coalesce("_start", F.lit(0))).cast("long"))
-            .withColumn("valid_from_rev", F.col("rev")).withColumn("valid_to_rev", F.coalesce("_next", "_later")))
-    return (rows.join(_revision_times(revisions, "valid_from_rev", "valid_from").drop("username"), "valid_from_rev", "left")
-            .join(_revision_times(revisions, "valid_to_rev", "valid_to").drop("username"), "valid_to_rev", "left")
-            .select(*TABLE_COLUMNS, "valid_from_rev", "valid_to_rev", "valid_from", "valid_to"))
+            .withColumn("_end", F.coalesce("_next", "_later")))
+    return rows.select(*TABLE_COLUMNS, F.col("rev").alias("valid_from_rev"), F.col("_end.rev").alias("valid_to_rev"),
+                       "valid_from", F.col("_end.valid_from").alias("valid_to"))
 
 
 def version_gaps(history: DataFrame) -> DataFrame:
