@@ -41,7 +41,10 @@ def sender_conflicts(spark: SparkSession, root: str, rows_per_bucket: int = ROWS
 def undated_route_matches(spark: SparkSession, root: str) -> DataFrame:
     """For each record sent without a departure time, the next known flight that
     it may mean: the 06:00 default can create routes that never fly."""
-    return next_known_departures(_keyed(spark, root), tables.route_current(spark, root))
+    # Written, as the search reads the records twice and would parse them each time.
+    records = cut_lineage(_keyed(spark, root).select(
+        "seq", "id", "ingest_ts", "airline", "source_airport", "destination_airport", "departure_time", "defaulted"), "records")
+    return next_known_departures(records, tables.route_current(spark, root))
 
 
 def replay_quarantine(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> str:
