@@ -23,14 +23,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.jsoncodec import encode_route
 from keyledger.functions.timeslot import epoch_millis
-from keyledger.operators.enrich import keyed
+from keyledger.operators.enrich import CHANGELOG_COLUMNS, keyed, output_records
 from keyledger.operators.ingest import enforce_required, parse_payloads
 from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, plan_buckets
 from keyledger.operators.upsert import (DEFAULT_USER, classify_changes, final_table, first_rev_after,
                                         history_rows, number_transactions)
-from keyledger.sources.feed import FEED_COLUMNS, distinct_records
+from keyledger.sources.feed import FEED_COLUMNS, distinct_records, spread_records
 from keyledger.functions.text import upper_root
 
 STAGED_VALID = ["seq", "ingest_ts", "key", "id", "airline", "source_airport", "destination_airport",
@@ -98,23 +97,20 @@ def changes_from(valid: DataFrame, spec: BucketSpec) -> DataFrame:
         spec.column(F.col("seq")).alias(BUCKET))
 
 
-def topic_records(valid: DataFrame) -> DataFrame:
-    """Keyed output records, the enriched route as sent, encoded as wire JSON."""
-    value = encode_route(*[F.col(c) for c in ["airline", "source_airport", "destination_airport",
-                                                "code_share", "stops", "equipment", "departure_time"]])
-    return valid.select("seq", F.col("id").alias("key"), value.alias("value"))
-
-
-def publish_order(records: DataFrame, drop_copies: bool = False) -> DataFrame:
+def publish_order(records: DataFrame) -> DataFrame:
     """Records laid out for publishing: range-partitioned on (key, seq) and
     sorted, so a key's records are in seq order across the files in partition
     order, and a hot key is split over several partitions instead of one.
-    With ``drop_copies``, repeated (key, seq) records are dropped within the
-    range partitions (no further shuffle)."""
-    ranged = records.repartitionByRange("key", "seq")
-    if drop_copies:
-        ranged = ranged.dropDuplicates(["key", "seq"])
-    return ranged.sortWithinPartitions("key", "seq")
+    ``records`` are read twice, first for the bounds of the ranges."""
+    return records.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+
+
+def topic_records(valid: DataFrame) -> DataFrame:
+    """Keyed output records in publishing order, the enriched route as sent encoded
+    as wire JSON.  Copies of a record are dropped within the ranges, without a
+    further shuffle."""
+    ranged = valid.select(*CHANGELOG_COLUMNS).repartitionByRange("id", "seq").dropDuplicates(["id", "seq"])
+    return output_records(ranged.sortWithinPartitions("id", "seq"))
 
 
 def revisions_of(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
@@ -129,16 +125,10 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
                    text_limit: int | None = None) -> LoadPaths:
     """Run the whole load; see the module docstring for the outputs."""
     paths = LoadPaths(out_dir)
-    # Replayed copies are not removed up front when the feed arrives in enough
-    # splits (that would shuffle the whole feed): the quarantine drops them
-    # among the few rejected rows, the classification inside its own
-    # partitioning, the topic inside its range partitions.  A feed in fewer
-    # splits than cores is shuffled once (dropping copies on the way), so the
-    # parse runs on every core.
-    records = raw_feed
-    if raw_feed.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        records = distinct_records(raw_feed)
-    stage_records(records, require_fields=require_fields, text_limit=text_limit).write.mode("overwrite").parquet(paths.staged)
+    # Copies that remain are dropped later without a shuffle of the whole feed: by the
+    # quarantine among the few rejected rows, by the classification inside its own
+    # partitioning, by the topic inside its range partitions.
+    stage_records(spread_records(raw_feed), require_fields=require_fields, text_limit=text_limit).write.mode("overwrite").parquet(paths.staged)
     staged = spark.read.parquet(paths.staged)
     distinct_records(staged_rejected(staged)).write.mode("overwrite").parquet(paths.quarantine)
 
@@ -155,5 +145,5 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
     revisions_of(spark.read.parquet(paths.history), user).write.mode("overwrite").parquet(paths.revisions)
     final_table(stored, events, ["seq"]).write.mode("overwrite").parquet(paths.routes)
     # Published after the table is written; one key's records stay in seq order.
-    publish_order(topic_records(valid), drop_copies=True).write.mode("overwrite").parquet(paths.topic)
+    topic_records(valid).write.mode("overwrite").parquet(paths.topic)
     return paths

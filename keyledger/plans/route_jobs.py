@@ -23,7 +23,7 @@ from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, pl
 from keyledger.operators.removal import remove_routes
 from keyledger.operators.upsert import (classify_changes, final_table, first_rev_after, history_rows,
                                         number_transactions, version_report)
-from keyledger.plans.load import LoadPaths, changes_from, publish_order, revisions_of, run_route_load
+from keyledger.plans.load import LoadPaths, changes_from, revisions_of, run_route_load, topic_records
 from keyledger.schemas import HISTORY_COLUMNS
 from keyledger.session import cut_lineage, new_work_dir
 from keyledger.sources import feed as feed_source
@@ -51,6 +51,13 @@ def _keyed(spark: SparkSession, root: str, day: Column | None = None) -> DataFra
     return enrich.keyed(_valid(spark, root), day)
 
 
+def _keyed_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed records in which copies may remain, for work that drops them in a
+    shuffle of its own: the payloads are then not shuffled."""
+    records = feed_source.spread_records(feed_source.read_feed_raw(spark, root))
+    return enrich.keyed(ingest.valid_records(ingest.parse_payloads(records)))
+
+
 def read_route_feed(spark: SparkSession, root: str) -> DataFrame:
     """The topic's records once each (replayed copies dropped), fixed schema."""
     return _records(spark, root).select(*feed_source.FEED_COLUMNS)
@@ -132,8 +139,9 @@ def route_changelog(spark: SparkSession, root: str) -> DataFrame:
 def route_output_topic(spark: SparkSession, root: str) -> DataFrame:
     """The keyed JSON records published downstream, written in seq order per key."""
     path = new_work_dir(spark, "topic")
-    out = enrich.output_records(_keyed(spark, root))
-    publish_order(out).write.mode("overwrite").parquet(path)
+    # Written first: the search for the bounds of the ranges would parse the feed once more.
+    changes = cut_lineage(enrich.changelog(_keyed_with_copies(spark, root)), "changes")
+    topic_records(changes).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -148,7 +156,8 @@ def changelog_latest_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def suppress_duplicate_changes(spark: SparkSession, root: str,
                                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     spec = plan_buckets(feed_source.read_feed_raw(spark, root), "seq", rows_per_bucket)
-    return state.suppress_unchanged(_read_often(enrich.changelog(_keyed(spark, root)), spec), spec)
+    # A copy follows its record in seq order with equal fields, so it is dropped as unchanged.
+    return state.suppress_unchanged(_read_often(enrich.changelog(_keyed_with_copies(spark, root)), spec), spec)
 
 
 def records_per_route(spark: SparkSession, root: str) -> DataFrame:
@@ -169,8 +178,9 @@ def _read_often(changes: DataFrame, spec: BucketSpec) -> DataFrame:
 
 def _events(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     spec = plan_buckets(feed_source.read_feed_raw(spark, root), "seq", rows_per_bucket)
-    changes = _read_often(changes_from(_keyed(spark, root), spec), spec)
-    return classify_changes(tables.route_current(spark, root), changes, ["seq"], "ingest_ts", single_bucket=spec.single)
+    changes = _read_often(changes_from(_keyed_with_copies(spark, root), spec), spec)
+    return classify_changes(tables.route_current(spark, root), changes, ["seq"], "ingest_ts", single_bucket=spec.single,
+                            with_copies=True)
 
 
 def detect_effective_changes(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -8,7 +8,8 @@ from keyledger.operators.ordering import plan_buckets
 from keyledger.operators.upsert import classify_changes, first_rev_after, number_transactions, version_report
 from keyledger.plans import route_jobs as J
 from keyledger.plans.load import changes_from
-from keyledger.plans.repair_jobs import sender_conflicts
+from keyledger.plans.history_jobs import route_timeline
+from keyledger.plans.repair_jobs import sender_conflicts, undated_route_matches
 from keyledger.sources import tables
 from keyledger.sources.feed import read_feed_raw
 
@@ -69,3 +70,27 @@ def test_bucketed_work_reads_written_changes(spark, job):
     """Behind the parser the planner takes a large feed for a small one, and broadcasts it."""
     p = plan(job(spark, data_dir("sf0.001"), rows_per_bucket=64))
     assert "from_json" not in p and "Scan ExistingRDD" not in p
+
+
+def test_undated_matches_parse_the_feed_once(spark):
+    assert "from_json" not in plan(undated_route_matches(spark, data_dir("sf0.001")))
+
+
+def test_output_topic_is_ordered_from_written_changes(spark, monkeypatch):
+    """Laying records out in ranges reads them twice."""
+    read, topic_records = [], J.topic_records
+    monkeypatch.setattr(J, "topic_records", lambda changes: read.append(plan(changes)) or topic_records(changes))
+    J.route_output_topic(spark, data_dir("sf0.001"))
+    assert len(read) == 1 and "from_json" not in read[0]
+
+
+def test_payloads_in_enough_splits_are_not_shuffled(spark, tmp_path):
+    splits = 4 * spark.sparkContext.defaultParallelism
+    read_feed_raw(spark, data_dir("sf0.001")).repartition(splits).write.parquet(f"{tmp_path}/route_feed.parquet")
+    assert "Exchange" not in plan(J._keyed_with_copies(spark, str(tmp_path)))
+
+
+def test_timeline_joins_no_missing_revision(spark):
+    """By the revision that ends a state, all states that still hold would meet in one task."""
+    joins = [line for line in plan(route_timeline(spark, data_dir("sf0.001"))).split("\n") if "Join" in line]
+    assert joins and not any("valid_to_rev" in line for line in joins)
