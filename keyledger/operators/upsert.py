@@ -211,15 +211,17 @@ def revision_rows(numbered: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
             .select("rev", epoch_millis(F.col("_t")).alias("revtstmp"), F.lit(user).alias("username")))
 
 
-def final_table(stored: DataFrame, events: DataFrame, order: list[str]) -> DataFrame:
+def final_table(stored: DataFrame, events: DataFrame, order: list[str],
+                fields: list[str] = STORED_FIELDS) -> DataFrame:
     """The table after all changes: each changed id takes the after-image of
-    its last effective change; every other stored row stays as it was."""
-    image = F.struct(*STORED_FIELDS)
+    its last effective change; every other stored row stays as it was.
+    ``events`` may lack columns that are not among ``fields``."""
+    image = F.struct(*fields)
     latest = (effective(events).groupBy("id")
               .agg(F.max_by(image, F.struct(*order)).alias("_img")))
     joined = stored_state(stored).join(latest, "id", "full_outer")
     img, st = F.col("_img"), F.col("_stored")
-    return joined.select("id", *[F.when(img.isNotNull(), img[c]).otherwise(st[c]).alias(c) for c in STORED_FIELDS])
+    return joined.select("id", *[F.when(img.isNotNull(), img[c]).otherwise(st[c]).alias(c) for c in fields])
 
 
 def apply_history(stored: DataFrame, history: DataFrame) -> DataFrame:

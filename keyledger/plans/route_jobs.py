@@ -214,11 +214,12 @@ def route_revisions_append(spark: SparkSession, root: str, rows_per_bucket: int
 
 def audit_stamps(spark: SparkSession, root: str) -> DataFrame:
     """Creation and modification stamps of every id the feed touched."""
-    # Used twice below: checkpointed so the feed is parsed once.
-    events = cut_lineage(_events(spark, root))
-    table = final_table(tables.route_current(spark, root), events, ["seq"])
+    stamps = ["created_at", "created_by", "updated_at", "updated_by"]
+    # Used twice below: written so the feed is parsed once.
+    events = cut_lineage(_events(spark, root).select("id", "seq", "change", *stamps))
+    table = final_table(tables.route_current(spark, root), events, ["seq"], stamps)
     touched = events.select("id").distinct()
-    return table.join(touched, "id", "left_semi").select("id", "created_at", "created_by", "updated_at", "updated_by")
+    return table.join(touched, "id", "left_semi")
 
 
 def upsert_routes(spark: SparkSession, root: str) -> DataFrame:
