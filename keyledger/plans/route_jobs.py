@@ -21,7 +21,7 @@ from keyledger.operators import enrich, history, ingest, lookup, quality, state
 from keyledger.operators.lists import DAY_ORDER, LIST_ORDER, daily_changes, epoch_micros_ntz, list_changes
 from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, plan_buckets
 from keyledger.operators.removal import remove_routes
-from keyledger.operators.upsert import (classify_changes, final_table, first_rev_after, history_rows,
+from keyledger.operators.upsert import (NONE, classify_changes, final_table, first_rev_after, history_rows,
                                         number_transactions, version_report)
 from keyledger.plans.load import LoadPaths, changes_from, revisions_of, run_route_load, topic_records
 from keyledger.schemas import HISTORY_COLUMNS
@@ -236,12 +236,13 @@ def table_sink_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The per-record transactions a relational sink runs: for each valid
     record its statement (insert, update or none), the version it expects to
     find (optimistic lock) and the version it leaves, and its revision."""
-    events = cut_lineage(_events(spark, root))
+    events = cut_lineage(_events(spark, root).select("seq", "id", BUCKET, "change", "version"))
     numbered = number_transactions(events, ["seq"], first_rev_after(tables.revision_info(spark, root)), True)
-    revs = numbered.select("seq", "rev")
+    # Changes without effect have no revision; they are added, not joined.
+    unchanged = events.where(F.col("change") == NONE).withColumn("rev", F.lit(None).cast("long"))
     expected = F.when(F.col("change") == "insert", F.lit(None).cast("long")).when(
         F.col("change") == "update", F.col("version") - 1).otherwise(F.col("version"))
-    return (events.join(revs, "seq", "left")
+    return (numbered.unionByName(unchanged)
             .select("seq", "id", F.col("change").alias("statement"), expected.alias("expected_version"),
                     "version", "rev"))
 

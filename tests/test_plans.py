@@ -94,3 +94,15 @@ def test_timeline_joins_no_missing_revision(spark):
     """By the revision that ends a state, all states that still hold would meet in one task."""
     joins = [line for line in plan(route_timeline(spark, data_dir("sf0.001"))).split("\n") if "Join" in line]
     assert joins and not any("valid_to_rev" in line for line in joins)
+
+
+def test_transactions_are_not_joined_back_to_their_changes(spark):
+    joins = [line for line in plan(J.table_sink_transactions(spark, data_dir("sf0.001"))).split("\n") if "Join" in line]
+    assert joins and not any("[seq#" in line for line in joins)
+
+
+def test_audit_stamps_write_no_routes(spark, monkeypatch):
+    written, cut_lineage = [], J.cut_lineage
+    monkeypatch.setattr(J, "cut_lineage", lambda df, *name: written.append(df.columns) or cut_lineage(df, *name))
+    J.audit_stamps(spark, data_dir("sf0.001"))
+    assert written == [["id", "seq", "change", "created_at", "created_by", "updated_at", "updated_by"]]
