@@ -4,9 +4,13 @@ Decoding follows a strict object mapper: a payload is one JSON object (text
 after its closing brace is ignored), only the seven known field names are
 allowed (case-sensitive), text fields take strings or scalar JSON text, and a
 bad field rejects the whole record.  Of a repeated field name the last value
-counts.  Each payload is parsed once, into a map of field name to VARIANT, so the
-JSON type of every field is known.  A number in a text field keeps its digits as
-sent (``1.50``, ``1e5``), which are cut from the payload.
+counts.  A number in a text field keeps its digits as sent (``1.50``, ``1e5``),
+which are cut from the payload.
+
+Each payload is parsed once.  A plain one, which :func:`plain_payload` tells by its
+form, has nothing left to check but its date, so its fields are read as text.  Any
+other is parsed into a map of field name to VARIANT, so the JSON type of every field
+is known; that takes several times as long.
 """
 
 from __future__ import annotations
@@ -47,6 +51,20 @@ _FRACTIONAL = ("DECIMAL", "DOUBLE", "FLOAT")
 NOTHING = "VOID"
 
 
+# A plain payload: an object of known fields only, with strings free of escapes and
+# control characters, a short natural number of stops and a time of the right form.
+_S = r"[ \t\r\n]*"
+_PLAIN_FIELD = (rf'(?:"(?:{"|".join(TEXT_WIRE_FIELDS)})"{_S}:{_S}"[^"\\\x00-\x1F]*"'
+                rf'|"departureTime"{_S}:{_S}"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}"'
+                rf'|"stops"{_S}:{_S}(?:0|[1-9][0-9]{{0,8}})){_S}')
+PLAIN_PAYLOAD = rf"^{_S}\{{{_S}{_PLAIN_FIELD}(?:,{_S}{_PLAIN_FIELD})*+\}}{_S}\z"
+
+
+def plain_payload(value: Column) -> Column:
+    """The payload if it is plain, else null."""
+    return F.when(value.rlike(PLAIN_PAYLOAD), value)
+
+
 def _kind(v: Column) -> Column:
     """JSON kind of a variant value: the leading word of its schema; ``VOID`` for
     JSON null and for an absent field."""
@@ -102,51 +120,62 @@ FIELD_COLUMNS = {"airline": "airline", "sourceAirport": "source_airport",
                  "stops": "stops", "equipment": "equipment", "departureTime": "departure_time"}
 
 
-def field_kinds(m: Column, new_fields: bool = False) -> list[Column]:
-    """Stage 1 of decoding: each field's last VARIANT (``_v_<name>``) and its JSON
-    kind (``_k_<name>``), plus ``_unknown`` for field names outside the seven.
-    With ``new_fields``, only those that differ from one of the seven in case count."""
+def field_kinds(m: Column, new_fields: bool = False) -> Column:
+    """Stage 1 of decoding, a struct: each field's last VARIANT (``v_<name>``) and its
+    JSON kind (``k_<name>``), plus ``unknown`` for field names outside the seven.
+    With ``new_fields``, only those that differ from one of the seven in case count.
+    Null, without any work, where ``m`` is."""
     cols = []
     names, values = F.map_keys(m), F.map_values(m)
     for name in WIRE_FIELDS:
         # Counted from the end; an absent name points behind the last value, which gives null.
         v = F.get(values, (F.size(names) - F.array_position(F.reverse(names), name)).cast("int"))
-        cols += [v.alias(f"_v_{name}"), _kind(v).alias(f"_k_{name}")]
-    others = F.array_except(names, F.array(*[F.lit(n) for n in WIRE_FIELDS]))
+        cols += [v.alias(f"v_{name}"), _kind(v).alias(f"k_{name}")]
+    # ``filter`` keeps this stage out of whole-stage code generation, see field_values.
+    others = F.filter(names, lambda n: ~n.isin(*WIRE_FIELDS))
     unknown = F.size(others) > 0
     if new_fields:
         lower = F.transform(others, lambda n: F.translate(n, ascii_uppercase, ascii_lowercase))
         unknown = F.arrays_overlap(lower, F.array(*[F.lit(n.lower()) for n in WIRE_FIELDS]))
-    return cols + [unknown.alias("_unknown"), m.isNull().alias("_malformed")]
+    return F.when(m.isNotNull(), F.struct(*cols, unknown.alias("unknown")))
 
 
-def field_values(value: Column) -> list[Column]:
-    """Stage 2: typed value (``_t_<name>``) per field and ``_bad``, whether any
-    field is bad, from the stage-1 columns.
+def field_values(kinds: Column, value: Column) -> Column:
+    """Stage 2, a struct: typed value (``<name>``) per field and ``bad``, whether any
+    field is bad, from the struct of stage 1; null where that is.
 
     ``exists`` keeps this stage out of whole-stage code generation.  There it would be
     one method of more than 8000 bytes, which the JVM leaves uncompiled; outside, Spark
     splits it into small ones."""
     cols = []
-    kinds = F.array(*[F.col(f"_k_{name}") for name in TEXT_WIRE_FIELDS])
-    any_bad = F.exists(kinds, lambda kind: kind.isin("OBJECT", "ARRAY"))
+    any_bad = F.exists(F.array(*[kinds[f"k_{name}"] for name in TEXT_WIRE_FIELDS]), lambda kind: kind.isin("OBJECT", "ARRAY"))
     for name in WIRE_FIELDS:
-        v, k = F.col(f"_v_{name}"), F.col(f"_k_{name}")
+        v, k = kinds[f"v_{name}"], kinds[f"k_{name}"]
         if name in TEXT_WIRE_FIELDS:
             typed = _text_field(v, k, value, name)
         else:
             typed, bad = _stops_field(v, k) if name == "stops" else _time_field(v, k)
             any_bad = any_bad | bad
-        cols.append(typed.alias(f"_t_{name}"))
-    return cols + [any_bad.alias("_bad"), is_blank(value).alias("_blank"), F.col("_unknown"), F.col("_malformed")]
-
-
-def reject_reason() -> Column:
-    """Stage 3: the first failed check, or null for a valid payload."""
-    return (F.when(F.col("_blank"), F.lit(BLANK))
-            .when(F.col("_malformed"), F.lit(MALFORMED))
-            .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
-            .when(F.col("_bad"), F.lit(BAD_FIELD)))
+        cols.append(typed.alias(name))
+    return F.when(kinds.isNotNull(), F.struct(*cols, any_bad.alias("bad"), kinds["unknown"].alias("unknown")))
+
+
+def decided_route(value: Column, values: Column) -> Column:
+    """Stage 3, a struct: ``reject_reason``, the first failed check or null for a valid
+    payload, and the typed fields, from the texts of a plain payload (``_p_<name>``)
+    or the struct of stage 2."""
+    texts = {name: F.col(f"_p_{name}") for name in WIRE_FIELDS}
+    # A plain payload has at least one field; without one, all texts are null.
+    plain = F.coalesce(*texts.values()).isNotNull()
+    typed = texts | {"stops": F.coalesce(texts["stops"].cast("int"), F.lit(0)),
+                     "departureTime": texts["departureTime"].try_cast("timestamp_ntz")}
+    reason = (F.when(plain, F.when(texts["departureTime"].isNotNull() & typed["departureTime"].isNull(), F.lit(BAD_FIELD)))
+              .when(is_blank(value), F.lit(BLANK))
+              .when(values.isNull(), F.lit(MALFORMED))
+              .when(values["unknown"], F.lit(UNKNOWN_FIELD))
+              .when(values["bad"], F.lit(BAD_FIELD)))
+    return F.struct(reason.alias("reject_reason"),
+                    *[F.when(plain, typed[name]).otherwise(values[name]).alias(f"_t_{name}") for name in WIRE_FIELDS])
 
 
 def route_columns() -> list[Column]:

@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Wire format of a departure time: exactly yyyy-MM-dd HH:mm.
-WIRE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
+WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def parse_wire_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` to TIMESTAMP_NTZ; null unless the text is exactly that
     form with a real calendar date, hour 00-23 and minute 00-59."""
-    part = lambda pos, n: F.substring(text, pos, n).cast("int")
-    return F.when(
-        text.rlike(WIRE_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0)),
-    )
+    return F.when(text.rlike(WIRE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def at_six(day: Column) -> Column:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyledger.functions.jsoncodec import (FIELD_COLUMNS, REJECT_REASONS, field_kinds, field_values, parse_route,
-                                            reject_reason, route_columns)
+from keyledger.functions.jsoncodec import (REJECT_REASONS, decided_route, field_kinds, field_values, parse_route,
+                                            plain_payload, route_columns)
 from keyledger.functions.text import is_blank
-from keyledger.schemas import ROUTE_FIELDS, TEXT_LIMIT
+from keyledger.schemas import ROUTE_FIELDS, TEXT_LIMIT, WIRE_FIELDS
 from keyledger.sources.feed import FEED_COLUMNS
 
 PARSED_COLUMNS = FEED_COLUMNS + ["reject_reason"] + ROUTE_FIELDS
@@ -21,19 +21,21 @@ PARSED_COLUMNS = FEED_COLUMNS + ["reject_reason"] + ROUTE_FIELDS
 def parse_payloads(records: DataFrame, new_fields: bool = False) -> DataFrame:
     """Feed records plus ``reject_reason`` and the seven typed route columns.
 
-    The JSON parse sits behind a one-element generator, so filters on its
-    results cannot be pushed below it and copy the parse; each payload is
-    parsed exactly once.  With ``new_fields``, unknown fields are left out
-    instead of rejecting the record, unless a name is a known one in other case.
+    Both JSON parses, of plain payloads and of the others, sit behind one-element
+    generators, so filters on their results cannot be pushed below them and copy
+    the parse; each payload is parsed exactly once.  With ``new_fields``, unknown
+    fields are left out instead of rejecting the record, unless a name is a known
+    one in other case.
     """
-    with_map = records.select(*FEED_COLUMNS, F.explode(F.array(parse_route(F.col("value")))).alias("_fields"))
-    kinds = with_map.select(*FEED_COLUMNS, *field_kinds(F.col("_fields"), new_fields))
-    values = kinds.select(*FEED_COLUMNS, *field_values(F.col("value")))
-    # The reason goes through a second one-element generator as well: a filter
+    value, texts = F.col("value"), [f"_p_{name}" for name in WIRE_FIELDS]
+    plain = records.select(*FEED_COLUMNS, F.json_tuple(plain_payload(value), *WIRE_FIELDS).alias(*texts))
+    others = F.when(F.coalesce(*texts).isNull(), value)
+    with_map = plain.select(*FEED_COLUMNS, *texts, F.explode(F.array(parse_route(others))).alias("_fields"))
+    kinds = with_map.select(*FEED_COLUMNS, *texts, field_kinds(F.col("_fields"), new_fields).alias("_kinds"))
+    values = kinds.select(*FEED_COLUMNS, *texts, field_values(F.col("_kinds"), value).alias("_values"))
+    # The reason goes through one more one-element generator as well: a filter
     # on it then stays above, instead of being inlined into the scan stage.
-    decided = F.struct(reject_reason().alias("reject_reason"),
-                       *[F.col(f"_t_{n}").alias(f"_t_{n}") for n in FIELD_COLUMNS])
-    reasons = values.select(*FEED_COLUMNS, F.inline(F.array(decided)))
+    reasons = values.select(*FEED_COLUMNS, F.inline(F.array(decided_route(value, F.col("_values")))))
     return reasons.select(*FEED_COLUMNS, "reject_reason", *route_columns())
 
 

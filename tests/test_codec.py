@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from keyledger.functions.jsoncodec import encode_route
+from keyledger.functions.jsoncodec import encode_route, plain_payload
 from keyledger.operators.enrich import keyed
 from keyledger.operators.ingest import parse_payloads, valid_records
 from keyledger.plans.route_jobs import decode_strict
@@ -116,6 +116,20 @@ def test_parse_runs_json_once(spark):
     assert plan.count("from_json") == 1
 
 
+def test_plain_payloads_skip_the_general_parser(spark):
+    plain = ['{"airline":"BA","sourceAirport":"lhr","stops":2,"equipment":"738","departureTime":"2024-06-01 14:23"}',
+             ' { "codeShare" : "" , "stops":0 , "stops":7 }\n', '{"airline":"Zürich, \'x\' {}"}']
+    others = ["{}", '{"airline":null}', '{"airline":"a\\nb"}', '{"stops":-1}', '{"stops":1.0}', '{"stops":"1"}', '{"gate":"A"}',
+              '{"equipment":738}', '{"airline":"BA"} x', '{"airline":"BA",}', '{"departureTime":""}', "", None]
+    df = spark.createDataFrame([(v,) for v in plain + others], "value string")
+    assert [r[0] for r in df.select(plain_payload(F.col("value"))).collect()] == plain + [None] * len(others)
+    got = parsed_rows(spark, [*plain, '{"departureTime":"2023-02-29 10:00"}'])
+    assert [got[i]["reject_reason"] for i in range(4)] == [None, None, None, "bad_field"]
+    assert (got[0]["stops"], got[0]["departure_time"]) == (2, dt.datetime(2024, 6, 1, 14, 23))
+    assert (got[1]["stops"], got[1]["code_share"]) == (7, "")
+    assert (got[2]["stops"], got[2]["airline"]) == (0, "Zürich, 'x' {}")
+
+
 def test_required_fields_are_opt_in(spark):
     from keyledger.operators.ingest import enforce_required
     values = ['{"airline":"BA","sourceAirport":"LHR","destinationAirport":"JFK"}',
