@@ -287,13 +287,15 @@ def bulk_upsert_history(spark: SparkSession, root: str, rows_per_bucket: int = R
 
 
 def _daily(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
-    rows = enrich.table_rows(_keyed(spark, root))
+    # Copies of a record have equal values, so any of them may stand for its day.
+    rows = enrich.table_rows(_keyed_with_copies(spark, root))
     # Per (day, id) changes, written once: bucket planning and the load both read them.
     changes = cut_lineage(daily_changes(rows).withColumn("_order_value", F.unix_date("day").cast("long")))
     spec = plan_buckets(changes, "_order_value", rows_per_bucket)
     changes = changes.withColumn(BUCKET, spec.column(F.col("_order_value")))
     stored = tables.route_current(spark, root)
-    return stored, classify_changes(stored, changes, DAY_ORDER, "ingest_ts", single_bucket=spec.single)
+    # An id has one change a day at most, so its changes fit one window however large the feed is.
+    return stored, classify_changes(stored, changes, DAY_ORDER, "ingest_ts", single_bucket=True)
 
 
 def daily_batch_load(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -106,3 +106,13 @@ def test_audit_stamps_write_no_routes(spark, monkeypatch):
     monkeypatch.setattr(J, "cut_lineage", lambda df, *name: written.append(df.columns) or cut_lineage(df, *name))
     J.audit_stamps(spark, data_dir("sf0.001"))
     assert written == [["id", "seq", "change", "created_at", "created_by", "updated_at", "updated_by"]]
+
+
+def test_daily_load_shuffles_no_payloads(spark, tmp_path, monkeypatch):
+    splits = 4 * spark.sparkContext.defaultParallelism
+    read_feed_raw(spark, data_dir("sf0.001")).repartition(splits).write.parquet(f"{tmp_path}/route_feed.parquet")
+    tables.route_current(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/route_current.parquet")
+    written, cut_lineage = [], J.cut_lineage
+    monkeypatch.setattr(J, "cut_lineage", lambda df, *name: written.append(plan(df)) or cut_lineage(df, *name))
+    J._daily(spark, str(tmp_path))
+    assert len(written) == 1 and written[0].count("Exchange") == 1
