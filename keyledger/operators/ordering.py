@@ -40,6 +40,11 @@ class BucketSpec:
     def column(self, order_value: Column) -> Column:
         return F.floor((order_value - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
+    def split(self, parts: int = 16) -> BucketSpec:
+        """Each range cut into ``parts``, for work that does without ``single``:
+        a bucket is numbered in one task."""
+        return BucketSpec(self.low, max(1, self.width // parts))
+
 
 def plan_buckets(order_values: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                  max_buckets: int = MAX_BUCKETS) -> BucketSpec:

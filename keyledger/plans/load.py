@@ -134,7 +134,7 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
 
     valid = staged_valid(staged)
     spec = plan_buckets(valid, "seq", rows_per_bucket)
-    events = classify_changes(stored, changes_from(valid, spec), ["seq"], "ingest_ts", user, spec.single,
+    events = classify_changes(stored, changes_from(valid, spec.split()), ["seq"], "ingest_ts", user, spec.single,
                               with_copies=True)
     events.write.mode("overwrite").parquet(paths.events)
     events = spark.read.parquet(paths.events)

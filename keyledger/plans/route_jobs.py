@@ -178,7 +178,7 @@ def _read_often(changes: DataFrame, spec: BucketSpec) -> DataFrame:
 
 def _events(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     spec = plan_buckets(feed_source.read_feed_raw(spark, root), "seq", rows_per_bucket)
-    changes = _read_often(changes_from(_keyed_with_copies(spark, root), spec), spec)
+    changes = _read_often(changes_from(_keyed_with_copies(spark, root), spec.split()), spec)
     return classify_changes(tables.route_current(spark, root), changes, ["seq"], "ingest_ts", single_bucket=spec.single,
                             with_copies=True)
 

@@ -116,3 +116,9 @@ def test_daily_load_shuffles_no_payloads(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(J, "cut_lineage", lambda df, *name: written.append(plan(df)) or cut_lineage(df, *name))
     J._daily(spark, str(tmp_path))
     assert len(written) == 1 and written[0].count("Exchange") == 1
+
+
+def test_a_small_load_is_numbered_by_several_tasks(spark):
+    """All rows of a bucket are numbered in one task."""
+    events = spark.read.parquet(J.feed_load(spark, data_dir("sf0.001")).events)
+    assert events.select("_bucket").distinct().count() > 8
