@@ -119,6 +119,11 @@ def revisions_of(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
             .select("rev", epoch_millis(F.col("_t")).alias("revtstmp"), F.lit(user).alias("username")))
 
 
+def one_change_revisions(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
+    """:func:`revisions_of` for history in which every row has a revision of its own."""
+    return history.select("rev", epoch_millis(F.col("updated_at")).alias("revtstmp"), F.lit(user).alias("username"))
+
+
 def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame, revision_log: DataFrame,
                    out_dir: str, user: str = DEFAULT_USER, rows_per_bucket: int = ROWS_PER_BUCKET,
                    first_rev: Column | int | None = None, require_fields: bool = False,
@@ -142,7 +147,7 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
     start = first_rev if first_rev is not None else first_rev_after(revision_log)
     history_rows(number_transactions(events, ["seq"], start, one_change_per_transaction=True)) \
         .write.mode("overwrite").parquet(paths.history)
-    revisions_of(spark.read.parquet(paths.history), user).write.mode("overwrite").parquet(paths.revisions)
+    one_change_revisions(spark.read.parquet(paths.history), user).write.mode("overwrite").parquet(paths.revisions)
     final_table(stored, events, ["seq"]).write.mode("overwrite").parquet(paths.routes)
     # Published after the table is written; one key's records stay in seq order.
     topic_records(valid).write.mode("overwrite").parquet(paths.topic)

@@ -7,7 +7,7 @@ from conftest import data_dir
 from keyledger.operators.ordering import plan_buckets
 from keyledger.operators.upsert import classify_changes, first_rev_after, number_transactions, version_report
 from keyledger.plans import route_jobs as J
-from keyledger.plans.load import changes_from
+from keyledger.plans.load import changes_from, one_change_revisions
 from keyledger.plans.history_jobs import route_timeline
 from keyledger.plans.repair_jobs import sender_conflicts, undated_route_matches
 from keyledger.sources import tables
@@ -122,3 +122,10 @@ def test_a_small_load_is_numbered_by_several_tasks(spark):
     """All rows of a bucket are numbered in one task."""
     events = spark.read.parquet(J.feed_load(spark, data_dir("sf0.001")).events)
     assert events.select("_bucket").distinct().count() > 8
+
+
+def test_revisions_of_single_changes_are_not_grouped(spark):
+    history = spark.sql("select 7L as rev, timestamp_ntz'1970-01-01 00:00:01.5' as updated_at")
+    revisions = one_change_revisions(history)
+    assert "Exchange" not in plan(revisions)
+    assert [tuple(r) for r in revisions.collect()] == [(7, 1500, "system")]
