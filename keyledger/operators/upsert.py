@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions.timeslot import epoch_millis
-from keyledger.operators.ordering import BUCKET, number_in_order, same_values
+from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, number_in_order, same_values
 from keyledger.schemas import (HISTORY_COLUMNS, IDENTITY_FIELDS, MUTABLE_FIELDS, REVTYPE_INSERT,
                                REVTYPE_UPDATE, TABLE_COLUMNS)
 
@@ -129,6 +129,25 @@ def classify_changes(stored: DataFrame, changes: DataFrame, order: list[str], cl
                      *_after_image(clock, user), "version")
 
 
+# Ids are counted in groups of equal hash, so the counts stay small whatever the number of ids.
+ID_GROUPS = 1 << 16
+
+
+def classify_by_id(stored: DataFrame, changes: DataFrame, order: list[str], clock: str, few: bool,
+                   user: str = DEFAULT_USER, rows_per_task: int = ROWS_PER_BUCKET // 4) -> DataFrame:
+    """:func:`classify_changes`, copies allowed, with one window per id, which shuffles
+    the changes once.  Unless they are ``few``, ids in groups of more than
+    ``rows_per_task`` changes are worked on per bucket; to find these, the changes are
+    read once more, so write them first."""
+    group = F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS))
+    counts = changes.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = [] if few else [r["_group"] for r in counts.where(F.col("_n") > rows_per_task).collect()]
+    if not hot:
+        return classify_changes(stored, changes, order, clock, user, single_bucket=True, with_copies=True)
+    others = classify_changes(stored, changes.where(~group.isin(hot)), order, clock, user, single_bucket=True, with_copies=True)
+    return others.unionByName(classify_changes(stored, changes.where(group.isin(hot)), order, clock, user, with_copies=True))
+
+
 def _after_image(clock: str, user: str) -> list[Column]:
     eff = F.col("change") != NONE
     fx = F.col("_fixed")

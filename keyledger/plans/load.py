@@ -27,7 +27,7 @@ from keyledger.functions.timeslot import epoch_millis
 from keyledger.operators.enrich import CHANGELOG_COLUMNS, keyed, output_records
 from keyledger.operators.ingest import enforce_required, parse_payloads
 from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, plan_buckets
-from keyledger.operators.upsert import (DEFAULT_USER, classify_changes, final_table, first_rev_after,
+from keyledger.operators.upsert import (DEFAULT_USER, classify_by_id, final_table, first_rev_after,
                                         history_rows, number_transactions)
 from keyledger.sources.feed import FEED_COLUMNS, distinct_records, spread_records
 from keyledger.functions.text import upper_root
@@ -139,8 +139,8 @@ def run_route_load(spark: SparkSession, raw_feed: DataFrame, stored: DataFrame,
 
     valid = staged_valid(staged)
     spec = plan_buckets(valid, "seq", rows_per_bucket)
-    events = classify_changes(stored, changes_from(valid, spec.split()), ["seq"], "ingest_ts", user, spec.single,
-                              with_copies=True)
+    events = classify_by_id(stored, changes_from(valid, spec.split()), ["seq"], "ingest_ts", spec.single, user,
+                            rows_per_bucket // 4)
     events.write.mode("overwrite").parquet(paths.events)
     events = spark.read.parquet(paths.events)
 

@@ -21,8 +21,8 @@ from keyledger.operators import enrich, history, ingest, lookup, quality, state
 from keyledger.operators.lists import DAY_ORDER, LIST_ORDER, daily_changes, epoch_micros_ntz, list_changes
 from keyledger.operators.ordering import BUCKET, ROWS_PER_BUCKET, BucketSpec, plan_buckets
 from keyledger.operators.removal import remove_routes
-from keyledger.operators.upsert import (NONE, classify_changes, final_table, first_rev_after, history_rows,
-                                        number_transactions, version_report)
+from keyledger.operators.upsert import (NONE, classify_by_id, classify_changes, final_table, first_rev_after,
+                                        history_rows, number_transactions, version_report)
 from keyledger.plans.load import LoadPaths, changes_from, revisions_of, run_route_load, topic_records
 from keyledger.schemas import HISTORY_COLUMNS
 from keyledger.session import cut_lineage, new_work_dir
@@ -179,8 +179,8 @@ def _read_often(changes: DataFrame, spec: BucketSpec) -> DataFrame:
 def _events(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     spec = plan_buckets(feed_source.read_feed_raw(spark, root), "seq", rows_per_bucket)
     changes = _read_often(changes_from(_keyed_with_copies(spark, root), spec.split()), spec)
-    return classify_changes(tables.route_current(spark, root), changes, ["seq"], "ingest_ts", single_bucket=spec.single,
-                            with_copies=True)
+    return classify_by_id(tables.route_current(spark, root), changes, ["seq"], "ingest_ts", spec.single,
+                          rows_per_task=rows_per_bucket // 4)
 
 
 def detect_effective_changes(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from keyledger.operators.ordering import plan_buckets
-from keyledger.operators.upsert import classify_changes, first_rev_after, number_transactions, version_report
+from keyledger.operators.upsert import (classify_by_id, classify_changes, first_rev_after, number_transactions,
+                                        version_report)
 from keyledger.plans import route_jobs as J
 from keyledger.plans.load import changes_from, one_change_revisions
 from keyledger.plans.history_jobs import route_timeline
@@ -108,24 +109,44 @@ def test_audit_stamps_write_no_routes(spark, monkeypatch):
     assert written == [["id", "seq", "change", "created_at", "created_by", "updated_at", "updated_by"]]
 
 
-def test_daily_load_shuffles_no_payloads(spark, tmp_path, monkeypatch):
-    splits = 4 * spark.sparkContext.defaultParallelism
-    read_feed_raw(spark, data_dir("sf0.001")).repartition(splits).write.parquet(f"{tmp_path}/route_feed.parquet")
-    tables.route_current(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/route_current.parquet")
-    written, cut_lineage = [], J.cut_lineage
-    monkeypatch.setattr(J, "cut_lineage", lambda df, *name: written.append(plan(df)) or cut_lineage(df, *name))
-    J._daily(spark, str(tmp_path))
-    assert len(written) == 1 and written[0].count("Exchange") == 1
-
-
 def test_a_small_load_is_numbered_by_several_tasks(spark):
     """All rows of a bucket are numbered in one task."""
     events = spark.read.parquet(J.feed_load(spark, data_dir("sf0.001")).events)
     assert events.select("_bucket").distinct().count() > 8
 
 
+def _changes(spark):
+    """50 changes of route a, which alternates between two values, and 5 each of b, c and d."""
+    rows = spark.range(65).selectExpr(
+        "if(id < 50, 'a', substr('bcd', cast(id % 3 as int) + 1, 1)) as id", "id as seq", "timestamp_ntz'2025-01-01' as ingest_ts",
+        "'XX' as airline", "'AAA' as source_airport", "'BBB' as destination_airport", "timestamp_ntz'2025-01-02' as departure_time",
+        "cast(null as string) as code_share", "cast(id div 3 % 2 as int) as stops", "'737' as equipment", "id div 7 as _bucket")
+    return rows.unionByName(rows.where("seq % 10 = 0"))
+
+
+@pytest.mark.parametrize("rows_per_task, split", [(1000, False), (20, True)])
+def test_only_routes_with_many_changes_are_split_by_range(spark, rows_per_task, split):
+    changes, stored = _changes(spark), tables.route_current(spark, data_dir("sf0.001"))
+    events = classify_by_id(stored, changes, ["seq"], "ingest_ts", False, rows_per_task=rows_per_task)
+    assert any("hashpartitioning(id#" in line and "_bucket#" in line.split("hashpartitioning")[1].split(")")[0]
+               for line in plan(events).split("\n") if "Exchange" in line) == split
+    expected = classify_changes(stored, changes, ["seq"], "ingest_ts", single_bucket=True, with_copies=True)
+    assert sorted(map(str, events.collect())) == sorted(map(str, expected.collect())) and events.count() == 65
+
+
 def test_revisions_of_single_changes_are_not_grouped(spark):
     history = spark.sql("select 7L as rev, timestamp_ntz'1970-01-01 00:00:01.5' as updated_at")
     revisions = one_change_revisions(history)
     assert "Exchange" not in plan(revisions)
     assert [tuple(r) for r in revisions.collect()] == [(7, 1500, "system")]
+
+
+
+def test_daily_load_shuffles_no_payloads(spark, tmp_path, monkeypatch):
+    splits = 4 * spark.sparkContext.defaultParallelism
+    read_feed_raw(spark, data_dir("sf0.001")).repartition(splits).write.parquet(f"{tmp_path}/route_feed.parquet")
+    tables.route_current(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/route_current.parquet")
+    written, cut_lineage = [], J.cut_lineage
+    monkeypatch.setattr(J, "cut_lineage", lambda df, *name: written.append(plan(df)) or cut_lineage(df, *name))
+    J._daily(spark, str(tmp_path))
+    assert len(written) == 1 and written[0].count("Exchange") == 1
