@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions.timeslot import epoch_millis
@@ -109,8 +109,9 @@ def topic_records(valid: DataFrame) -> DataFrame:
     """Keyed output records in publishing order, the enriched route as sent encoded
     as wire JSON.  Copies of a record are dropped within the ranges, without a
     further shuffle."""
-    ranged = valid.select(*CHANGELOG_COLUMNS).repartitionByRange("id", "seq").dropDuplicates(["id", "seq"])
-    return output_records(ranged.sortWithinPartitions("id", "seq"))
+    ranged = valid.select(*CHANGELOG_COLUMNS).repartitionByRange("id", "seq")
+    copy = F.row_number().over(Window.partitionBy("id", "seq").orderBy("seq"))
+    return output_records(ranged.withColumn("_copy", copy).where("_copy = 1").sortWithinPartitions("id", "seq"))
 
 
 def revisions_of(history: DataFrame, user: str = DEFAULT_USER) -> DataFrame:

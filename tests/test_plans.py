@@ -8,7 +8,7 @@ from keyledger.operators.ordering import plan_buckets
 from keyledger.operators.upsert import (classify_by_id, classify_changes, first_rev_after, number_transactions,
                                         version_report)
 from keyledger.plans import route_jobs as J
-from keyledger.plans.load import changes_from, one_change_revisions
+from keyledger.plans.load import changes_from, one_change_revisions, topic_records
 from keyledger.plans.history_jobs import route_timeline
 from keyledger.plans.repair_jobs import sender_conflicts, undated_route_matches
 from keyledger.sources import tables
@@ -141,6 +141,11 @@ def test_revisions_of_single_changes_are_not_grouped(spark):
     assert [tuple(r) for r in revisions.collect()] == [(7, 1500, "system")]
 
 
+def test_topic_drops_copies_without_aggregating_routes(spark):
+    topic = topic_records(_changes(spark))
+    assert "SortAggregate" not in plan(topic)
+    assert sorted(r["seq"] for r in topic.collect()) == list(range(65))
+
 
 def test_daily_load_shuffles_no_payloads(spark, tmp_path, monkeypatch):
     splits = 4 * spark.sparkContext.defaultParallelism
